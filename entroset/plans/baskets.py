@@ -583,3 +583,94 @@ def compare_miners(spark: SparkSession, data_dir: str, ks=(2, 3, 4, 5), split_co
     return spark.createDataFrame(
         rows, "k int, n_splits int, greedy_entropy double, two_phase_entropy double, two_phase_itemset string")
 
+
+
+# DuckDB statements of some results above, over the tables as views of the
+# same names; the tests compare them with the Spark jobs.
+
+_TX_SQL = """
+tx AS (
+  SELECT line_id, any_value(data_file) AS data_file, any_value(line) AS line,
+         list_filter(list_filter(string_split(any_value(line), ' '), lambda x: x <> ''),
+                     lambda x, i: list_position(list_filter(string_split(any_value(line), ' '), lambda y: y <> ''), x) = i)
+           AS items
+  FROM basket_lines GROUP BY line_id
+)"""
+
+_FEATURES_SQL = """
+fl AS (
+  SELECT line AS item, min(line_no) AS line_no FROM feature_lines
+  WHERE list_name = '{list}' AND NOT regexp_full_match(line, '[ \\t\\n\\x0B\\f\\r]*')
+  GROUP BY line
+),
+f AS (SELECT item, row_number() OVER (ORDER BY line_no) - 1 AS rank FROM fl)"""
+
+READ_TRANSACTIONS_SQL = f"""
+WITH {_TX_SQL}
+SELECT tx.line_id, tx.data_file, b.line_no, tx.items, CAST(len(tx.items) AS INTEGER) AS n_items
+FROM tx JOIN (SELECT line_id, any_value(line_no) AS line_no FROM basket_lines GROUP BY line_id) b USING (line_id)
+"""
+
+DATASET_STATS_SQL = f"""
+WITH {_TX_SQL}, {_FEATURES_SQL.format(list=FULL_LIST)},
+held AS (SELECT DISTINCT o.line_id FROM (SELECT line_id, unnest(items) AS item FROM tx) o JOIN f USING (item)),
+per AS (
+  SELECT CAST(((tx.line_id % 8) + 8) % 8 AS INTEGER) AS split, len(tx.items) = 0 AS empty,
+         held.line_id IS NOT NULL AS has_feature
+  FROM tx LEFT JOIN held USING (line_id)
+)
+SELECT split, count(*) AS n_rows, CAST(sum(CAST(empty AS INTEGER)) AS BIGINT) AS n_empty,
+       CAST(sum(CAST(has_feature AS INTEGER)) AS BIGINT) AS n_with_feature,
+       (SELECT count(*) FROM f) AS n_features
+FROM per GROUP BY ROLLUP (split)
+"""
+
+ITEM_ENTROPY_SQL = f"""
+WITH {_TX_SQL}, {_FEATURES_SQL.format(list=FULL_LIST)},
+n AS (SELECT count(*) AS n FROM tx),
+s AS (SELECT item, count(*) AS support FROM (SELECT unnest(items) AS item FROM tx) GROUP BY item)
+SELECT f.item, CAST(f.rank AS BIGINT) AS rank, CAST(coalesce(s.support, 0) AS BIGINT) AS support,
+       CASE WHEN coalesce(s.support, 0) = 0 OR s.support = n.n THEN 0.0
+            ELSE ln(n.n) - (s.support * ln(s.support) + (n.n - s.support) * ln(n.n - s.support)) / n.n
+       END AS entropy
+FROM f LEFT JOIN s USING (item) CROSS JOIN n
+"""
+
+FILTER_MIN_ITEMS_SQL = f"""
+WITH {_TX_SQL}
+SELECT line_id, CAST(len(items) AS INTEGER) AS n_items FROM tx WHERE len(items) >= 3
+"""
+
+UNKNOWN_ITEMS_SQL = f"""
+WITH {_TX_SQL}, {_FEATURES_SQL.format(list=FULL_LIST)}
+SELECT item, count(*) AS n_transactions, min(line_id) AS first_line_id
+FROM (SELECT line_id, unnest(items) AS item FROM tx)
+WHERE item NOT IN (SELECT item FROM f)
+GROUP BY item
+"""
+
+REMAINING_FEATURES_SQL = f"""
+WITH {_FEATURES_SQL.format(list=FULL_LIST)}
+SELECT item, CAST(rank AS BIGINT) AS rank FROM f WHERE rank NOT IN (0, 2, 4)
+"""
+
+TRANSACTION_AUDIT_SQL = f"""
+WITH {_TX_SQL}, {_FEATURES_SQL.format(list=FULL_LIST)},
+p AS (SELECT line_id, data_file, line, list_filter(string_split(line, ' '), lambda x: x <> '') AS pieces FROM tx),
+unknown AS (SELECT DISTINCT line_id FROM (SELECT line_id, unnest(pieces) AS item FROM p)
+            WHERE item NOT IN (SELECT item FROM f)),
+rows_per_file AS (SELECT data_file, count(*) AS n_rows FROM basket_lines GROUP BY data_file)
+SELECT p.data_file, any_value(r.n_rows) AS n_rows, count(*) AS n_lines,
+       CAST(sum(CASE WHEN len(pieces) = 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_empty,
+       CAST(sum(CASE WHEN len(pieces) > len(list_distinct(pieces)) THEN 1 ELSE 0 END) AS BIGINT) AS n_repeated,
+       CAST(sum(CASE WHEN u.line_id IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_unknown,
+       CAST(sum(CASE WHEN contains(line, chr(9)) OR contains(line, chr(13)) THEN 1 ELSE 0 END) AS BIGINT)
+         AS n_odd_chars
+FROM p LEFT JOIN unknown u USING (line_id) JOIN rows_per_file r USING (data_file)
+GROUP BY p.data_file
+"""
+
+READ_WORD_LISTS_SQL = """
+SELECT list_name, line AS item, count(*) AS n_lines FROM word_lists WHERE line <> ''
+GROUP BY list_name, line
+"""

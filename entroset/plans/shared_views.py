@@ -145,3 +145,36 @@ def mine_greedy_user_days(spark: SparkSession, data_dir: str, k: int = 4) -> Dat
     tx = user_day_transactions(spark, data_dir)
     inp = mining.prepare(tx, keys="items")
     return steps_frame(spark, mining.mine_greedy(inp, k))
+
+
+# DuckDB statements of some results above, over the tables as views of the
+# same names; the tests compare them with the Spark jobs.
+
+BRAND_ITEM_ENTROPY_SQL = """
+WITH tx AS (
+  SELECT l.l_orderkey, list_distinct(list(p.p_brand) FILTER (WHERE p.p_brand IS NOT NULL)) AS items
+  FROM lineitem l LEFT JOIN part p ON p.p_partkey = l.l_partkey
+  WHERE l.l_orderkey IS NOT NULL GROUP BY l.l_orderkey
+),
+n AS (SELECT count(*) AS n FROM tx),
+s AS (SELECT item, count(*) AS support FROM (SELECT unnest(items) AS item FROM tx) GROUP BY item)
+SELECT item, CAST(row_number() OVER (ORDER BY item) - 1 AS BIGINT) AS rank, CAST(support AS BIGINT) AS support,
+       CASE WHEN support = n.n THEN 0.0
+            ELSE ln(n.n) - (support * ln(support) + (n.n - support) * ln(n.n - support)) / n.n END AS entropy
+FROM s CROSS JOIN n
+"""
+
+USER_DAY_TRANSACTIONS_SQL = """
+SELECT user_id, CAST(ts AS DATE) AS day,
+       coalesce(list_sort(list_distinct(list(event_type) FILTER (WHERE event_type IS NOT NULL))), []) AS items,
+       count(*) AS n_events
+FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL
+GROUP BY user_id, CAST(ts AS DATE)
+"""
+
+DOCUMENT_WORD_COUNT_SQL = """
+SELECT word, count(*) AS n
+FROM (SELECT unnest(regexp_split_to_array(text, '[ \\t\\n\\r\\f]+')) AS word FROM documents WHERE text IS NOT NULL)
+WHERE word <> ''
+GROUP BY word
+"""
