@@ -135,9 +135,9 @@ def extension_counts(keys_tx: DataFrame, prefix: list, group: Column | None = No
     that cell holding the feature: ``grp``, ``rank``, ``mask``, ``n_present``."""
     arr = F.array(*[F.lit(p) for p in prefix]).cast("array<long>")
     grp = (group if group is not None else F.lit(0)).cast("int")
+    masked = keys_tx.select(grp.alias("grp"), "keys", presence_mask(F.col("keys"), arr).alias("mask"))
     return (
-        keys_tx.select(grp.alias("grp"), presence_mask(F.col("keys"), arr).alias("mask"),
-                       F.explode(F.filter("keys", lambda x: ~F.array_contains(arr, x))).alias("rank"))
+        masked.select("grp", "mask", F.explode(F.filter("keys", lambda x: ~F.array_contains(arr, x))).alias("rank"))
         .groupBy("grp", "rank", "mask").agg(F.count(F.lit(1)).alias("n_present"))
     )
 

@@ -132,11 +132,11 @@ def _score_extensions(rows: DataFrame, n_groups: int, prefix_len: int) -> dict[i
     key_type = rows.schema["keys"].dataType.elementType
     others = F.filter("keys", lambda x: ~F.array_contains(F.col("prefix"), x))
     marker = F.array(F.lit(None).cast(key_type))
-    exploded = rows.select(
-        "grp", "n",
-        presence_mask(F.col("keys"), F.col("prefix")).alias("mask"),
-        F.explode(F.concat(others, marker)).alias("key"),
-    )
+    # The mask is projected before the explode so it is computed once per
+    # row, not once per exploded item.
+    masked = rows.select("grp", "n", "keys", "prefix",
+                         presence_mask(F.col("keys"), F.col("prefix")).alias("mask"))
+    exploded = masked.select("grp", "n", "mask", F.explode(F.concat(others, marker)).alias("key"))
     counts = exploded.groupBy("grp", "n", "mask", "key").agg(F.count(F.lit(1)).alias("c1"))
     parent = counts.where(F.col("key").isNull()).select("grp", "mask", F.col("c1").alias("c"))
     ext = counts.where(F.col("key").isNotNull())

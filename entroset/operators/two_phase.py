@@ -66,8 +66,8 @@ def local_candidate_cells(keys_tx: DataFrame, split: Column, vocab: DataFrame,
     rows = keys_tx.select(split.cast("int").alias("split"), "keys").join(F.broadcast(state), "split")
     others = F.filter("keys", lambda x: ~F.array_contains(F.col("prefix"), x))
     counts = (
-        rows.select("split", presence_mask(F.col("keys"), F.col("prefix")).alias("pmask"),
-                    F.explode(F.concat(others, F.array(F.lit(None).cast("long")))).alias("rank"))
+        rows.select("split", "keys", "prefix", presence_mask(F.col("keys"), F.col("prefix")).alias("pmask"))
+        .select("split", "pmask", F.explode(F.concat(others, F.array(F.lit(None).cast("long")))).alias("rank"))
         .groupBy("split", "pmask", "rank").agg(F.count(F.lit(1)).alias("c1"))
     )
     parent = counts.where(F.col("rank").isNull()).select("split", "pmask", F.col("c1").alias("c"))
