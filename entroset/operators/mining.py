@@ -98,18 +98,35 @@ def validate_k(k: int, n_features: int) -> None:
         raise ValueError(f"k must be at most {MAX_MEMBERS}, got {k}")
 
 
+#: Up to this many splits, per-split prefixes travel as literal maps in the
+#: plan; beyond it they are a broadcast table joined on the split.
+LITERAL_SPLITS = 1024
+
+
+def _literal_map(pairs: dict, value_type: T.DataType) -> Column:
+    return F.create_map(*[
+        x for k, v in pairs.items()
+        for x in (F.lit(int(k)), F.lit(v).cast(value_type) if not isinstance(v, list)
+                  else F.array(*[F.lit(e) for e in v]).cast(value_type))
+    ])
+
+
 def _rows_with_prefix_per_split(inp: MiningInput, split: Column,
                                 prefixes: dict[int, list], sizes: dict[int, int]) -> DataFrame:
     key_arr = T.ArrayType(inp.key_type)
+    rows = inp.table.select(split.cast("int").alias("grp"), "keys")
+    if len(sizes) <= LITERAL_SPLITS:
+        prefix_of = _literal_map({s: list(prefixes[s]) for s in sizes}, key_arr)
+        n_of = _literal_map({s: int(sizes[s]) for s in sizes}, T.LongType())
+        return rows.select("grp", "keys", prefix_of[F.col("grp")].alias("prefix"),
+                           n_of[F.col("grp")].alias("n"))
     schema = T.StructType([
         T.StructField("grp", T.IntegerType()),
         T.StructField("prefix", key_arr),
         T.StructField("n", T.LongType()),
     ])
-    spark = inp.table.sparkSession
-    state = spark.createDataFrame(
+    state = inp.table.sparkSession.createDataFrame(
         [(int(s), list(prefixes[s]), int(sizes[s])) for s in sizes], schema)
-    rows = inp.table.select(split.cast("int").alias("grp"), "keys")
     return rows.join(F.broadcast(state), "grp")
 
 
@@ -126,9 +143,14 @@ def _rows_with_prefix_fanout(inp: MiningInput, prefixes: list[list]) -> DataFram
     )
 
 
-def _score_extensions(rows: DataFrame, n_groups: int, prefix_len: int) -> dict[int, dict]:
+def _score_extensions(rows: DataFrame, n_groups: int, prefix_len: int,
+                      known_h: dict[int, float] | None = None) -> dict[int, dict]:
     """For rows ``(grp, keys, prefix, n)``, per group: the prefix entropy and
-    the best observed extension ``(key, entropy, gain)``."""
+    the best observed extension ``(key, entropy, gain)``.
+
+    ``known_h`` gives each group's prefix entropy when the caller already
+    knows it (greedy rounds carry it forward); otherwise it is computed from
+    the parent cells."""
     key_type = rows.schema["keys"].dataType.elementType
     others = F.filter("keys", lambda x: ~F.array_contains(F.col("prefix"), x))
     marker = F.array(F.lit(None).cast(key_type))
@@ -147,22 +169,32 @@ def _score_extensions(rows: DataFrame, n_groups: int, prefix_len: int) -> dict[i
     joined = ext.join(parent_side, ["grp", "mask"])
     term = xlogx(F.col("c")) - xlogx(F.col("c1")) - xlogx(F.col("c") - F.col("c1"))
     gains = joined.groupBy("grp", "n", "key").agg(F.sum(term).alias("s"))
-    prefix_h = (
-        counts.where(F.col("key").isNull())
-        .groupBy("grp", "n").agg(F.sum(xlogx(F.col("c1"))).alias("sx"))
-        .select("grp", entropy_from_cells(F.col("sx"), F.col("n")).alias("h"))
-    )
-    scored = (
-        gains.join(F.broadcast(prefix_h), "grp")
-        .select("grp", "key",
-                (F.col("h") + F.col("s") / F.col("n")).alias("entropy"),
-                (F.col("s") / F.col("n")).alias("gain"))
-    )
-    best = scored.groupBy("grp").agg(
-        F.min(F.struct((-score(F.col("entropy"))).alias("neg"), "key", "entropy", "gain")).alias("b"))
-    out = prefix_h.join(best, "grp", "left").collect()
-    result = {}
-    for r in out:
+    if known_h is not None:
+        h_of = _literal_map(known_h, T.DoubleType())
+        scored_h = gains.withColumn("h", F.coalesce(h_of[F.col("grp")], F.lit(0.0)))
+        prefix_h = None
+    else:
+        prefix_h = (
+            counts.where(F.col("key").isNull())
+            .groupBy("grp", "n").agg(F.sum(xlogx(F.col("c1"))).alias("sx"))
+            .select("grp", entropy_from_cells(F.col("sx"), F.col("n")).alias("h"))
+        )
+        scored_h = gains.join(F.broadcast(prefix_h), "grp")
+    scored = scored_h.select(
+        "grp", "key", "h",
+        (F.col("h") + F.col("s") / F.col("n")).alias("entropy"),
+        (F.col("s") / F.col("n")).alias("gain"))
+    order = [(-score(F.col("entropy"))).alias("neg"), "key", "entropy", "gain"]
+    result: dict[int, dict] = {}
+    if prefix_h is None and n_groups == 1:
+        top = scored.orderBy(score(F.col("entropy")).desc(), F.col("key").asc()).limit(1).collect()
+        for r in top:
+            result[r["grp"]] = {"h": r["h"], "best": (r["key"], r["entropy"], r["gain"])}
+        return result
+    best = scored.groupBy("grp").agg(F.min(F.struct(*order)).alias("b"), F.first("h").alias("h"))
+    if prefix_h is not None:
+        best = prefix_h.join(best.drop("h"), "grp", "left")
+    for r in best.collect():
         b = r["b"]
         result[r["grp"]] = {
             "h": r["h"],
@@ -229,7 +261,7 @@ def greedy_per_split(inp: MiningInput, rounds: int, split: Column | None = None,
         if any(len(p) >= inp.n_features for p in prefixes.values()):
             raise ValueError("more rounds than features")
         rows = _rows_with_prefix_per_split(inp, split, prefixes, sizes)
-        res = _score_extensions(rows, len(sizes), step - 1)
+        res = _score_extensions(rows, len(sizes), step - 1, known_h=entropy)
         for s in sorted(sizes):
             info = res.get(s, {"h": entropy[s], "best": None})
             key, h, gain = _choose(entropy[s], info["best"],

@@ -16,6 +16,7 @@ from ..operators.ranking import with_dense_index
 from ..operators.text import sized_side
 from ..sources import lines as line_sources
 from ..sources import text_io
+from ..sources.state import load_state, save_state
 from ..sources.tables import read_table
 from ..session import work_path
 from .common import clean_float, set_frame, steps_frame
@@ -383,28 +384,15 @@ def mine_greedy_baskets(spark: SparkSession, data_dir: str, k: int = 5,
     return steps_frame(spark, steps, b.names([s[1] for s in steps]).get)
 
 
-TRACE_SCHEMA = T.StructType([
-    T.StructField("split", T.IntegerType()), T.StructField("step", T.IntegerType()),
-    T.StructField("key", T.LongType()), T.StructField("entropy", T.DoubleType()),
-    T.StructField("gain", T.DoubleType()),
-])
-
-
 def save_trace(spark: SparkSession, path: str, trace: list[tuple]) -> None:
-    """Persist a search trace (a few rows per round) as a small table."""
-    spark.createDataFrame([tuple(r) for r in trace], TRACE_SCHEMA).coalesce(1).write.mode(
-        "overwrite").parquet(path)
+    """Persist a search trace (a few rows per round) as the next state file."""
+    rounds = max((int(r[1]) for r in trace), default=0)
+    save_state(spark, path, rounds, [list(r) for r in trace])
 
 
 def load_trace(spark: SparkSession, path: str) -> list[tuple]:
     """A persisted trace, or an empty one when none was written."""
-    try:
-        rows = spark.read.schema(TRACE_SCHEMA).parquet(path).collect()
-    except Exception as exc:  # a missing folder means a fresh start
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
-    return [(r["split"], r["step"], r["key"], r["entropy"], r["gain"]) for r in rows]
+    return [tuple(r) for r in (load_state(spark, path) or [])]
 
 
 def mine_two_phase_baskets(spark: SparkSession, data_dir: str, k: int = 4, n_splits: int = 8) -> DataFrame:
