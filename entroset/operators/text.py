@@ -10,7 +10,7 @@ from ..functions.text import normalize, raw_tokens
 
 #: Word lists with at most this many entries are broadcast to the words they
 #: filter; larger ones are joined by a shuffle.
-WORD_LIST_BROADCAST_ROWS = 2_000_000
+WORD_LIST_BROADCAST_ROWS = 500_000
 
 
 def normalize_text(docs: DataFrame, text: str = "text") -> DataFrame:
