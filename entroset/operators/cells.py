@@ -12,7 +12,6 @@ from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.entropy import binary_entropy, entropy_from_cells, xlogx
 from ..functions.masks import held_members, presence_mask
@@ -205,5 +204,3 @@ def names_of(ranks: Column, names: dict) -> Column:
     m = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in names.items()))
     return F.transform(ranks, lambda r: m[r])
 
-
-LONG_ARRAY = T.ArrayType(T.LongType())

@@ -72,7 +72,23 @@ def run_requests(spark: SparkSession, data_dir: str, requests: list[tuple[int, s
     list_sizes = {r["list_name"]: r["n"] for r in
                   fl.groupBy("list_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     parsed = [parse_args(rid, args, data_files, list_sizes) for rid, args in requests]
+    # Greedy prefixes are nested, so one run with the largest k of a
+    # (file, list) serves every greedy request on it, and one per-split run
+    # serves every two-phase request with the same split count.
+    greedy_k: dict[tuple, int] = {}
+    split_rounds: dict[tuple, int] = {}
+    for req in parsed:
+        if not req.valid:
+            continue
+        key = (req.data_file, req.feature_list)
+        if req.algorithm == GREEDY:
+            greedy_k[key] = max(greedy_k.get(key, 0), req.k)
+        elif req.k > 1:
+            skey = key + (req.n_splits,)
+            split_rounds[skey] = max(split_rounds.get(skey, 0), req.k - 1)
     prepared: dict[tuple, baskets.Baskets] = {}
+    greedy_runs: dict[tuple, list] = {}
+    split_runs: dict[tuple, list] = {}
     out = []
     for req in parsed:
         if not req.valid:
@@ -84,12 +100,24 @@ def run_requests(spark: SparkSession, data_dir: str, requests: list[tuple[int, s
                 spark, data_dir, req.feature_list, None if req.data_file == "all" else req.data_file)
         b = prepared[key]
         if req.algorithm == GREEDY:
-            steps = mining.mine_greedy(b.inp, req.k)
+            if key not in greedy_runs:
+                greedy_runs[key] = mining.mine_greedy(b.inp, greedy_k[key])
+            steps = greedy_runs[key][:req.k]
             ranks = [s[1] for s in steps]
             entropy = steps[-1][2]
         else:
-            res = mining.mine_two_phase(b.inp, req.k, F.pmod(F.col("tid"), F.lit(req.n_splits)))
-            ranks, entropy = res["itemset"], res["entropy"]
+            mining.validate_k(req.k, b.inp.n_features)
+            split = F.pmod(F.col("tid"), F.lit(req.n_splits))
+            if req.k == 1:
+                prefixes = [[]]
+            else:
+                skey = key + (req.n_splits,)
+                if skey not in split_runs:
+                    split_runs[skey] = mining.greedy_per_split(b.inp, split_rounds[skey], split)
+                prefixes = mining.distinct_sets(
+                    mining.split_prefixes(split_runs[skey], req.k - 1).values())
+            best = mining.pick_best_set(mining.best_extensions_of_prefixes(b.inp, prefixes))
+            ranks, entropy = best["itemset"], best["entropy"]
         out.append((req.request_id, "ok", req.algorithm, " ".join(b.label_list(ranks)), clean_float(entropy)))
     return out
 

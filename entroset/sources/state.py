@@ -1,5 +1,5 @@
 """Small progress files in the shared folder, through the Hadoop FileSystem
-API, so a restarted driver can resume an iterative job.
+API, so an iterative job started again can resume where it stopped.
 
 Each save writes a new numbered file (first under a temporary name, then
 renamed), so nothing is ever overwritten or deleted; loading reads the

@@ -1,4 +1,4 @@
-"""Plain-Python reference computations for the tests."""
+"""Plain-Python computations that give the tests their expected values."""
 
 from __future__ import annotations
 

@@ -1,13 +1,9 @@
 import os
-import sys
 import tempfile
-from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from entroset.session import build_session  # noqa: E402
+from entroset.session import build_session
 
 
 @pytest.fixture(scope="session")
