@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import ASCII_SPACE_CLASS, blank_line, space_pieces
-from ..operators import cells, mining, two_phase
+from ..operators import cells, mining, ordered_cells, two_phase
 from ..operators.ranking import with_dense_index
 from ..operators.text import sized_side
 from ..sources import lines as line_sources
 from ..sources import text_io
 from ..sources.state import load_state, save_state
 from ..sources.tables import read_table
-from ..session import work_path
+from ..session import freeze, work_path
 from .common import clean_float, set_frame, steps_frame
 
 FULL_LIST = "basket_features"
@@ -384,6 +384,35 @@ def mine_greedy_baskets(spark: SparkSession, data_dir: str, k: int = 5,
     return steps_frame(spark, steps, b.names([s[1] for s in steps]).get)
 
 
+ORDERED_STEP_SCHEMA = T.StructType([
+    T.StructField("step", T.IntegerType()),
+    T.StructField("item", T.StringType()),
+    T.StructField("entropy", T.DoubleType()),
+    T.StructField("gain", T.DoubleType()),
+    T.StructField("n_cells", T.LongType()),
+    T.StructField("cell_total", T.LongType()),
+])
+
+
+def mine_greedy_ordered_cells(spark: SparkSession, data_dir: str, k: int = 5,
+                              state_path: str | None = None) -> DataFrame:
+    """Greedy selection over the full list with the original program's
+    order-sensitive cell keys (see :mod:`entroset.operators.ordered_cells`),
+    for checking its old results.  Each step reports the winner's score and
+    its cells' count and total, which can exceed the number of lines.  A
+    replayed line counts once; items keep their line order and repeats."""
+    lines = read_table(spark, data_dir, "basket_lines").dropDuplicates(["line_id"])
+    vocab = feature_list(spark, data_dir, FULL_LIST)
+    n_features = vocab.count()
+    rows = freeze(ordered_cells.encode_in_line_order(lines, vocab, n_features))
+    state_path = state_path or work_path(spark, "ordered-cells")
+    trace = ordered_cells.mine_greedy_ordered(rows, rows.count(), vocab, k, state_path)
+    names = Baskets(None, vocab, None).names([t[1] for t in trace])
+    out = [(int(step), names[rank], clean_float(h), clean_float(g), int(nc), int(tot))
+           for step, rank, h, g, nc, tot in trace]
+    return spark.createDataFrame(out, ORDERED_STEP_SCHEMA)
+
+
 def save_trace(spark: SparkSession, path: str, trace: list[tuple]) -> None:
     """Persist a search trace (a few rows per round) as the next state file."""
     rounds = max((int(r[1]) for r in trace), default=0)

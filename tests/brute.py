@@ -58,3 +58,35 @@ def best_pair(rows, features):
     scored = [(sorted([rank[a], rank[b]]), entropy(rows, [a, b])) for a, b in combinations(features, 2)]
     scored.sort(key=lambda s: (-round(s[1], 9), s[0]))
     return scored[0]
+
+
+def ordered_greedy(rows: list[list], features: list, k: int) -> list[tuple]:
+    """Greedy search with cells keyed by the prefix items a row holds in row
+    order (repeats kept): ``(item, score, n_positive_cells, positive_total)``
+    per step.  Absent cells exist only for parent keys; present cells of other
+    keys keep their count.  Rounded comparison, lowest rank wins ties."""
+    n = len(rows)
+    parent = {(): n}
+    chosen, out = [], []
+    for _ in range(k):
+        best = None
+        for f in features:
+            if f in chosen:
+                continue
+            cells = {key + (f,): 0 for key in parent}
+            for r in rows:
+                proj = tuple(x for x in r if x in chosen)
+                for x in r:
+                    if x == f:
+                        cells[proj + (f,)] = cells.get(proj + (f,), 0) + 1
+            for key, c in parent.items():
+                cells[key] = c - cells[key + (f,)]
+            h = -sum(c / n * math.log(c / n) for c in cells.values() if c > 0)
+            if best is None or round(h, 9) > round(best[1], 9):
+                best = (f, h, cells)
+        f, h, cells = best
+        chosen.append(f)
+        positive = [c for c in cells.values() if c > 0]
+        out.append((f, h, len(positive), sum(positive)))
+        parent = cells
+    return out
