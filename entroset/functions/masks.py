@@ -9,9 +9,19 @@ from pyspark.sql import functions as F
 MAX_MEMBERS = 63
 
 
-def presence_mask(items: Column, members: Column) -> Column:
+def presence_mask(items: Column, members: Column, length: int | None = None) -> Column:
     """``Σ 2^i`` over the members ``i`` (0-based positions of the array column
-    ``members``) that ``items`` holds.  Works for an empty member array."""
+    ``members``) that ``items`` holds.  Works for an empty member array.
+
+    With ``length`` (an upper bound on the member count, known when the plan
+    is built) the sum is written out as plain expressions, which stay inside
+    whole-stage code generation; positions past a row's last member add 0."""
+    if length is not None:
+        mask = F.lit(0).cast("long")
+        for i in range(length):
+            mask = mask + F.when(F.array_contains(items, F.get(members, i)),
+                                 F.lit(1 << i).cast("long")).otherwise(F.lit(0).cast("long"))
+        return mask
     bits = F.transform(
         members,
         lambda m, i: F.when(

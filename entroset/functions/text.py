@@ -23,13 +23,13 @@ def normalize(text: Column) -> Column:
 
 def space_pieces(text: Column) -> Column:
     """Pieces of ``text`` split on the space character, empty pieces dropped."""
-    return F.filter(F.split(text, " "), lambda x: x != "")
+    return F.array_remove(F.split(text, " "), "")
 
 
 def raw_tokens(text: Column) -> Column:
     """Tokens of ``text`` split on space, tab, LF, CR and FF; case, punctuation
     and every other character stay inside tokens."""
-    return F.filter(F.split(text, f"[{TOKEN_SEPARATORS}]+"), lambda x: x != "")
+    return F.array_remove(F.split(text, f"[{TOKEN_SEPARATORS}]+"), "")
 
 
 def blank_line(line: Column) -> Column:

@@ -57,7 +57,7 @@ def project(tx: DataFrame, members: list, items: str = "items", ids: list[str] |
     arr = F.array(*[F.lit(m) for m in members])
     return tx.select(
         *(ids or []),
-        presence_mask(F.col(items), arr).alias("mask"),
+        presence_mask(F.col(items), arr, len(members)).alias("mask"),
         F.array_join(held_members(F.col(items), arr), " ").alias("present"),
     )
 
@@ -134,9 +134,10 @@ def extension_counts(keys_tx: DataFrame, prefix: list, group: Column | None = No
     that cell holding the feature: ``grp``, ``rank``, ``mask``, ``n_present``."""
     arr = F.array(*[F.lit(p) for p in prefix]).cast("array<long>")
     grp = (group if group is not None else F.lit(0)).cast("int")
-    masked = keys_tx.select(grp.alias("grp"), "keys", presence_mask(F.col("keys"), arr).alias("mask"))
+    masked = keys_tx.select(grp.alias("grp"), "keys",
+                            presence_mask(F.col("keys"), arr, len(prefix)).alias("mask"))
     return (
-        masked.select("grp", "mask", F.explode(F.filter("keys", lambda x: ~F.array_contains(arr, x))).alias("rank"))
+        masked.select("grp", "mask", F.explode(F.array_except("keys", arr)).alias("rank"))
         .groupBy("grp", "rank", "mask").agg(F.count(F.lit(1)).alias("n_present"))
     )
 
@@ -146,7 +147,7 @@ def prefix_cells(keys_tx: DataFrame, prefix: list, group: Column | None = None)
     arr = F.array(*[F.lit(p) for p in prefix]).cast("array<long>")
     grp = (group if group is not None else F.lit(0)).cast("int")
     return (
-        keys_tx.select(grp.alias("grp"), presence_mask(F.col("keys"), arr).alias("mask"))
+        keys_tx.select(grp.alias("grp"), presence_mask(F.col("keys"), arr, len(prefix)).alias("mask"))
         .groupBy("grp", "mask").agg(F.count(F.lit(1)).alias("n"))
     )
 

@@ -25,6 +25,7 @@ has to be crossed with the data.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 from typing import Any
 
@@ -138,6 +139,20 @@ def _rows_with_prefix_fanout(inp: MiningInput, prefixes: list[list]) -> DataFram
     )
 
 
+#: Rounds whose parent cells are at most ``groups × 2^prefix_length`` cells
+#: under this bound count them first with a pass that explodes nothing.
+PARENT_COLLECT_ROWS = 1 << 16
+
+#: When the parent cells take at most this many distinct masks, each
+#: feature's presence per cell is one column of a single aggregation keyed by
+#: (group, feature): one shuffle and no join.  Above it the (group, cell,
+#: feature) counts are joined to the parent cells.
+PIVOT_MASKS = 32
+
+#: ... and when groups × masks parent counts stay a small plan literal.
+PIVOT_LITERALS = 4096
+
+
 def _score_extensions(rows: DataFrame, n_groups: int, prefix_len: int,
                       known_h: dict[int, float] | None = None) -> dict[int, dict]:
     """For rows ``(grp, keys, prefix, n)``, per group: the prefix entropy and
@@ -146,13 +161,55 @@ def _score_extensions(rows: DataFrame, n_groups: int, prefix_len: int,
     ``known_h`` gives each group's prefix entropy when the caller already
     knows it (greedy rounds carry it forward); otherwise it is computed from
     the parent cells."""
-    key_type = rows.schema["keys"].dataType.elementType
-    others = F.filter("keys", lambda x: ~F.array_contains(F.col("prefix"), x))
-    marker = F.array(F.lit(None).cast(key_type))
     # The mask is projected before the explode so it is computed once per
     # row, not once per exploded item.
     masked = rows.select("grp", "n", "keys", "prefix",
-                         presence_mask(F.col("keys"), F.col("prefix")).alias("mask"))
+                         presence_mask(F.col("keys"), F.col("prefix"), prefix_len).alias("mask"))
+    if n_groups * (1 << min(prefix_len, 40)) <= PARENT_COLLECT_ROWS:
+        parents = masked.groupBy("grp", "n", "mask").agg(F.count(F.lit(1)).alias("c")).collect()
+        n_masks = len({r["mask"] for r in parents})
+        if n_masks <= PIVOT_MASKS and n_groups * n_masks <= PIVOT_LITERALS:
+            return _score_by_cell_columns(masked, parents, n_groups, known_h)
+    return _score_by_join(masked, n_groups, prefix_len, known_h)
+
+
+def _score_by_cell_columns(masked: DataFrame, parents: list, n_groups: int,
+                           known_h: dict[int, float] | None) -> dict[int, dict]:
+    cells: dict[int, dict[int, int]] = {}
+    sizes: dict[int, int] = {}
+    for r in parents:
+        cells.setdefault(r["grp"], {})[r["mask"]] = r["c"]
+        sizes[r["grp"]] = r["n"]
+    if known_h is None:
+        known_h = {g: (math.log(sizes[g]) - sum(c * math.log(c) for c in cs.values()) / sizes[g]
+                       if sizes[g] > 0 else 0.0) for g, cs in cells.items()}
+    masks = sorted({m for cs in cells.values() for m in cs})
+    exploded = masked.select("grp", "n", "mask", F.explode(F.array_except("keys", "prefix")).alias("key"))
+    per_key = exploded.groupBy("grp", "n", "key").agg(*[
+        F.count(F.when(F.col("mask") == F.lit(m), F.lit(1))).alias(f"c{i}")
+        for i, m in enumerate(masks)])
+    term = F.lit(0.0)
+    for i, m in enumerate(masks):
+        if n_groups == 1:
+            parent = F.lit(next(iter(cells.values())).get(m, 0)).cast("long")
+        else:
+            parent = F.coalesce(_literal_map({g: cs.get(m, 0) for g, cs in cells.items()},
+                                             T.LongType())[F.col("grp")], F.lit(0).cast("long"))
+        c1 = F.col(f"c{i}")
+        term = term + (xlogx(parent) - xlogx(c1) - xlogx(parent - c1))
+    h_of = _literal_map(known_h, T.DoubleType())
+    scored = per_key.select(
+        "grp", "key", F.coalesce(h_of[F.col("grp")], F.lit(0.0)).alias("h"),
+        (term / F.col("n")).alias("gain"))
+    scored = scored.withColumn("entropy", F.col("h") + F.col("gain"))
+    return _best_per_group(scored, n_groups, {g: known_h.get(g, 0.0) for g in cells})
+
+
+def _score_by_join(masked: DataFrame, n_groups: int, prefix_len: int,
+                   known_h: dict[int, float] | None) -> dict[int, dict]:
+    key_type = masked.schema["keys"].dataType.elementType
+    marker = F.array(F.lit(None).cast(key_type))
+    others = F.array_except("keys", "prefix")
     exploded = masked.select("grp", "n", "mask", F.explode(F.concat(others, marker)).alias("key"))
     counts = exploded.groupBy("grp", "n", "mask", "key").agg(F.count(F.lit(1)).alias("c1"))
     parent = counts.where(F.col("key").isNull()).select("grp", "mask", F.col("c1").alias("c"))
@@ -164,37 +221,35 @@ def _score_extensions(rows: DataFrame, n_groups: int, prefix_len: int,
     joined = ext.join(parent_side, ["grp", "mask"])
     term = xlogx(F.col("c")) - xlogx(F.col("c1")) - xlogx(F.col("c") - F.col("c1"))
     gains = joined.groupBy("grp", "n", "key").agg(F.sum(term).alias("s"))
-    if known_h is not None:
-        h_of = _literal_map(known_h, T.DoubleType())
-        scored_h = gains.withColumn("h", F.coalesce(h_of[F.col("grp")], F.lit(0.0)))
-        prefix_h = None
-    else:
-        prefix_h = (
+    if known_h is None:
+        prefix_h = {
+            r["grp"]: r["h"] for r in
             counts.where(F.col("key").isNull())
             .groupBy("grp", "n").agg(F.sum(xlogx(F.col("c1"))).alias("sx"))
-            .select("grp", entropy_from_cells(F.col("sx"), F.col("n")).alias("h"))
-        )
-        scored_h = gains.join(F.broadcast(prefix_h), "grp")
-    scored = scored_h.select(
-        "grp", "key", "h",
-        (F.col("h") + F.col("s") / F.col("n")).alias("entropy"),
+            .select("grp", entropy_from_cells(F.col("sx"), F.col("n")).alias("h")).collect()
+        }
+    else:
+        prefix_h = known_h
+    h_of = _literal_map(prefix_h, T.DoubleType())
+    scored = gains.select(
+        "grp", "key", F.coalesce(h_of[F.col("grp")], F.lit(0.0)).alias("h"),
         (F.col("s") / F.col("n")).alias("gain"))
-    order = [(-score(F.col("entropy"))).alias("neg"), "key", "entropy", "gain"]
-    result: dict[int, dict] = {}
-    if prefix_h is None and n_groups == 1:
+    scored = scored.withColumn("entropy", F.col("h") + F.col("gain"))
+    return _best_per_group(scored, n_groups, prefix_h)
+
+
+def _best_per_group(scored: DataFrame, n_groups: int, prefix_h: dict[int, float]) -> dict[int, dict]:
+    """The best ``(key, entropy, gain)`` of every group of ``scored``: highest
+    rounded entropy, then lowest key; groups with no scored key get None."""
+    result: dict[int, dict] = {g: {"h": h, "best": None} for g, h in prefix_h.items()}
+    if n_groups == 1:
         top = scored.orderBy(score(F.col("entropy")).desc(), F.col("key").asc()).limit(1).collect()
-        for r in top:
-            result[r["grp"]] = {"h": r["h"], "best": (r["key"], r["entropy"], r["gain"])}
-        return result
-    best = scored.groupBy("grp").agg(F.min(F.struct(*order)).alias("b"), F.first("h").alias("h"))
-    if prefix_h is not None:
-        best = prefix_h.join(best.drop("h"), "grp", "left")
-    for r in best.collect():
-        b = r["b"]
-        result[r["grp"]] = {
-            "h": r["h"],
-            "best": None if b is None else (b["key"], b["entropy"], b["gain"]),
-        }
+    else:
+        order = [(-score(F.col("entropy"))).alias("neg"), "key", "entropy", "gain"]
+        top = [r["b"] for r in scored.groupBy("grp").agg(F.min(F.struct("grp", *order)).alias("b")).collect()]
+    for r in top:
+        info = result.setdefault(r["grp"], {"h": 0.0, "best": None})
+        info["best"] = (r["key"], r["entropy"], r["gain"])
     return result
 
 

@@ -37,7 +37,7 @@ def word_count(docs: DataFrame, text: str = "text") -> DataFrame:
 def to_transactions(docs: DataFrame, text: str = "text") -> DataFrame:
     """Distinct words of an already normalised text, in first-occurrence
     order, as ``items`` with ``n_items``; null text gives an empty array."""
-    words = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), " "), lambda x: x != "")
+    words = F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), " "), "")
     return (
         docs.withColumn("items", F.array_distinct(words))
         .withColumn("n_items", F.size("items"))

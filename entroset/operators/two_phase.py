@@ -64,9 +64,10 @@ def local_candidate_cells(keys_tx: DataFrame, split: Column, vocab: DataFrame,
         T.StructType([T.StructField("split", T.IntegerType()),
                       T.StructField("prefix", T.ArrayType(T.LongType()))]))
     rows = keys_tx.select(split.cast("int").alias("split"), "keys").join(F.broadcast(state), "split")
-    others = F.filter("keys", lambda x: ~F.array_contains(F.col("prefix"), x))
+    others = F.array_except("keys", "prefix")
+    width = max((len(p) for p in prefixes.values()), default=0)
     counts = (
-        rows.select("split", "keys", "prefix", presence_mask(F.col("keys"), F.col("prefix")).alias("pmask"))
+        rows.select("split", "keys", "prefix", presence_mask(F.col("keys"), F.col("prefix"), width).alias("pmask"))
         .select("split", "pmask", F.explode(F.concat(others, F.array(F.lit(None).cast("long")))).alias("rank"))
         .groupBy("split", "pmask", "rank").agg(F.count(F.lit(1)).alias("c1"))
     )

@@ -97,7 +97,7 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_arrays(docs: DataFrame) -> DataFrame:
     """Distinct words of normalised documents in first-occurrence order."""
-    words = F.filter(F.split(F.col("text"), " "), lambda x: x != "")
+    words = F.array_remove(F.split(F.col("text"), " "), "")
     return docs.withColumn("items", F.array_distinct(words)).withColumn("n_items", F.size("items"))
 
 
@@ -113,7 +113,7 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     position in the document."""
     docs = normalized_documents(xml_source.article_texts(parse(read_table(spark, data_dir, "wiki_dump"))))
     words = docs.select("record_id", "text_no",
-                        F.posexplode(F.filter(F.split("text", " "), lambda x: x != "")).alias("pos", "word"))
+                        F.posexplode(F.array_remove(F.split("text", " "), "")).alias("pos", "word"))
     stop = line_sources.word_list(read_table(spark, data_dir, "word_lists"), "stopwords")
     return remove_words(words, stop, col="word").select(
         "record_id", "text_no", F.col("pos").cast("int"), "word")
