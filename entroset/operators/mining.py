@@ -154,32 +154,34 @@ PIVOT_LITERALS = 4096
 
 
 def _score_extensions(rows: DataFrame, n_groups: int, prefix_len: int,
-                      known_h: dict[int, float] | None = None) -> dict[int, dict]:
+                      known_h: dict[int, float] | None = None,
+                      parents: dict[int, dict[int, int]] | None = None) -> dict[int, dict]:
     """For rows ``(grp, keys, prefix, n)``, per group: the prefix entropy and
     the best observed extension ``(key, entropy, gain)``.
 
     ``known_h`` gives each group's prefix entropy when the caller already
     knows it (greedy rounds carry it forward); otherwise it is computed from
-    the parent cells."""
+    the parent cells.  ``parents`` (group → mask → rows) are the prefix cells
+    when the caller knows them; where the best extension's cells are known
+    they come back as ``after``, the next round's parent cells."""
     # The mask is projected before the explode so it is computed once per
     # row, not once per exploded item.
     masked = rows.select("grp", "n", "keys", "prefix",
                          presence_mask(F.col("keys"), F.col("prefix"), prefix_len).alias("mask"))
-    if n_groups * (1 << min(prefix_len, 40)) <= PARENT_COLLECT_ROWS:
-        parents = masked.groupBy("grp", "n", "mask").agg(F.count(F.lit(1)).alias("c")).collect()
-        n_masks = len({r["mask"] for r in parents})
+    if parents is None and n_groups * (1 << min(prefix_len, 40)) <= PARENT_COLLECT_ROWS:
+        parents = {}
+        for r in masked.groupBy("grp", "mask").agg(F.count(F.lit(1)).alias("c")).collect():
+            parents.setdefault(r["grp"], {})[r["mask"]] = r["c"]
+    if parents is not None:
+        n_masks = len({m for cs in parents.values() for m in cs})
         if n_masks <= PIVOT_MASKS and n_groups * n_masks <= PIVOT_LITERALS:
-            return _score_by_cell_columns(masked, parents, n_groups, known_h)
+            return _score_by_cell_columns(masked, parents, n_groups, prefix_len, known_h)
     return _score_by_join(masked, n_groups, prefix_len, known_h)
 
 
-def _score_by_cell_columns(masked: DataFrame, parents: list, n_groups: int,
-                           known_h: dict[int, float] | None) -> dict[int, dict]:
-    cells: dict[int, dict[int, int]] = {}
-    sizes: dict[int, int] = {}
-    for r in parents:
-        cells.setdefault(r["grp"], {})[r["mask"]] = r["c"]
-        sizes[r["grp"]] = r["n"]
+def _score_by_cell_columns(masked: DataFrame, cells: dict[int, dict[int, int]], n_groups: int,
+                           prefix_len: int, known_h: dict[int, float] | None) -> dict[int, dict]:
+    sizes = {g: sum(cs.values()) for g, cs in cells.items()}
     if known_h is None:
         known_h = {g: (math.log(sizes[g]) - sum(c * math.log(c) for c in cs.values()) / sizes[g]
                        if sizes[g] > 0 else 0.0) for g, cs in cells.items()}
@@ -198,11 +200,25 @@ def _score_by_cell_columns(masked: DataFrame, parents: list, n_groups: int,
         c1 = F.col(f"c{i}")
         term = term + (xlogx(parent) - xlogx(c1) - xlogx(parent - c1))
     h_of = _literal_map(known_h, T.DoubleType())
+    counts = [f"c{i}" for i in range(len(masks))]
     scored = per_key.select(
         "grp", "key", F.coalesce(h_of[F.col("grp")], F.lit(0.0)).alias("h"),
-        (term / F.col("n")).alias("gain"))
+        (term / F.col("n")).alias("gain"), F.array(*counts).alias("counts"))
     scored = scored.withColumn("entropy", F.col("h") + F.col("gain"))
-    return _best_per_group(scored, n_groups, {g: known_h.get(g, 0.0) for g in cells})
+    result = _best_per_group(scored, n_groups, {g: known_h.get(g, 0.0) for g in cells}, ["counts"])
+    bit = 1 << prefix_len
+    for g, info in result.items():
+        if info["best"] is None or g not in cells:
+            continue
+        after = {}
+        for m, c1 in zip(masks, info["extra"]["counts"]):
+            rest = cells[g].get(m, 0) - c1
+            if c1 > 0:
+                after[m | bit] = c1
+            if rest > 0:
+                after[m] = rest
+        info["after"] = after
+    return result
 
 
 def _score_by_join(masked: DataFrame, n_groups: int, prefix_len: int,
@@ -238,18 +254,21 @@ def _score_by_join(masked: DataFrame, n_groups: int, prefix_len: int,
     return _best_per_group(scored, n_groups, prefix_h)
 
 
-def _best_per_group(scored: DataFrame, n_groups: int, prefix_h: dict[int, float]) -> dict[int, dict]:
+def _best_per_group(scored: DataFrame, n_groups: int, prefix_h: dict[int, float],
+                    extra: tuple[str, ...] = ()) -> dict[int, dict]:
     """The best ``(key, entropy, gain)`` of every group of ``scored``: highest
-    rounded entropy, then lowest key; groups with no scored key get None."""
+    rounded entropy, then lowest key; groups with no scored key get None.
+    The ``extra`` columns of each best row come back under ``extra``."""
     result: dict[int, dict] = {g: {"h": h, "best": None} for g, h in prefix_h.items()}
     if n_groups == 1:
         top = scored.orderBy(score(F.col("entropy")).desc(), F.col("key").asc()).limit(1).collect()
     else:
-        order = [(-score(F.col("entropy"))).alias("neg"), "key", "entropy", "gain"]
+        order = [(-score(F.col("entropy"))).alias("neg"), "key", "entropy", "gain", *extra]
         top = [r["b"] for r in scored.groupBy("grp").agg(F.min(F.struct("grp", *order)).alias("b")).collect()]
     for r in top:
         info = result.setdefault(r["grp"], {"h": 0.0, "best": None})
         info["best"] = (r["key"], r["entropy"], r["gain"])
+        info["extra"] = {c: r[c] for c in extra}
     return result
 
 
@@ -307,19 +326,30 @@ def greedy_per_split(inp: MiningInput, rounds: int, split: Column | None = None,
             trace.append(row)
     if prefixes:
         done_steps = min(len(p) for p in prefixes.values())
+    # Cells of every split's prefix: known before the first round and, after
+    # each round, derived from the winner's counts, so no round rescans the
+    # rows just to count them.
+    cells = {s: {0: n} for s, n in sizes.items()} if done_steps == 0 else None
     for step in range(done_steps + 1, rounds + 1):
         if any(len(p) >= inp.n_features for p in prefixes.values()):
             raise ValueError("more rounds than features")
         rows = _rows_with_prefix_per_split(inp, split, prefixes, sizes)
-        res = _score_extensions(rows, len(sizes), step - 1, known_h=entropy)
+        res = _score_extensions(rows, len(sizes), step - 1, known_h=entropy, parents=cells)
+        next_cells: dict[int, dict[int, int]] | None = {}
         for s in sorted(sizes):
             info = res.get(s, {"h": entropy[s], "best": None})
             key, h, gain = _choose(entropy[s], info["best"],
                                    _lowest_unused(inp.head, prefixes[s]))
             gain = h - entropy[s]
+            if next_cells is not None and info["best"] is not None \
+                    and key == info["best"][0] and "after" in info:
+                next_cells[s] = info["after"]
+            else:
+                next_cells = None
             prefixes[s].append(key)
             entropy[s] = h
             trace.append((s, step, key, h, gain))
+        cells = next_cells
         log.info("greedy round %d done for %d split(s)", step, len(sizes))
         if on_round is not None:
             on_round(list(trace))

@@ -126,3 +126,15 @@ def test_resume_continues_from_saved_rounds(spark):
     full = mining.mine_greedy(inp, 4, on_round=lambda tr: saved.append(tr))
     resumed = mining.mine_greedy(inp, 4, resume=saved[1])
     assert [s[1] for s in resumed] == [s[1] for s in full]
+
+
+def test_zero_gain_tie_then_recounted_cells(spark):
+    # ``a`` is in no row and ``b`` in every row: both add nothing, the lower
+    # rank ``a`` wins that round, and the next round counts its cells anew.
+    rows = [["b", "c"], ["b", "c", "d"], ["b"], ["b", "d"], ["b", "c"], ["b"]]
+    feats = ["a", "b", "c", "d", "e"]
+    inp = prepare(spark, rows, feats)
+    steps = mining.mine_greedy(inp, 4)
+    expect = brute.greedy([set(r) for r in rows], feats, 4)
+    assert [s[1] for s in steps] == [e[0] for e in expect]
+    assert [round(s[2], 9) for s in steps] == [round(e[1], 9) for e in expect]
