@@ -88,7 +88,7 @@ def present_counts(rows: DataFrame, prefix: list[int]) -> DataFrame:
         F.filter("ranks", lambda r: F.array_contains(pre, r)).alias("proj"),
         F.filter("ranks", lambda r: ~F.array_contains(pre, r)).alias("rest"))
     return (
-        split.select("proj", F.explode("rest").alias("rank"))
+        split.select("proj", F.explode_outer("rest").alias("rank")).where(F.col("rank").isNotNull())
         .groupBy("proj", "rank").agg(F.count(F.lit(1)).alias("c1"))
     )
 

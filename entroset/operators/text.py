@@ -73,7 +73,11 @@ def filter_items_by_lists(docs: DataFrame, keys: list[str], items: str,
     """Restrict each row's ``items`` array to words of ``keep`` (when given)
     and not in ``drop`` (when given), keeping the array's order; rows left
     with no word disappear.  Returns ``keys`` and the filtered ``items``."""
-    occ = docs.select(*keys, F.posexplode(items).alias("pos", "item"))
+    # The outer form keeps the optimizer from inferring a non-empty filter
+    # that it would push below, and so re-evaluate, the expression that
+    # computed ``items``; empty arrays give a null row, removed here.
+    occ = docs.select(*keys, F.posexplode_outer(items).alias("pos", "item")).where(
+        F.col("item").isNotNull())
     if keep is not None:
         occ = keep_words(occ, keep)
     if drop is not None:
