@@ -329,7 +329,8 @@ def greedy_per_split(inp: MiningInput, rounds: int, split: Column | None = None,
     # Cells of every split's prefix: known before the first round and, after
     # each round, derived from the winner's counts, so no round rescans the
     # rows just to count them.
-    cells = {s: {0: n} for s, n in sizes.items()} if done_steps == 0 else None
+    cells = ({s: {0: n} for s, n in sizes.items()}
+             if done_steps == 0 and len(sizes) <= PARENT_COLLECT_ROWS else None)
     for step in range(done_steps + 1, rounds + 1):
         if any(len(p) >= inp.n_features for p in prefixes.values()):
             raise ValueError("more rounds than features")
@@ -349,6 +350,8 @@ def greedy_per_split(inp: MiningInput, rounds: int, split: Column | None = None,
             prefixes[s].append(key)
             entropy[s] = h
             trace.append((s, step, key, h, gain))
+        if next_cells is not None and sum(len(c) for c in next_cells.values()) > PARENT_COLLECT_ROWS:
+            next_cells = None
         cells = next_cells
         log.info("greedy round %d done for %d split(s)", step, len(sizes))
         if on_round is not None:
@@ -364,16 +367,25 @@ def mine_greedy(inp: MiningInput, k: int, resume: list[tuple] | None = None,
     return [(step, key, h, gain) for _, step, key, h, gain in trace]
 
 
+#: Prefixes scored together in one fanned-out pass.
+FANOUT_PREFIXES = 32
+
+
 def best_extensions_of_prefixes(inp: MiningInput, prefixes: list[list]) -> list[dict]:
     """Global scores of every extension of each prefix, summarised per prefix:
     its own entropy ``h``, the best candidate set and that set's entropy.
 
-    One pass over the table scores all prefixes: each row is fanned out once
-    per prefix (the prefixes are a short, bounded list)."""
+    One pass over the table scores up to ``FANOUT_PREFIXES`` prefixes: each
+    row is fanned out once per prefix of the pass, so neither a pass's rows
+    nor its plan grow with the number of splits that proposed prefixes."""
     if not prefixes:
         return []
-    rows = _rows_with_prefix_fanout(inp, prefixes)
-    res = _score_extensions(rows, len(prefixes), max(len(p) for p in prefixes))
+    res: dict[int, dict] = {}
+    for start in range(0, len(prefixes), FANOUT_PREFIXES):
+        chunk = prefixes[start:start + FANOUT_PREFIXES]
+        rows = _rows_with_prefix_fanout(inp, chunk)
+        part = _score_extensions(rows, len(chunk), max(len(p) for p in chunk))
+        res.update({start + j: info for j, info in part.items()})
     out = []
     for j, p in enumerate(prefixes):
         info = res.get(j, {"h": 0.0, "best": None})

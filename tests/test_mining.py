@@ -138,3 +138,20 @@ def test_zero_gain_tie_then_recounted_cells(spark):
     expect = brute.greedy([set(r) for r in rows], feats, 4)
     assert [s[1] for s in steps] == [e[0] for e in expect]
     assert [round(s[2], 9) for s in steps] == [round(e[1], 9) for e in expect]
+
+
+def test_prefixes_scored_in_several_passes(spark, monkeypatch):
+    rnd = random.Random(7)
+    feats = [f"f{i}" for i in range(8)]
+    rows = [rnd.sample(feats, rnd.randint(0, 5)) for _ in range(60)]
+    inp = prepare(spark, rows, feats)
+    prefixes = [[a, b] for a in feats[:4] for b in feats[4:]]
+    whole = mining.best_extensions_of_prefixes(inp, prefixes)
+    monkeypatch.setattr(mining, "FANOUT_PREFIXES", 3)
+    chunked = mining.best_extensions_of_prefixes(inp, prefixes)
+    assert [(c["itemset"], round(c["entropy"], 9)) for c in chunked] == \
+        [(c["itemset"], round(c["entropy"], 9)) for c in whole]
+    for c in whole:
+        assert round(c["entropy"], 9) == round(
+            max(brute.entropy([set(r) for r in rows], c["prefix"] + [f])
+                for f in feats if f not in c["prefix"]), 9)
