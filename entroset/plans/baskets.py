@@ -691,3 +691,101 @@ READ_WORD_LISTS_SQL = """
 SELECT list_name, line AS item, count(*) AS n_lines FROM word_lists WHERE line <> ''
 GROUP BY list_name, line
 """
+
+# Items of the transactions that are features of the list ``f``, with ranks.
+_HELD_SQL = """
+held AS (SELECT t.line_id, f.item, f.rank FROM (SELECT line_id, unnest(items) AS item FROM tx) t JOIN f USING (item))"""
+
+READ_FEATURE_LIST_SQL = """
+SELECT list_name, line AS item, CAST(row_number() OVER (PARTITION BY list_name ORDER BY min(line_no)) - 1 AS BIGINT) AS rank,
+       CAST(min(line_no) AS BIGINT) AS line_no
+FROM feature_lines
+WHERE NOT regexp_full_match(line, '[ \\t\\n\\x0B\\f\\r]*')
+GROUP BY list_name, line
+"""
+
+KEEP_FEATURE_ITEMS_SQL = f"""
+WITH {_TX_SQL}, {_FEATURES_SQL.format(list=SMALL_LIST)}, {_HELD_SQL}
+SELECT tx.line_id, coalesce(list(h.item ORDER BY h.rank) FILTER (WHERE h.item IS NOT NULL), []::VARCHAR[]) AS items
+FROM tx LEFT JOIN held h USING (line_id) GROUP BY tx.line_id
+"""
+
+BUILD_VOCABULARY_SQL = f"""
+WITH {_TX_SQL},
+occ AS (SELECT line_id, unnest(items) AS item, unnest(generate_series(1, len(items))) AS pos FROM tx),
+firsts AS (SELECT item, min(line_id) AS first_line, arg_min(pos, line_id) AS first_pos, count(*) AS support
+           FROM occ GROUP BY item)
+SELECT item, CAST(row_number() OVER (ORDER BY first_line, first_pos) - 1 AS BIGINT) AS rank,
+       CAST(support AS BIGINT) AS support
+FROM firsts
+"""
+
+PROJECT_ITEMSET_SQL = f"""
+WITH {_TX_SQL}, {_FEATURES_SQL.format(list=SMALL_LIST)}, {_HELD_SQL}
+SELECT tx.line_id,
+       CAST(coalesce(sum(CAST(2 ** h.rank AS BIGINT)) FILTER (WHERE h.rank < 3), 0) AS BIGINT) AS mask,
+       coalesce(string_agg(h.item, ' ' ORDER BY h.rank) FILTER (WHERE h.rank < 3), '') AS present
+FROM tx LEFT JOIN held h USING (line_id) GROUP BY tx.line_id
+"""
+
+BINARY_ENCODE_SQL = f"""
+WITH {_TX_SQL}, {_FEATURES_SQL.format(list=FULL_LIST)}, {_HELD_SQL}
+SELECT tx.line_id,
+       coalesce(list(CAST(h.rank AS BIGINT) ORDER BY h.rank) FILTER (WHERE h.rank IS NOT NULL), []::BIGINT[]) AS indices,
+       (SELECT count(*) FROM f) AS n_features
+FROM tx LEFT JOIN held h USING (line_id) GROUP BY tx.line_id
+"""
+
+# Cell mask of every transaction over the prefix of ranks 0 and 1.
+_PREFIX_MASK_SQL = """
+mk AS (SELECT tx.line_id, CAST(coalesce(sum(CAST(2 ** h.rank AS BIGINT)) FILTER (WHERE h.rank < 2), 0) AS BIGINT) AS mask
+       FROM tx LEFT JOIN held h USING (line_id) GROUP BY tx.line_id),
+ext AS (SELECT h.item, mk.mask, count(*) AS n_present FROM held h JOIN mk USING (line_id)
+        WHERE h.rank >= 2 GROUP BY h.item, mk.mask)"""
+
+EXTENSION_COUNTS_SQL = f"""
+WITH {_TX_SQL}, {_FEATURES_SQL.format(list=SMALL_LIST)}, {_HELD_SQL}, {_PREFIX_MASK_SQL}
+SELECT item, mask, CAST(n_present AS BIGINT) AS n_present FROM ext
+"""
+
+EXTENSION_CELLS_SQL = f"""
+WITH {_TX_SQL}, {_FEATURES_SQL.format(list=SMALL_LIST)}, {_HELD_SQL}, {_PREFIX_MASK_SQL},
+cell AS (SELECT mask, count(*) AS c FROM mk GROUP BY mask)
+SELECT f.item, cell.mask, CAST(coalesce(ext.n_present, 0) AS BIGINT) AS n_present,
+       CAST(cell.c - coalesce(ext.n_present, 0) AS BIGINT) AS n_absent
+FROM f CROSS JOIN cell LEFT JOIN ext ON ext.item = f.item AND ext.mask = cell.mask
+WHERE f.rank >= 2
+"""
+
+# The pairs over ranks 0 to 4 and the set of ranks 0, 1, 2, as rank lists in
+# rank order, and every transaction's cell mask over each of them.
+_PROJECTION_SQL = """
+sets AS (
+  SELECT [a.rank, b.rank] AS rs, a.item || ' ' || b.item AS itemset
+  FROM f a JOIN f b ON a.rank < b.rank WHERE b.rank <= 4
+  UNION ALL
+  SELECT list(rank ORDER BY rank), string_agg(item, ' ' ORDER BY rank) FROM f WHERE rank < 3
+),
+ranks AS (SELECT tx.line_id, list(h.rank) FILTER (WHERE h.rank IS NOT NULL) AS rl
+          FROM tx LEFT JOIN held h USING (line_id) GROUP BY tx.line_id),
+cells AS (
+  SELECT s.itemset,
+         CAST(list_sum(list_transform(generate_series(1, len(s.rs)),
+              lambda i: CASE WHEN list_contains(coalesce(r.rl, []), s.rs[i]) THEN CAST(2 ** (i - 1) AS BIGINT) ELSE 0 END))
+              AS BIGINT) AS mask,
+         count(*) AS n
+  FROM sets s CROSS JOIN ranks r GROUP BY s.itemset, mask
+)"""
+
+PROJECTION_COUNTS_SQL = f"""
+WITH {_TX_SQL}, {_FEATURES_SQL.format(list=SMALL_LIST)}, {_HELD_SQL}, {_PROJECTION_SQL}
+SELECT itemset, mask, CAST(n AS BIGINT) AS n FROM cells
+"""
+
+JOINT_ENTROPY_SQL = f"""
+WITH {_TX_SQL}, {_FEATURES_SQL.format(list=SMALL_LIST)}, {_HELD_SQL}, {_PROJECTION_SQL},
+total AS (SELECT count(*) AS nn FROM tx)
+SELECT itemset, CAST(count(*) AS INTEGER) AS n_cells,
+       greatest(0.0, -sum((n / nn) * ln(n / nn))) AS entropy
+FROM cells CROSS JOIN total GROUP BY itemset
+"""

@@ -19,6 +19,15 @@ CASES = [
     (baskets.remaining_features, baskets.REMAINING_FEATURES_SQL),
     (baskets.transaction_audit, baskets.TRANSACTION_AUDIT_SQL),
     (baskets.read_word_lists, baskets.READ_WORD_LISTS_SQL),
+    (baskets.read_feature_list, baskets.READ_FEATURE_LIST_SQL),
+    (baskets.keep_feature_items, baskets.KEEP_FEATURE_ITEMS_SQL),
+    (baskets.build_vocabulary, baskets.BUILD_VOCABULARY_SQL),
+    (baskets.project_itemset, baskets.PROJECT_ITEMSET_SQL),
+    (baskets.binary_encode, baskets.BINARY_ENCODE_SQL),
+    (baskets.extension_counts, baskets.EXTENSION_COUNTS_SQL),
+    (baskets.extension_cells, baskets.EXTENSION_CELLS_SQL),
+    (baskets.projection_counts, baskets.PROJECTION_COUNTS_SQL),
+    (baskets.joint_entropy, baskets.JOINT_ENTROPY_SQL),
     (shared_views.brand_item_entropy, shared_views.BRAND_ITEM_ENTROPY_SQL),
     (shared_views.user_day_transactions, shared_views.USER_DAY_TRANSACTIONS_SQL),
     (shared_views.document_word_count, shared_views.DOCUMENT_WORD_COUNT_SQL),
