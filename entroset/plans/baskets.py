@@ -789,3 +789,40 @@ SELECT itemset, CAST(count(*) AS INTEGER) AS n_cells,
        greatest(0.0, -sum((n / nn) * ln(n / nn))) AS entropy
 FROM cells CROSS JOIN total GROUP BY itemset
 """
+
+FEATURE_LIST_AUDIT_SQL = f"""
+WITH {_TX_SQL},
+fl AS (SELECT list_name, line, regexp_full_match(line, '[ \\t\\n\\x0B\\f\\r]*') AS blank FROM feature_lines),
+feats AS (SELECT DISTINCT list_name, line AS item FROM fl WHERE NOT blank),
+seen AS (SELECT DISTINCT unnest(items) AS item FROM tx),
+per AS (SELECT list_name, count(*) AS n_lines, count(*) FILTER (WHERE blank) AS n_blank,
+               count(*) FILTER (WHERE NOT blank) AS n_nonblank FROM fl GROUP BY list_name),
+fs AS (SELECT list_name, count(*) AS n_features,
+              count(*) FILTER (WHERE regexp_matches(item, '^[ \\t\\n\\x0B\\f\\r]|[ \\t\\n\\x0B\\f\\r]$')) AS n_padded,
+              count(*) FILTER (WHERE item NOT IN (SELECT item FROM seen)) AS n_unseen
+       FROM feats GROUP BY list_name)
+SELECT per.list_name, CAST(n_lines AS BIGINT) AS n_lines, CAST(n_blank AS BIGINT) AS n_blank,
+       CAST(n_nonblank - coalesce(n_features, 0) AS BIGINT) AS n_repeated,
+       CAST(coalesce(n_features, 0) AS BIGINT) AS n_features,
+       CAST(coalesce(n_padded, 0) AS BIGINT) AS n_padded, CAST(coalesce(n_unseen, 0) AS BIGINT) AS n_unseen
+FROM per LEFT JOIN fs USING (list_name)
+"""
+
+ITEMSET_SUBSETS_SQL = f"""
+WITH {_FEATURES_SQL.format(list=SMALL_LIST)},
+s AS (SELECT a.rank AS r0, b.rank AS r1, c.rank AS r2, a.item AS i0, b.item AS i1, c.item AS i2
+      FROM f a JOIN f b ON a.rank < b.rank JOIN f c ON b.rank < c.rank WHERE c.rank <= 5),
+sub AS (SELECT * FROM (VALUES (1), (2), (3), (4), (5), (6)) v(m))
+SELECT i0 || ' ' || i1 || ' ' || i2 AS itemset,
+       array_to_string(list_filter([i0, i1, i2], lambda x, i: (m >> (i - 1)) & 1 = 1), ' ') AS subset,
+       CAST(bit_count(m) AS INTEGER) AS subset_size
+FROM s CROSS JOIN sub
+"""
+
+MARGINALIZE_CELLS_SQL = f"""
+WITH {_TX_SQL}, {_FEATURES_SQL.format(list=SMALL_LIST)}, {_HELD_SQL},
+mk AS (SELECT tx.line_id,
+              CAST(coalesce(sum(CASE h.rank WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 0 END), 0) AS BIGINT) AS mask
+       FROM tx LEFT JOIN held h USING (line_id) GROUP BY tx.line_id)
+SELECT mask, CAST(count(*) AS BIGINT) AS n FROM mk GROUP BY mask
+"""

@@ -178,3 +178,17 @@ FROM (SELECT unnest(regexp_split_to_array(text, '[ \\t\\n\\r\\f]+')) AS word FRO
 WHERE word <> ''
 GROUP BY word
 """
+
+# Normalised document words as transactions of first occurrences.
+CLEAN_DOCUMENTS_SQL = """
+WITH n AS (
+  SELECT doc_id,
+         lower(trim(regexp_replace(regexp_replace(coalesce(text, ''), '[^A-Za-z0-9 \\t\\n\\x0B\\f\\r]', '', 'g'),
+                                   '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g'), ' ')) AS text
+  FROM documents
+),
+w AS (SELECT doc_id, list_filter(string_split(text, ' '), lambda x: x <> '') AS ws FROM n)
+SELECT doc_id, list_filter(ws, lambda x, i: list_position(ws, x) = i) AS items,
+       CAST(len(list_distinct(ws)) AS INTEGER) AS n_items
+FROM w
+"""

@@ -57,3 +57,13 @@ FROM (SELECT unnest(regexp_split_to_array(text, '[ \\t\\n\\r\\f]+')) AS word FRO
 WHERE word <> ''
 GROUP BY word
 """
+
+# DuckDB statement of the positioned tokens.
+TOKENIZE_SQL = """
+WITH t AS (
+  SELECT line_id, list_filter(regexp_split_to_array(coalesce(text, ''), '[ \\t\\n\\r\\f]+'), lambda x: x <> '') AS toks
+  FROM text_lines
+)
+SELECT line_id, CAST(unnest(generate_series(0, len(toks) - 1)) AS INTEGER) AS pos, unnest(toks) AS token
+FROM t
+"""

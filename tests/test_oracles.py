@@ -28,6 +28,11 @@ CASES = [
     (baskets.extension_cells, baskets.EXTENSION_CELLS_SQL),
     (baskets.projection_counts, baskets.PROJECTION_COUNTS_SQL),
     (baskets.joint_entropy, baskets.JOINT_ENTROPY_SQL),
+    (baskets.feature_list_audit, baskets.FEATURE_LIST_AUDIT_SQL),
+    (baskets.itemset_subsets, baskets.ITEMSET_SUBSETS_SQL),
+    (baskets.marginalize_cells, baskets.MARGINALIZE_CELLS_SQL),
+    (shared_views.clean_documents, shared_views.CLEAN_DOCUMENTS_SQL),
+    (text_files.tokenize, text_files.TOKENIZE_SQL),
     (shared_views.brand_item_entropy, shared_views.BRAND_ITEM_ENTROPY_SQL),
     (shared_views.user_day_transactions, shared_views.USER_DAY_TRANSACTIONS_SQL),
     (shared_views.document_word_count, shared_views.DOCUMENT_WORD_COUNT_SQL),
