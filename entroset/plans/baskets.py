@@ -723,7 +723,7 @@ FROM firsts
 PROJECT_ITEMSET_SQL = f"""
 WITH {_TX_SQL}, {_FEATURES_SQL.format(list=SMALL_LIST)}, {_HELD_SQL}
 SELECT tx.line_id,
-       CAST(coalesce(sum(CAST(2 ** h.rank AS BIGINT)) FILTER (WHERE h.rank < 3), 0) AS BIGINT) AS mask,
+       CAST(coalesce(sum(CASE WHEN h.rank < 3 THEN CAST(2 ** h.rank AS BIGINT) ELSE 0 END), 0) AS BIGINT) AS mask,
        coalesce(string_agg(h.item, ' ' ORDER BY h.rank) FILTER (WHERE h.rank < 3), '') AS present
 FROM tx LEFT JOIN held h USING (line_id) GROUP BY tx.line_id
 """
@@ -738,7 +738,7 @@ FROM tx LEFT JOIN held h USING (line_id) GROUP BY tx.line_id
 
 # Cell mask of every transaction over the prefix of ranks 0 and 1.
 _PREFIX_MASK_SQL = """
-mk AS (SELECT tx.line_id, CAST(coalesce(sum(CAST(2 ** h.rank AS BIGINT)) FILTER (WHERE h.rank < 2), 0) AS BIGINT) AS mask
+mk AS (SELECT tx.line_id, CAST(coalesce(sum(CASE WHEN h.rank < 2 THEN CAST(2 ** h.rank AS BIGINT) ELSE 0 END), 0) AS BIGINT) AS mask
        FROM tx LEFT JOIN held h USING (line_id) GROUP BY tx.line_id),
 ext AS (SELECT h.item, mk.mask, count(*) AS n_present FROM held h JOIN mk USING (line_id)
         WHERE h.rank >= 2 GROUP BY h.item, mk.mask)"""
@@ -757,25 +757,31 @@ FROM f CROSS JOIN cell LEFT JOIN ext ON ext.item = f.item AND ext.mask = cell.ma
 WHERE f.rank >= 2
 """
 
-# The pairs over ranks 0 to 4 and the set of ranks 0, 1, 2, as rank lists in
-# rank order, and every transaction's cell mask over each of them.
-_PROJECTION_SQL = """
-sets AS (
-  SELECT [a.rank, b.rank] AS rs, a.item || ' ' || b.item AS itemset
-  FROM f a JOIN f b ON a.rank < b.rank WHERE b.rank <= 4
-  UNION ALL
-  SELECT list(rank ORDER BY rank), string_agg(item, ' ' ORDER BY rank) FROM f WHERE rank < 3
-),
+# Every transaction's feature ranks, and its cell mask over each set of
+# ``sets(itemset, rs)`` (rank lists; member i is the i-th rank of the list).
+_SET_CELLS_SQL = """
 ranks AS (SELECT tx.line_id, list(h.rank) FILTER (WHERE h.rank IS NOT NULL) AS rl
           FROM tx LEFT JOIN held h USING (line_id) GROUP BY tx.line_id),
 cells AS (
-  SELECT s.itemset,
+  SELECT s.itemset, s.rs,
          CAST(list_sum(list_transform(generate_series(1, len(s.rs)),
               lambda i: CASE WHEN list_contains(coalesce(r.rl, []), s.rs[i]) THEN CAST(2 ** (i - 1) AS BIGINT) ELSE 0 END))
               AS BIGINT) AS mask,
          count(*) AS n
-  FROM sets s CROSS JOIN ranks r GROUP BY s.itemset, mask
-)"""
+  FROM sets s CROSS JOIN ranks r GROUP BY s.itemset, s.rs, mask
+),
+total AS (SELECT CAST(count(*) AS DOUBLE) AS nn FROM tx),
+ent AS (SELECT itemset, rs, count(*) AS n_cells, greatest(0.0, -sum((n / nn) * ln(n / nn))) AS entropy
+        FROM cells CROSS JOIN total GROUP BY itemset, rs)"""
+
+# The pairs over ranks 0 to 4 and the set of ranks 0, 1, 2.
+_PROJECTION_SQL = """
+sets AS (
+  SELECT [a.rank, b.rank] AS rs, a.item || ' ' || b.item AS itemset
+  FROM f a JOIN f b ON a.rank < b.rank WHERE b.rank <= 4
+  UNION ALL
+  SELECT list(rank ORDER BY rank), string_agg(item, ' ' ORDER BY rank) FROM f WHERE rank < 3
+),""" + _SET_CELLS_SQL
 
 PROJECTION_COUNTS_SQL = f"""
 WITH {_TX_SQL}, {_FEATURES_SQL.format(list=SMALL_LIST)}, {_HELD_SQL}, {_PROJECTION_SQL}
@@ -783,11 +789,8 @@ SELECT itemset, mask, CAST(n AS BIGINT) AS n FROM cells
 """
 
 JOINT_ENTROPY_SQL = f"""
-WITH {_TX_SQL}, {_FEATURES_SQL.format(list=SMALL_LIST)}, {_HELD_SQL}, {_PROJECTION_SQL},
-total AS (SELECT count(*) AS nn FROM tx)
-SELECT itemset, CAST(count(*) AS INTEGER) AS n_cells,
-       greatest(0.0, -sum((n / nn) * ln(n / nn))) AS entropy
-FROM cells CROSS JOIN total GROUP BY itemset
+WITH {_TX_SQL}, {_FEATURES_SQL.format(list=SMALL_LIST)}, {_HELD_SQL}, {_PROJECTION_SQL}
+SELECT itemset, CAST(n_cells AS INTEGER) AS n_cells, entropy FROM ent
 """
 
 FEATURE_LIST_AUDIT_SQL = f"""
@@ -826,3 +829,64 @@ mk AS (SELECT tx.line_id,
        FROM tx LEFT JOIN held h USING (line_id) GROUP BY tx.line_id)
 SELECT mask, CAST(count(*) AS BIGINT) AS n FROM mk GROUP BY mask
 """
+
+BEST_ITEMSET_SQL = f"""
+WITH {_TX_SQL}, {_FEATURES_SQL.format(list=SMALL_LIST)}, {_HELD_SQL},
+sets AS (SELECT [a.rank, b.rank] AS rs, a.item || ' ' || b.item AS itemset FROM f a JOIN f b ON a.rank < b.rank),
+{_SET_CELLS_SQL}
+SELECT itemset, entropy FROM ent ORDER BY round(entropy, 9) DESC, rs LIMIT 1
+"""
+
+ENTROPY_UPPER_BOUND_SQL = f"""
+WITH {_TX_SQL}, {_FEATURES_SQL.format(list=SMALL_LIST)}, {_HELD_SQL},
+sets AS (
+  SELECT [a.rank] AS rs, a.item AS itemset FROM f a WHERE a.rank <= 5
+  UNION ALL
+  SELECT [a.rank, b.rank], a.item || ' ' || b.item FROM f a JOIN f b ON a.rank < b.rank WHERE b.rank <= 5
+  UNION ALL
+  SELECT [a.rank, b.rank, c.rank], a.item || ' ' || b.item || ' ' || c.item
+  FROM f a JOIN f b ON a.rank < b.rank JOIN f c ON b.rank < c.rank WHERE c.rank <= 5
+),
+{_SET_CELLS_SQL},
+tri AS (SELECT * FROM ent WHERE len(rs) = 3),
+pair AS (SELECT * FROM ent WHERE len(rs) = 2),
+single AS (SELECT rs[1] AS r, entropy FROM ent WHERE len(rs) = 1),
+bound AS (
+  SELECT t.itemset, min(p.entropy + s.entropy) AS m
+  FROM tri t JOIN pair p ON list_has_all(t.rs, p.rs)
+  JOIN single s ON list_contains(t.rs, s.r) AND NOT list_contains(p.rs, s.r)
+  GROUP BY t.itemset
+)
+SELECT t.itemset, least(ln(nn), bound.m) AS bound, t.entropy
+FROM tri t JOIN bound USING (itemset) CROSS JOIN total
+"""
+
+BEST_EXTENSION_SQL = f"""
+WITH {_TX_SQL}, {_FEATURES_SQL.format(list=FULL_LIST)}, {_HELD_SQL}, {_PREFIX_MASK_SQL},
+total AS (SELECT CAST(count(*) AS DOUBLE) AS nn FROM tx),
+cell AS (SELECT mask, CAST(count(*) AS DOUBLE) AS c FROM mk GROUP BY mask),
+hp AS (SELECT greatest(0.0, -sum((c / nn) * ln(c / nn))) AS h FROM cell CROSS JOIN total),
+g AS (SELECT ext.item,
+             sum(cell.c * ln(cell.c) - ext.n_present * ln(ext.n_present)
+                 - CASE WHEN cell.c > ext.n_present THEN (cell.c - ext.n_present) * ln(cell.c - ext.n_present)
+                        ELSE 0 END) AS s
+      FROM ext JOIN cell USING (mask) GROUP BY ext.item),
+scored AS (SELECT f.item, f.rank, hp.h + coalesce(g.s, 0) / total.nn AS entropy, hp.h AS h
+           FROM f LEFT JOIN g USING (item) CROSS JOIN hp CROSS JOIN total WHERE f.rank >= 2)
+SELECT item, entropy, entropy - h AS gain FROM scored ORDER BY round(entropy, 9) DESC, rank LIMIT 1
+"""
+
+WRITE_TRANSACTIONS_SQL = f"""
+WITH {_TX_SQL}
+SELECT array_to_string(items, ' ') AS line, count(*) AS n FROM tx GROUP BY 1
+"""
+
+WRITE_BINARY_MATRIX_SQL = f"""
+WITH {_TX_SQL}, {_FEATURES_SQL.format(list=SMALL_LIST)}, {_HELD_SQL},
+ranks AS (SELECT tx.line_id, list(h.rank) FILTER (WHERE h.rank IS NOT NULL) AS rl
+          FROM tx LEFT JOIN held h USING (line_id) GROUP BY tx.line_id),
+width AS (SELECT count(*) AS n FROM f)
+SELECT line_id,
+       array_to_string(list_transform(range(n), lambda r: CASE WHEN list_contains(coalesce(rl, []), r) THEN '1' ELSE '0' END), '') AS bits
+FROM ranks CROSS JOIN width
+"""

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from ..functions.text import space_pieces
 from ..operators.ranking import with_dense_index
 
+#: Lines end with a line feed only, so a carriage return inside an item (the
+#: transaction files split on spaces alone) survives a write and read back.
+LINE_SEP = "\n"
+
 
 def _ordered(df: DataFrame, order: list[str]) -> DataFrame:
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -30,18 +34,18 @@ def write_lines(df: DataFrame, value: Column, path: str, mode: str = "overwrite"
     out = df.select(*(order or []), value.alias("value"))
     if order:
         out = _ordered(out, order)
-    out.select("value").write.mode(mode).text(path)
+    out.select("value").write.mode(mode).option("lineSep", LINE_SEP).text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every file under ``path``: ``value`` only, in no order."""
-    return spark.read.text(path)
+    return spark.read.option("lineSep", LINE_SEP).text(path)
 
 
 def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines under ``path`` with ``line_no`` (1-based) in file-name order and
     line order within each file."""
-    raw = spark.read.text(path).select(
+    raw = read_lines(spark, path).select(
         "value",
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),

@@ -18,6 +18,14 @@ def test_transactions_round_trip_and_append(spark):
     assert text_io.read_lines(spark, out).count() == 5
 
 
+def test_carriage_return_inside_an_item_survives(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="entroset-io-"), "tx")
+    tx = spark.createDataFrame([(["a\r"],), (["a"],), (["b\r", "c"],)], "items array<string>")
+    text_io.write_transactions(tx, out, "overwrite")
+    back = sorted(r["line"] for r in text_io.read_transaction_folder(spark, out).collect())
+    assert back == ["a", "a\r", "b\r c"]
+
+
 def test_vocabulary_reads_back_in_rank_order(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="entroset-io-"), "vocab")
     vocab = spark.range(0, 500).select(F.concat(F.lit("w"), (F.lit(1000) - F.col("id")).cast("string")).alias("item"),

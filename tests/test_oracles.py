@@ -33,6 +33,11 @@ CASES = [
     (baskets.marginalize_cells, baskets.MARGINALIZE_CELLS_SQL),
     (shared_views.clean_documents, shared_views.CLEAN_DOCUMENTS_SQL),
     (text_files.tokenize, text_files.TOKENIZE_SQL),
+    (baskets.best_itemset, baskets.BEST_ITEMSET_SQL),
+    (baskets.best_extension, baskets.BEST_EXTENSION_SQL),
+    (baskets.entropy_upper_bound, baskets.ENTROPY_UPPER_BOUND_SQL),
+    (baskets.write_transactions, baskets.WRITE_TRANSACTIONS_SQL),
+    (baskets.write_binary_matrix, baskets.WRITE_BINARY_MATRIX_SQL),
     (shared_views.brand_item_entropy, shared_views.BRAND_ITEM_ENTROPY_SQL),
     (shared_views.user_day_transactions, shared_views.USER_DAY_TRANSACTIONS_SQL),
     (shared_views.document_word_count, shared_views.DOCUMENT_WORD_COUNT_SQL),
