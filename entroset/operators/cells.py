@@ -152,15 +152,26 @@ def prefix_cells(keys_tx: DataFrame, prefix: list, group: Column | None = None)
     )
 
 
-def _literal_cells(cells: DataFrame) -> Column:
-    rows = cells.collect()
-    if len(rows) > MAX_LITERAL_CELLS:
-        raise ValueError("too many prefix cells to expand")
-    return F.array(*[
-        F.struct(F.lit(r["grp"]).alias("grp"), F.lit(r["mask"]).cast("long").alias("mask"),
-                 F.lit(r["n"]).cast("long").alias("n"))
-        for r in rows
-    ])
+def _cell_grid(features: DataFrame, cells: DataFrame) -> DataFrame:
+    """Every ``rank`` of ``features`` beside every row of ``cells``.
+
+    Up to ``MAX_LITERAL_CELLS`` cells (checked by a bounded take) travel as a
+    literal array expanded on each feature row, with no shuffle.  Beyond it
+    the cells are hashed into buckets, every feature row is repeated once per
+    bucket, and the two meet in an equi-join on the bucket, so the pairs are
+    built across all tasks."""
+    rows = cells.limit(MAX_LITERAL_CELLS + 1).collect()
+    if len(rows) <= MAX_LITERAL_CELLS:
+        literal = F.array(*[
+            F.struct(F.lit(r["grp"]).alias("grp"), F.lit(r["mask"]).cast("long").alias("mask"),
+                     F.lit(r["n"]).cast("long").alias("n"))
+            for r in rows
+        ])
+        return features.select("rank", F.inline(literal))
+    buckets = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = cells.withColumn("_b", F.pmod(F.xxhash64("grp", "mask"), F.lit(buckets)))
+    spread = features.select("rank", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).alias("_b"))
+    return spread.join(keyed, "_b").select("rank", "grp", "mask", "n")
 
 
 def extension_cells(keys_tx: DataFrame, vocab: DataFrame, prefix: list) -> DataFrame:
@@ -168,9 +179,8 @@ def extension_cells(keys_tx: DataFrame, vocab: DataFrame, prefix: list) -> DataF
     prefix cell: ``rank``, ``mask``, ``n_present``, ``n_absent``.  Absence is
     the parent count minus presence, so the rows are read once."""
     ext = extension_counts(keys_tx, prefix)
-    parents = _literal_cells(prefix_cells(keys_tx, prefix))
     remaining = vocab.where(~F.col("rank").isin(list(prefix))).select("rank")
-    grid = remaining.select("rank", F.inline(parents))
+    grid = _cell_grid(remaining, prefix_cells(keys_tx, prefix))
     return (
         grid.join(ext, ["grp", "rank", "mask"], "left")
         .select("rank", "mask",

@@ -39,6 +39,23 @@ def test_projection_counts_and_entropy(spark, keyed):
         assert ent[",".join(map(str, s))] == pytest.approx(brute.entropy(rows, s), abs=1e-12)
 
 
+@pytest.mark.parametrize("literal_bound", [cells.MAX_LITERAL_CELLS, 1])
+def test_extension_cells_by_both_routes(spark, keyed, monkeypatch, literal_bound):
+    monkeypatch.setattr(cells, "MAX_LITERAL_CELLS", literal_bound)
+    df, rows = keyed
+    vocab = spark.createDataFrame([(r,) for r in range(8)], "rank long")
+    prefix = [0, 1, 2]
+    got = {(r["rank"], r["mask"]): (r["n_present"], r["n_absent"])
+           for r in cells.extension_cells(df, vocab, prefix).collect()}
+    parents = {m: n for m, n in brute.cells_of(rows, prefix).items() if n}
+    expect = {}
+    for f in range(3, 8):
+        for m, n in parents.items():
+            held = sum(1 for r in rows if f in r and sum(1 << i for i, p in enumerate(prefix) if p in r) == m)
+            expect[(f, m)] = (held, n - held)
+    assert got == expect
+
+
 def test_marginal_equals_direct_count(spark, keyed):
     df, rows = keyed
     tab = cells.projection_counts(df, sets_frame(spark, [[0, 1, 2, 3]]), len(rows))
