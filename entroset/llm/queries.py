@@ -11,6 +11,8 @@ from ..sources.tables import read_table
 from .contamination import contamination
 from .near_duplicates import near_duplicates
 from .packing import pack
+from .repeated_passages import without_repeated_passages
+from .repeated_strings import without_repeated_strings
 from .token_files import read_token_files, write_token_files
 from .toxicity import toxicity
 from .vector_search import top_k
@@ -67,3 +69,16 @@ def document_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others."""
     return top_k(read_table(spark, data_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once strings of 100 bytes that came before are gone."""
+    found = without_repeated_strings(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once 50-word passages of earlier ones are gone."""
+    found = without_repeated_passages(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed",
+                        F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
