@@ -7,10 +7,9 @@ of equal bits, corrected for chance, estimates how alike two sets are.  Pairs
 that can reach the threshold are then confirmed on their full sets.
 
 Texts with equal sets are one class from the start.  Within a band's bucket the
-classes are compared with a pivot, not with each other; only classes that the
-pivots leave unconnected are compared further, so a bucket that holds a large
-share of all rows costs work in proportion to its size, and no link between two
-groups is lost.
+classes are compared with a pivot, not with each other.  Only what the pivots
+leave unconnected is compared further, block against block, so no link between
+two groups is lost and pairs never become rows.
 """
 
 from __future__ import annotations
@@ -27,6 +26,9 @@ from . import text_arrays as ta
 from .components import connected_components
 from .storage import stored, texts_of
 
+#: Sets compared with others at once.
+BLOCK_BYTES = 1 << 20
+
 SIGNATURE_SCHEMA = ("doc_id long, n_shingles long, set_low long, set_high long, "
                     "bits array<long>, bands array<long>")
 
@@ -121,6 +123,54 @@ def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.
             names=["id", "shingles"])
 
 
+def _links_between(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between two blocks of sets whose groups differ."""
+    for batch in batches:
+        for outside, block in zip(batch.column("outside").to_pylist(), batch.column("block").to_pylist()):
+            sets = [np.frombuffer(x["shingles"], np.uint64) for x in outside + block]
+            sizes = np.array([len(x) for x in sets])
+            _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+            at = np.concatenate([[0], np.cumsum(sizes)])
+            first = len(outside)
+            held, sizes_held = codes[at[first]:], sizes[first:]
+            groups = np.array([x["component"] for x in block])
+            found, present = [], np.zeros(codes.max() + 1, bool)
+            for i, x in enumerate(outside):
+                own = codes[at[i]:at[i + 1]]
+                present[own] = True
+                shared = np.add.reduceat(present[held].astype(np.int64), at[first:-1] - at[first])
+                present[own] = False
+                alike = 100 * shared >= percent * (sizes_held + len(own) - shared)
+                found += [(x["id"], block[j]["id"]) for j in np.flatnonzero(alike & (groups != x["component"]))]
+            if found:
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
+
+
+def _links_across(near: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join different groups of one family.
+
+    A family is what candidates connect, confirmed or not.  Where it holds several
+    groups, all that is outside its largest is compared with the whole family,
+    block against block, so that no pair of documents becomes a row."""
+    placed = (connected_components(near.select("a", "b")).withColumnRenamed("component", "family")
+              .join(groups, "node", "left").select(F.col("node").alias("id"), "family",
+                                                   F.coalesce("component", "node").alias("component"))
+              .join(sets.dropDuplicates(["id"]).withColumn("size", F.octet_length("shingles")), "id"))
+    sizes = stored(placed.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+                   .groupBy("family").agg(F.max(F.struct("n", "component")).alias("largest"),
+                                          F.count(F.lit(1)).alias("groups"), F.sum("size").alias("size"))
+                   .where("groups > 1").select("family", F.col("largest.component").alias("largest"),
+                                               F.ceil(F.col("size") / BLOCK_BYTES).cast("int").alias("blocks")), "families")
+    several = placed.join(sizes, "family").withColumn("slot", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    held = F.collect_list(F.struct("id", "component", "shingles"))
+    blocks = several.groupBy("family", "slot").agg(held.alias("block"))
+    outside = (several.where("component != largest").groupBy("family", "blocks", F.col("slot").alias("from"))
+               .agg(held.alias("outside"))
+               .withColumn("slot", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    return stored(outside.join(blocks, ["family", "slot"]).select("outside", "block").mapInArrow(
+        lambda batches: _links_between(batches, percent), "a long, b long"), "links")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80,
                     n_bands: int = 40, band_rows: int = 5, n_bits: int = 2) -> DataFrame:
     """Groups of documents whose shingle sets are alike.
@@ -162,7 +212,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
               .where("n > 1").select("band", F.col("first.id").alias("pivot")))
     near = stored(estimated(members.join(pivots, "band").where("id != pivot")
                             .select(F.col("id").alias("a"), F.col("pivot").alias("b"))), "candidates")
-    ids = members.join(pivots, "band").select(F.col("id").alias("doc_id")).distinct()
+    ids = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(texts_of(documents).join(ids, "doc_id", "left_semi").mapInArrow(
         lambda batches: _sets(batches, shingle_words), "id long, shingles binary"), "sets")
 
@@ -186,19 +236,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     links = stored(links.unionByName(confirmed(apart(near, groups))), "links")
     groups = stored(connected_components(links), "groups")
 
-    # Buckets that still hold several groups: compare what is outside the largest with the rest.
-    placed = members.join(pivots.select("band"), "band").join(
-        groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "id", "band", F.coalesce("component", "id").alias("component"))
-    sizes = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = (sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("groups"))
-               .where("groups > 1").select("band", F.col("top.component").alias("largest")))
-    still = placed.join(largest, "band")
-    outside = still.where("component != largest").select("band", F.col("id").alias("a"), F.col("component").alias("ca"))
-    rest = (outside.join(still.select("band", F.col("id").alias("b"), F.col("component").alias("cb"), "largest"), "band")
-            .where("ca != cb and (a < b or cb = largest)").select("a", "b"))
-    rest = stored(estimated(rest).join(near, ["a", "b"], "left_anti").select("a", "b"), "rest")
-    groups = connected_components(links.unionByName(confirmed(rest)))
+    links = links.unionByName(_links_across(near, groups, sets, percent))
+    groups = connected_components(links)
 
     named = leaders.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "set_low", "set_high", F.coalesce("component", "id").alias("component"))

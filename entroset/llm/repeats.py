@@ -108,9 +108,10 @@ def repeated_spans(texts: DataFrame, cut: Elements) -> DataFrame:
     earliest = F.min(F.struct("doc_id", "start")).alias("first")
     stretches = texts.mapInArrow(lambda batches: _stretches(batches, cut),
                                  "doc_id long, version int, seed long, stretch long, start int, n int")
-    seeds = (stretches.groupBy("seed").agg(earliest, F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"),
-                                           (F.min("stretch") == F.max("stretch")).alias("alike"))
-             .where(shared).select("seed", "first", "alike"))
+    # Stored, so that the join below deals out both sides anew and can split a common seed.
+    seeds = stored(stretches.groupBy("seed").agg(earliest, F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"),
+                                                 (F.min("stretch") == F.max("stretch")).alias("alike"))
+                   .where(shared).select("seed", "first", "alike"), "seeds")
     columns = ["doc_id", "version", "start", "n"]
     matched = stored(stretches.join(seeds, "seed").where(f"not alike or {later}")
                      .select(*columns, F.expr("if(alike, null, stretch)").alias("stretch")), "matched")
