@@ -41,8 +41,12 @@ def _terms(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in ta.slices(batches):
         terms, rows = _terms(part)
-        terms, rows = np.unique(np.stack([terms, rows.astype(np.uint64)]), axis=1)
-        toxic = part.column("toxic").to_numpy().astype(np.int64)[rows.astype(np.int64)]
+        order = np.lexsort((rows, terms))
+        terms, rows = terms[order], rows[order]
+        once = np.ones(len(terms), bool)
+        once[1:] = (np.diff(terms) != 0) | (np.diff(rows) != 0)
+        terms, rows = terms[once], rows[once]
+        toxic = part.column("toxic").to_numpy().astype(np.int64)[rows]
         found, at = np.unique(terms, return_index=True)
         total = np.diff(np.append(at, len(terms)))
         bad = np.add.reduceat(toxic, at) if len(at) else total
@@ -93,7 +97,8 @@ class ExampleIndex:
         bounds = vector @ self._largest[terms]
         rows, likeness = np.zeros(0, np.int64), np.zeros(0)
         for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(rows) == k and bounds[block] < likeness[-1] - 1e-6:
+            # A block that can only tie holds no nearer example; weights are exact to six places.
+            if bounds[block] <= 0 or len(rows) == k and bounds[block] <= likeness[-1] + 1e-6:
                 break
             at = slice(block * BLOCK_EXAMPLES, (block + 1) * BLOCK_EXAMPLES)
             near = vector @ self._weights[terms, at]
