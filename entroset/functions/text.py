@@ -34,4 +34,4 @@ def raw_tokens(text: Column) -> Column:
 
 def blank_line(line: Column) -> Column:
     """True for a line that is empty or only ASCII whitespace."""
-    return F.regexp_like(line, F.lit(f"^[{ASCII_SPACE_CLASS}]*$"))
+    return F.regexp_like(line, F.lit(f"^[{ASCII_SPACE_CLASS}]*\\z"))

@@ -74,14 +74,19 @@ def bits_string(keys: Column, width: int) -> Column:
     return F.concat(F.array_join(segments, ""), F.repeat(F.lit("0"), F.lit(width) - last - 1))
 
 
-def itemset_subsets(itemsets: DataFrame, col: str = "members", max_size: int = 20) -> DataFrame:
+def itemset_subsets(itemsets: DataFrame, col: str = "members") -> DataFrame:
     """Every non-empty proper subset of each itemset (``2^k − 2`` of them, none
-    for a singleton), keeping member order: ``col``, ``subset``."""
-    size = F.size(col)
-    guarded = itemsets.where(size <= max_size)
-    n_sub = F.when(size >= 2, F.call_function("shiftleft", F.lit(1), size) - 2).otherwise(0)
-    codes = F.when(n_sub > 0, F.sequence(F.lit(1), n_sub)).otherwise(F.array().cast("array<int>"))
-    exploded = guarded.select("*", F.explode(codes).alias("_code"))
+    for a singleton), keeping member order: ``col``, ``subset``.
+
+    A subset's code is counted up in two parts, so that no array of all codes
+    has to be held."""
+    last = F.call_function("shiftleft", F.lit(1).cast("long"), F.size(col)) - 2
+    upper = F.sequence(F.lit(0).cast("long"), F.shiftright(last, 16))
+    lower = F.sequence(F.lit(0).cast("long"), F.least(last, F.lit(65535)))
+    exploded = (itemsets.where(F.size(col) >= 2).select("*", F.explode(upper).alias("_upper"))
+                .select("*", F.explode(lower).alias("_lower"))
+                .withColumn("_code", F.shiftleft("_upper", 16) + F.col("_lower"))
+                .where((F.col("_code") >= 1) & (F.col("_code") <= last)).drop("_upper", "_lower"))
     subset = F.filter(F.col(col), lambda m, i: F.call_function("bit_get", F.col("_code"), i) == 1)
     return exploded.withColumn("subset", subset).drop("_code")
 

@@ -307,7 +307,8 @@ def greedy_per_split(inp: MiningInput, rounds: int, split: Column | None = None,
     splits advancing together.  Returns ``(split, step, key, entropy, gain)``
     rows.  ``split=None`` runs one global search (split 0).
 
-    ``resume`` is a trace of finished rounds to continue from; ``on_round`` is
+    ``resume`` is a trace of finished rounds to continue from, of which at most
+    ``rounds`` count; ``on_round`` is
     called with the trace after every round (to persist it).
     """
     if inp.n_rows == 0:
@@ -320,7 +321,7 @@ def greedy_per_split(inp: MiningInput, rounds: int, split: Column | None = None,
     done_steps = 0
     for row in sorted(resume or [], key=lambda r: (r[1], r[0])):
         s, step, key, h, gain = row
-        if s in prefixes and step == len(prefixes[s]) + 1:
+        if s in prefixes and step == len(prefixes[s]) + 1 and step <= rounds:
             prefixes[s].append(key)
             entropy[s] = h
             trace.append(row)

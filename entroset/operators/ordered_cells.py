@@ -196,4 +196,4 @@ def mine_greedy_ordered(rows: DataFrame, n_rows: int, vocab: DataFrame, k: int,
         save_state(spark, state_path, step, {"trace": [list(t) for t in trace], "cells": path})
         log.info("ordered-cell round %d: rank %d, %d cells, score %.6f (scan %.6f)",
                  step, winner, n_cells, h, entropy)
-    return trace
+    return trace[:k]

@@ -40,6 +40,8 @@ def parse_args(request_id: int, args: str, data_files: set[str], list_sizes: dic
     """Parse and validate one request."""
     parts = [p for p in re.split(" +", (args or "").strip()) if p]
     algorithm = int(parts[0]) if parts and _INT.match(parts[0]) else None
+    if algorithm is not None and not -2**31 <= algorithm < 2**31:
+        algorithm = None  # does not fit the report, and is no known one
     req = Request(request_id, algorithm)
     if len(parts) < 4 or algorithm not in (GREEDY, TWO_PHASE):
         return req

@@ -126,6 +126,7 @@ def test_resume_continues_from_saved_rounds(spark):
     full = mining.mine_greedy(inp, 4, on_round=lambda tr: saved.append(tr))
     resumed = mining.mine_greedy(inp, 4, resume=saved[1])
     assert [s[1] for s in resumed] == [s[1] for s in full]
+    assert mining.mine_greedy(inp, 1, resume=saved[1]) == full[:1]
 
 
 def test_zero_gain_tie_then_recounted_cells(spark):
