@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import text_arrays as ta
-from .components import connected_components
+from .components import between, connected_components, joined
 from .storage import stored, texts_of
 
 #: Sets compared with others at once.
@@ -152,15 +152,15 @@ def _links_across(near: DataFrame, groups: DataFrame, sets: DataFrame, percent:
     A family is what candidates connect, confirmed or not.  Where it holds several
     groups, all that is outside its largest is compared with the whole family,
     block against block, so that no pair of documents becomes a row."""
-    placed = (connected_components(near.select("a", "b")).withColumnRenamed("component", "family")
-              .join(groups, "node", "left").select(F.col("node").alias("id"), "family",
-                                                   F.coalesce("component", "node").alias("component"))
-              .join(sets.dropDuplicates(["id"]).withColumn("size", F.octet_length("shingles")), "id"))
+    families = connected_components(between(near, groups).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+    placed = (sets.dropDuplicates(["id"]).withColumn("size", F.octet_length("shingles"))
+              .join(groups.withColumnRenamed("node", "id"), "id", "left")
+              .withColumn("component", F.coalesce("component", "id"))
+              .join(families.select(F.col("node").alias("component"), F.col("component").alias("family")), "component"))
     sizes = stored(placed.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
-                   .groupBy("family").agg(F.max(F.struct("n", "component")).alias("largest"),
-                                          F.count(F.lit(1)).alias("groups"), F.sum("size").alias("size"))
-                   .where("groups > 1").select("family", F.col("largest.component").alias("largest"),
-                                               F.ceil(F.col("size") / BLOCK_BYTES).cast("int").alias("blocks")), "families")
+                   .groupBy("family").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("size").alias("size"))
+                   .select("family", F.col("largest.component").alias("largest"),
+                           F.ceil(F.col("size") / BLOCK_BYTES).cast("int").alias("blocks")), "families")
     several = placed.join(sizes, "family").withColumn("slot", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     held = F.collect_list(F.struct("id", "component", "shingles"))
     blocks = several.groupBy("family", "slot").agg(held.alias("block"))
@@ -223,21 +223,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
                 .select("a", "b", "left", "right")
                 .mapInArrow(lambda batches: _shared_enough(batches, percent), "a long, b long"))
 
-    def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-        """The pairs that ``groups`` does not connect yet."""
-        return (pairs.join(groups.select(F.col("node").alias("a"), F.col("component").alias("ca")), "a", "left")
-                .join(groups.select(F.col("node").alias("b"), F.col("component").alias("cb")), "b", "left")
-                .where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b"))
-
     # Each class first tries the partner that it resembles most, then what is still apart.
     best = near.groupBy("b").agg(F.max(F.struct("estimate", "a")).alias("top")).select(F.col("top.a"), "b")
-    links = stored(confirmed(best), "links")
-    groups = connected_components(links)
-    links = stored(links.unionByName(confirmed(apart(near, groups))), "links")
-    groups = stored(connected_components(links), "groups")
-
-    links = links.unionByName(_links_across(near, groups, sets, percent))
-    groups = connected_components(links)
+    groups = stored(connected_components(confirmed(best)), "groups")
+    groups = stored(joined(groups, stored(confirmed(between(near, groups)), "links")), "groups")
+    groups = joined(groups, _links_across(near, groups, sets, percent))
 
     named = leaders.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "set_low", "set_high", F.coalesce("component", "id").alias("component"))
