@@ -75,7 +75,8 @@ class ExampleIndex:
         """``examples`` holds (doc_id, terms, counts, toxic)."""
         self._idf = idf
         bare = [toxic for _, terms, _, toxic in examples if not terms]
-        held = [e for e in examples if e[1]]
+        # Examples with the same leading terms share blocks, which keeps the bounds tight.
+        held = sorted((e for e in examples if e[1]), key=lambda e: (self._leading(e[1], e[2]), e[0]))
         self.ids = [e[0] for e in held]
         self.toxic = np.array([e[3] for e in held], np.float64)
         everyone = [e[3] for e in examples]
@@ -85,7 +86,12 @@ class ExampleIndex:
         self._weights = np.zeros((len(idf), blocks * BLOCK_EXAMPLES), np.float32)
         for row, (_, terms, counts, _) in enumerate(held):
             self._weights[terms, row] = self._vector(terms, counts)
-        self._largest = self._weights.reshape(len(idf), blocks, BLOCK_EXAMPLES).max(axis=2)
+        self._weights = self._weights.reshape(len(idf), blocks, BLOCK_EXAMPLES)
+        self._largest = self._weights.max(axis=2)
+
+    def _leading(self, terms, counts) -> list[int]:
+        """Terms by falling weight."""
+        return np.asarray(terms)[np.argsort(-self._vector(terms, counts), kind="stable")].tolist()
 
     def _vector(self, terms, counts) -> np.ndarray:
         weights = (1 + np.log(counts)) * self._idf[terms]
@@ -95,19 +101,22 @@ class ExampleIndex:
         """Rows and similarities of the ``k`` nearest examples that share a term."""
         vector = self._vector(terms, counts)
         bounds = vector @ self._largest[terms]
-        rows, likeness = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
+        order = np.argsort(-bounds, kind="stable")
+        rows, likeness, start, step = np.zeros(0, np.int64), np.zeros(0), 0, 1
+        while True:
+            least = likeness[-1] if len(rows) == k else 0.0
             # A block that can only tie holds no nearer example; weights are exact to six places.
-            if bounds[block] <= 0 or len(rows) == k and bounds[block] <= likeness[-1] + 1e-6:
-                break
-            at = slice(block * BLOCK_EXAMPLES, (block + 1) * BLOCK_EXAMPLES)
-            near = vector @ self._weights[terms, at]
-            shared = np.flatnonzero(near > 0)
-            rows = np.concatenate([rows, shared + at.start])
-            likeness = np.concatenate([likeness, near[shared]])
+            blocks = order[start:start + step]
+            blocks = blocks[bounds[blocks] > (least + 1e-6 if least else 0)]
+            if not len(blocks):
+                return rows, likeness
+            near = np.tensordot(vector, self._weights[terms[:, None], blocks], 1)
+            at, within = np.nonzero(near > max(least - 1e-6, 0))
+            rows = np.concatenate([rows, blocks[at] * BLOCK_EXAMPLES + within])
+            likeness = np.concatenate([likeness, near[at, within]])
             best = np.lexsort((rows, -likeness.round(6)))[:k]
             rows, likeness = rows[best], likeness[best]
-        return rows, likeness
+            start, step = start + step, 2 * step
 
     def score(self, terms: list[int], counts: list[int]) -> tuple[float, list[dict]]:
         """Chance that a document is toxic, and the nearest examples."""
