@@ -75,8 +75,10 @@ class ExampleIndex:
         """``examples`` holds (doc_id, terms, counts, toxic)."""
         self._idf = idf
         bare = [toxic for _, terms, _, toxic in examples if not terms]
+        held = [e for e in examples if e[1]]
         # Examples with the same leading terms share blocks, which keeps the bounds tight.
-        held = sorted((e for e in examples if e[1]), key=lambda e: (self._leading(e[1], e[2]), e[0]))
+        places = sorted(range(len(held)), key=lambda row: self._leading(*held[row][1:3]))
+        self._rows = np.array(places, np.int64)
         self.ids = [e[0] for e in held]
         self.toxic = np.array([e[3] for e in held], np.float64)
         everyone = [e[3] for e in examples]
@@ -84,8 +86,9 @@ class ExampleIndex:
         self._without = (sum(bare) + self.base) / (len(bare) + 1)
         blocks = -(-len(held) // BLOCK_EXAMPLES)
         self._weights = np.zeros((len(idf), blocks * BLOCK_EXAMPLES), np.float32)
-        for row, (_, terms, counts, _) in enumerate(held):
-            self._weights[terms, row] = self._vector(terms, counts)
+        for place, row in enumerate(places):
+            _, terms, counts, _ = held[row]
+            self._weights[terms, place] = self._vector(terms, counts)
         self._weights = self._weights.reshape(len(idf), blocks, BLOCK_EXAMPLES)
         self._largest = self._weights.max(axis=2)
 
@@ -112,7 +115,7 @@ class ExampleIndex:
                 return rows, likeness
             near = np.tensordot(vector, self._weights[terms[:, None], blocks], 1)
             at, within = np.nonzero(near > max(least - 1e-6, 0))
-            rows = np.concatenate([rows, blocks[at] * BLOCK_EXAMPLES + within])
+            rows = np.concatenate([rows, self._rows[blocks[at] * BLOCK_EXAMPLES + within]])
             likeness = np.concatenate([likeness, near[at, within]])
             best = np.lexsort((rows, -likeness.round(6)))[:k]
             rows, likeness = rows[best], likeness[best]
