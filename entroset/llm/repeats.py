@@ -5,8 +5,11 @@ hash.  Equal windows have equal seeds, so only texts that share a seed can share
 a window.  Neighbouring windows with the same seed form one stretch.  Where all
 stretches around a seed are equal, or an equal stretch came before, the match
 extends over the whole stretch and one comparison settles all its windows.  A
-new stretch around a known seed is where a match ends, or has been changed; its
-windows are compared one by one.
+new stretch around a known seed is where a match ends, or has been changed.  It
+is cut into blocks of windows, at places counted from the seed, so that equal
+windows lie in equal blocks.  If what all windows of a block have in common is
+new, so are they; if the whole block came before, so did they.  Only the windows
+of the other blocks, where a match ends, are compared one by one.
 
 Matches are never listed as pairs of texts.  For each seed, stretch or window
 only the earliest place is kept, by partial aggregation, so a passage that a
@@ -16,6 +19,8 @@ large share of all texts repeats costs no more than any other text.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +35,11 @@ from .storage import stored
 NO_ID = 2**63 - 1
 
 
+#: Windows in a row, from element ``start`` on, that share the seed at ``place``.  Equal ``whole``: all
+#: windows are equal.  Different ``core``: none are.
+PIECES = "doc_id long, version int, core long, whole long, place int, start int, n int"
+
+
 class Elements(NamedTuple):
     """How texts are cut, and how long the runs are that count."""
 
@@ -64,25 +74,36 @@ def _stretches(batches: Iterator[pa.RecordBatch], cut: Elements) -> Iterator[pa.
         text = np.searchsorted(at, first, "right") - 1
         begin = starts[first]
         prints = ta.span_hashes(values, begin, begin + n - 1 + cut.window)
-        rows = part.select(["doc_id", "version"]).take(pa.array(text))
-        yield pa.record_batch([
-            *rows.columns, pa.array(seeds[place[first]].view(np.int64)), pa.array(prints.view(np.int64)),
-            pa.array((begin - offsets[text]).astype(np.int32)), pa.array(n.astype(np.int32))],
-            names=["doc_id", "version", "seed", "stretch", "start", "n"])
+        yield _pieces(part, text, seeds[place[first]], prints, place[first] - offsets[text], begin - offsets[text], n)
+
+
+def _pieces(part: pa.RecordBatch, rows: np.ndarray, core: np.ndarray, whole: np.ndarray | None,
+            place: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([
+        *part.select(["doc_id", "version"]).take(pa.array(rows)).columns, pa.array(core.view(np.int64)),
+        pa.nulls(len(rows), pa.int64()) if whole is None else pa.array(whole.view(np.int64)),
+        *(pa.array(x.astype(np.int32)) for x in (place, start, n))],
+        names=["doc_id", "version", "core", "whole", "place", "start", "n"])
 
 
-def _windows(batches: Iterator[pa.RecordBatch], cut: Elements) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], cut: Elements, width: int) -> Iterator[pa.RecordBatch]:
+    """The spans of every text in blocks of up to ``width`` windows.  Single windows have no ``whole``."""
     for part in ta.slices(batches):
         values, offsets = cut.of(part.column("text"))
         spans = part.column("spans")
         rows = np.repeat(np.arange(part.num_rows), np.diff(spans.offsets.to_numpy()))
-        start, n = (spans.flatten().field(f).to_numpy().astype(np.int64) for f in ("start", "n"))
-        rows, start = np.repeat(rows, n), np.repeat(start, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        begin = offsets[rows] + start
-        taken = part.select(["doc_id", "version"]).take(pa.array(rows))
-        yield pa.record_batch([
-            *taken.columns, pa.array(ta.span_hashes(values, begin, begin + cut.window).view(np.int64)),
-            pa.array(start.astype(np.int32))], names=["doc_id", "version", "window", "start"])
+        place, start, n = (spans.flatten().field(f).to_numpy().astype(np.int64) for f in ("place", "start", "n"))
+        nearest = (place - start - n + 1) // width  # blocks are numbered from the seed backwards
+        counts = (place - start) // width - nearest + 1
+        number = np.arange(counts.sum()) + np.repeat(nearest - np.cumsum(counts) + counts, counts)
+        rows, place, start, n = (np.repeat(x, counts) for x in (rows, place, start, n))
+        last = place - number * width
+        first = last - width + 1
+        core = ta.span_hashes(values, offsets[rows] + last, offsets[rows] + first + cut.window)
+        first, last = np.maximum(first, start), np.minimum(last, start + n - 1)
+        whole = None if width == 1 else ta.span_hashes(
+            values, offsets[rows] + first, offsets[rows] + last + cut.window)
+        yield _pieces(part, rows, core, whole, place, first, last - first + 1)
 
 
 def keyed(documents: DataFrame) -> DataFrame:
@@ -93,8 +114,8 @@ def keyed(documents: DataFrame) -> DataFrame:
     ).withColumn("version", F.hash("text"))
 
 
-def _by_text(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+def _by_text(spans: DataFrame, *columns: str) -> DataFrame:
+    return spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct(*columns)).alias("spans"))
 
 
 def repeated_spans(texts: DataFrame, cut: Elements) -> DataFrame:
@@ -106,27 +127,32 @@ def repeated_spans(texts: DataFrame, cut: Elements) -> DataFrame:
     later = "doc_id > first.doc_id" + (" or doc_id = first.doc_id and start > first.start" if cut.within else "")
     shared = "n > 1" if cut.within else "last > first.doc_id"
     earliest = F.min(F.struct("doc_id", "start")).alias("first")
-    stretches = texts.mapInArrow(lambda batches: _stretches(batches, cut),
-                                 "doc_id long, version int, seed long, stretch long, start int, n int")
-    # Stored, so that the join below deals out both sides anew and can split a common seed.
-    seeds = stored(stretches.groupBy("seed").agg(earliest, F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"),
-                                                 (F.min("stretch") == F.max("stretch")).alias("alike"))
-                   .where(shared).select("seed", "first", "alike"), "seeds")
-    columns = ["doc_id", "version", "start", "n"]
-    matched = stored(stretches.join(seeds, "seed").where(f"not alike or {later}")
-                     .select(*columns, F.expr("if(alike, null, stretch)").alias("stretch")), "matched")
-    # Around the other seeds, a stretch that came before settles itself; the first of its kind is looked at closely.
-    kinds = matched.where("stretch is not null").groupBy("stretch").agg(earliest)
-    mixed = stored(matched.join(kinds, "stretch").select(*columns, F.expr(later).alias("later")), "mixed")
-    windows = stored(texts.join(_by_text(mixed.where("not later")), ["doc_id", "version"])
-                     .select("doc_id", "version", "text", "spans")
-                     .mapInArrow(lambda batches: _windows(batches, cut),
-                                 "doc_id long, version int, window long, start int"), "windows")
-    firsts = (windows.groupBy("window").agg(earliest, F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"))
-              .where(shared).select("window", "first"))
-    single = windows.join(firsts, "window").where(later).select("doc_id", "version", "start", F.lit(1).alias("n"))
-    return _by_text(matched.where("stretch is null").select(*columns)
-                    .unionByName(mixed.where("later").select(*columns)).unionByName(single))
+    columns = ["doc_id", "version", "place", "start", "n"]
+
+    def matches(pieces: DataFrame) -> DataFrame:
+        """Pieces that came before, and with ``whole`` those that may have in part."""
+        # Stored, so that the join deals out both sides anew and can split a common core.
+        cores = stored(pieces.groupBy("core").agg(
+            earliest, F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"),
+            F.min("whole").eqNullSafe(F.max("whole")).alias("alike")).where(shared).select("core", "first", "alike"), "cores")
+        return pieces.join(cores, "core").where(f"not alike or {later}").select(
+            *columns, F.expr("if(alike, null, whole)").alias("whole"))
+
+    def blocks(spans: DataFrame, width: int) -> DataFrame:
+        return stored(texts.join(_by_text(spans, "place", "start", "n"), ["doc_id", "version"])
+                      .select("doc_id", "version", "text", "spans")
+                      .mapInArrow(lambda batches: _blocks(batches, cut, width), PIECES), "blocks")
+
+    pieces = texts.mapInArrow(lambda batches: _stretches(batches, cut), PIECES)
+    found = []
+    for width in (isqrt(cut.window - cut.seed + 1), 1):
+        matched = stored(matches(pieces), "matched")
+        # A piece that came before as a whole is settled; the first of its kind is looked at closely.
+        kinds = matched.where("whole is not null").groupBy("whole").agg(earliest)
+        mixed = stored(matched.join(kinds, "whole").select(*columns, F.expr(later).alias("later")), "mixed")
+        found += [matched.where("whole is null").select(*columns), mixed.where("later").select(*columns)]
+        pieces = blocks(mixed.where("not later"), width)
+    return _by_text(reduce(DataFrame.unionByName, found, matches(pieces).select(*columns)), "start", "n")
 
 
 def covered(part: pa.RecordBatch, offsets: np.ndarray, window: int) -> np.ndarray:
