@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Masks are 64-bit longs, so an itemset has at most 63 members.
-MAX_MEMBERS = 63
+#: Members that one mask, a 64-bit long, has room for.
+MASK_MEMBERS = 63
 
 
 def presence_mask(items: Column, members: Column, length: int | None = None) -> Column:
@@ -32,11 +32,15 @@ def presence_mask(items: Column, members: Column, length: int | None = None) ->
     return F.aggregate(bits, F.lit(0).cast("long"), lambda acc, b: acc + b)
 
 
+def cell_key(items: Column, members: Column, length: int) -> Column:
+    """What tells the cells over ``members`` (at most ``length``) apart: one
+    presence mask, or an array of masks where one has no room for all."""
+    if length <= MASK_MEMBERS:
+        return presence_mask(items, members, length)
+    return F.array(*[presence_mask(items, F.slice(members, at + 1, MASK_MEMBERS), min(MASK_MEMBERS, length - at))
+                     for at in range(0, length, MASK_MEMBERS)])
+
+
 def held_members(items: Column, members: Column) -> Column:
     """The members held by ``items``, in member order."""
     return F.filter(members, lambda m: F.array_contains(items, m))
-
-
-def join_items(items: Column) -> Column:
-    """An itemset written as its members joined by single spaces."""
-    return F.array_join(items, " ")

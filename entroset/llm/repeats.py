@@ -148,7 +148,7 @@ def repeated_spans(texts: DataFrame, cut: Elements) -> DataFrame:
     for width in (isqrt(cut.window - cut.seed + 1), 1):
         matched = stored(matches(pieces), "matched")
         # A piece that came before as a whole is settled; the first of its kind is looked at closely.
-        kinds = matched.where("whole is not null").groupBy("whole").agg(earliest)
+        kinds = stored(matched.where("whole is not null").groupBy("whole").agg(earliest), "kinds")
         mixed = stored(matched.join(kinds, "whole").select(*columns, F.expr(later).alias("later")), "mixed")
         found += [matched.where("whole is null").select(*columns), mixed.where("later").select(*columns)]
         pieces = blocks(mixed.where("not later"), width)

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.entropy import SCORE_DIGITS, entropy_from_cells, score, xlogx
-from ..functions.masks import MAX_MEMBERS, presence_mask
+from ..functions.masks import MASK_MEMBERS, cell_key
 from ..session import freeze
 
 log = logging.getLogger(__name__)
@@ -52,8 +52,9 @@ class MiningInput:
     distinct feature keys a row holds, already restricted to the feature list.
     A key is a feature's rank, or the feature itself where features are ranked
     by their own ascending order.  ``n_rows`` counts every transaction, empty
-    ones included.  ``head`` holds the smallest keys of the feature list
-    (enough for any prefix), ``n_features`` its size.
+    ones included.  ``features`` is the feature list (column ``key``) and
+    ``n_features`` its size; ``head`` holds its smallest keys, as many as a
+    prefix has asked for so far.
     """
 
     table: DataFrame
@@ -61,6 +62,18 @@ class MiningInput:
     n_features: int
     head: list
     key_type: T.DataType
+    features: DataFrame
+
+    def lowest_unused(self, used: list) -> Any:
+        """The smallest key of the feature list outside ``used``; None if there is none."""
+        if len(self.head) <= len(used) and len(self.head) < self.n_features:
+            self.head = _smallest(self.features, 2 * len(used) + 1)
+        taken = set(used)
+        return next((key for key in self.head if key not in taken), None)
+
+
+def _smallest(features: DataFrame, n: int) -> list:
+    return [r["key"] for r in features.orderBy("key").limit(n).collect()]
 
 
 def prepare(tx: DataFrame, keys: str = "keys", tid: str | None = None,
@@ -82,16 +95,13 @@ def prepare(tx: DataFrame, keys: str = "keys", tid: str | None = None,
     if features is None:
         features = table.select(F.explode("keys").alias("key")).distinct()
     n_features = features.count()
-    head = [r["key"] for r in features.orderBy("key").limit(head_size).collect()]
-    return MiningInput(table, n_rows, n_features, head, key_type)
+    return MiningInput(table, n_rows, n_features, _smallest(features, head_size), key_type, features)
 
 
 def validate_k(k: int, n_features: int) -> None:
-    """A size ``k`` is valid when ``1 ≤ k < |F|`` and fits a 64-bit mask."""
+    """A size ``k`` is valid when ``1 ≤ k < |F|``."""
     if not isinstance(k, int) or k < 1 or k >= n_features:
         raise ValueError(f"k must be between 1 and {n_features - 1}, got {k!r}")
-    if k > MAX_MEMBERS:
-        raise ValueError(f"k must be at most {MAX_MEMBERS}, got {k}")
 
 
 #: Up to this many splits, per-split prefixes travel as literal maps in the
@@ -167,12 +177,12 @@ def _score_extensions(rows: DataFrame, n_groups: int, prefix_len: int,
     # The mask is projected before the explode so it is computed once per
     # row, not once per exploded item.
     masked = rows.select("grp", "n", "keys", "prefix",
-                         presence_mask(F.col("keys"), F.col("prefix"), prefix_len).alias("mask"))
+                         cell_key(F.col("keys"), F.col("prefix"), prefix_len).alias("mask"))
     if parents is None and n_groups * (1 << min(prefix_len, 40)) <= PARENT_COLLECT_ROWS:
         parents = {}
         for r in masked.groupBy("grp", "mask").agg(F.count(F.lit(1)).alias("c")).collect():
             parents.setdefault(r["grp"], {})[r["mask"]] = r["c"]
-    if parents is not None:
+    if parents is not None and prefix_len <= MASK_MEMBERS:
         n_masks = len({m for cs in parents.values() for m in cs})
         if n_masks <= PIVOT_MASKS and n_groups * n_masks <= PIVOT_LITERALS:
             return _score_by_cell_columns(masked, parents, n_groups, prefix_len, known_h)
@@ -272,14 +282,6 @@ def _best_per_group(scored: DataFrame, n_groups: int, prefix_h: dict[int, float]
     return result
 
 
-def _lowest_unused(head: list, used: list) -> Any:
-    taken = set(used)
-    for key in head:
-        if key not in taken:
-            return key
-    return None
-
-
 def _choose(h: float, best: tuple | None, zero_key: Any) -> tuple:
     """Pick between the best observed extension and the lowest zero-gain one:
     highest rounded entropy, then lowest key."""
@@ -341,7 +343,7 @@ def greedy_per_split(inp: MiningInput, rounds: int, split: Column | None = None,
         for s in sorted(sizes):
             info = res.get(s, {"h": entropy[s], "best": None})
             key, h, gain = _choose(entropy[s], info["best"],
-                                   _lowest_unused(inp.head, prefixes[s]))
+                                   inp.lowest_unused(prefixes[s]))
             gain = h - entropy[s]
             if next_cells is not None and info["best"] is not None \
                     and key == info["best"][0] and "after" in info:
@@ -390,7 +392,7 @@ def best_extensions_of_prefixes(inp: MiningInput, prefixes: list[list]) -> list[
     out = []
     for j, p in enumerate(prefixes):
         info = res.get(j, {"h": 0.0, "best": None})
-        key, h, _ = _choose(info["h"], info["best"], _lowest_unused(inp.head, p))
+        key, h, _ = _choose(info["h"], info["best"], inp.lowest_unused(p))
         out.append({"prefix": list(p), "h": info["h"],
                     "itemset": sorted(list(p) + [key]), "entropy": h})
     return out

@@ -59,7 +59,7 @@ def parse_args(request_id: int, args: str, data_files: set[str], list_sizes: dic
         return req
     if req.feature_list not in list_sizes:
         return req
-    if not 1 <= req.k <= min(list_sizes[req.feature_list] - 1, mining.MAX_MEMBERS):
+    if not 1 <= req.k < list_sizes[req.feature_list]:
         return req
     req.valid = True
     return req

@@ -156,3 +156,24 @@ def test_prefixes_scored_in_several_passes(spark, monkeypatch):
         assert round(c["entropy"], 9) == round(
             max(brute.entropy([set(r) for r in rows], c["prefix"] + [f])
                 for f in feats if f not in c["prefix"]), 9)
+
+
+def test_more_members_than_one_mask_holds(spark):
+    rng = random.Random(5)
+    features = [f"f{i:02}" for i in range(72)]
+    rows = [rng.sample(features[:70], rng.randrange(12)) for _ in range(12)] + [[features[68]]] * 3
+    expected = brute.greedy([set(r) for r in rows], features, 70)
+    inp = prepare(spark, rows, features)
+    done = [(0, step, key, h, 0.0) for step, (key, h, *_) in enumerate(expected[:62], 1)]
+    steps = mining.greedy_per_split(inp, 70, resume=done)
+    assert [s[2] for s in steps] == [e[0] for e in expected]
+    assert steps[-1][3] == pytest.approx(expected[-1][1])
+
+    # No row tells these prefixes' extensions apart by the first 63 members alone.
+    prefix = features[:66]
+    best = mining.best_extensions_of_prefixes(inp, [prefix, features[2:68]])
+    for found, own in zip(best, (prefix, features[2:68])):
+        scores = {f: round(brute.entropy([set(r) for r in rows], own + [f]), 9) for f in features if f not in own}
+        top = min(scores, key=lambda f: (-scores[f], f))
+        assert found["itemset"] == sorted(own + [top])
+        assert found["entropy"] == pytest.approx(scores[top])
