@@ -7,13 +7,25 @@ from pyspark.sql import functions as F
 
 from ..session import work_path
 
+#: Makes Spark remove the shuffle files of a query as soon as it has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table under the shared checkpoint folder and read
-    it back, so that a lost executor costs a re-read and not the plan above."""
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    it back, so that a lost executor costs a re-read and not the plan above.
+
+    Once the table stands nothing reads the shuffle files behind it, so they go
+    at once and local disks hold those of one step only."""
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def texts_of(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
