@@ -143,7 +143,7 @@ def repeated_spans(texts: DataFrame, cut: Elements) -> DataFrame:
                       .select("doc_id", "version", "text", "spans")
                       .mapInArrow(lambda batches: _blocks(batches, cut, width), PIECES), "blocks")
 
-    pieces = texts.mapInArrow(lambda batches: _stretches(batches, cut), PIECES)
+    pieces = stored(texts.mapInArrow(lambda batches: _stretches(batches, cut), PIECES), "stretches")
     found = []
     for width in (isqrt(cut.window - cut.seed + 1), 1):
         matched = stored(matches(pieces), "matched")
