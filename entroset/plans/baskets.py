@@ -267,9 +267,9 @@ def _small_itemsets(b: Baskets, ranks: list[list[int]]) -> DataFrame:
                       T.StructField("members", T.ArrayType(T.LongType()))]))
 
 
-def _named_sets(b: Baskets, df: DataFrame) -> DataFrame:
-    """Add ``itemset`` (names in member order) for rank arrays ``members``."""
-    names = b.names(range(0, 64))
+def _named_sets(b: Baskets, sets: list[list[int]], df: DataFrame) -> DataFrame:
+    """Add ``itemset`` (names in member order) for rank arrays ``members``, which are among ``sets``."""
+    names = b.names(rank for members in sets for rank in members)
     return df.withColumn("itemset", F.array_join(cells.names_of(F.col("members"), names), " "))
 
 
@@ -311,7 +311,7 @@ def projection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     b = load_baskets(spark, data_dir, SMALL_LIST)
     sets = _small_itemsets(b, _projection_sets())
     tab = cells.projection_counts(b.keys_tx, sets, b.n_rows)
-    return _named_sets(b, tab.join(sets, "set_id")).select("itemset", "mask", "n")
+    return _named_sets(b, _projection_sets(), tab.join(sets, "set_id")).select("itemset", "mask", "n")
 
 
 def joint_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,7 +319,7 @@ def joint_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     b = load_baskets(spark, data_dir, SMALL_LIST)
     sets = _small_itemsets(b, _projection_sets())
     ent = cells.joint_entropy(cells.projection_counts(b.keys_tx, sets, b.n_rows), b.n_rows)
-    return _named_sets(b, ent.join(sets, "set_id")).select("itemset", "n_cells", "entropy")
+    return _named_sets(b, _projection_sets(), ent.join(sets, "set_id")).select("itemset", "n_cells", "entropy")
 
 
 def marginalize_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,7 +346,7 @@ def entropy_upper_bound(spark: SparkSession, data_dir: str) -> DataFrame:
     bounds = cells.upper_bounds(cand, subset_entropy, singles, b.n_rows)
     exact = cells.joint_entropy(cells.projection_counts(b.keys_tx, cand, b.n_rows), b.n_rows)
     out = cand.join(bounds, "set_id").join(exact.select("set_id", "entropy"), "set_id")
-    return _named_sets(b, out).select("itemset", "bound", "entropy")
+    return _named_sets(b, triples, out).select("itemset", "bound", "entropy")
 
 
 # ------------------------------------------------------------------- mining
