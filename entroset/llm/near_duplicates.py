@@ -7,9 +7,11 @@ of equal bits, corrected for chance, estimates how alike two sets are.  Pairs
 that can reach the threshold are then confirmed on their full sets.
 
 Texts with equal sets are one class from the start.  Within a band's bucket the
-classes are compared with a pivot, not with each other.  Only what the pivots
-leave unconnected is compared further, block against block, so no link between
-two groups is lost and pairs never become rows.
+classes are first compared with a pivot.  What the pivots leave unconnected is
+then compared within every bucket again, packed bits against packed bits, as the
+pivot of a bucket can be unlike two texts that are alike.  A text with few
+candidates is confirmed pair by pair; where many texts have many, their sets are
+compared block against block, so that crowds never become rows of pairs.
 """
 
 from __future__ import annotations
@@ -29,6 +31,12 @@ from .storage import stored, texts_of
 #: Sets compared with others at once.
 BLOCK_BYTES = 1 << 20
 
+#: Packed signatures compared with others at once.
+BLOCK_ROWS = 4096
+
+#: Candidates in a block up to which a text is confirmed pair by pair.
+FEW = 4
+
 SIGNATURE_SCHEMA = ("doc_id long, n_shingles long, set_low long, set_high long, "
                     "bits array<long>, bands array<long>")
 
@@ -104,6 +112,95 @@ def estimated_similarity(left: Column, right: Column, n_hashes: int, n_bits: int
     return ((1 - differing / F.lit(float(n_hashes))) - chance) / (1 - chance)
 
 
+def _signature_block(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """Offsets of the lists, and ids, groups, set sizes and packed bits of all their members."""
+    offsets = lists.offsets.to_numpy()
+    ids, groups, sizes, bits = lists.flatten().flatten()
+    return (offsets - offsets[0], ids.to_numpy(), groups.to_numpy(), sizes.to_numpy(),
+            bits.flatten().to_numpy().view(np.uint64).reshape(len(ids), -1))
+
+
+def _spanning(alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of a matrix that connect the same rows and columns as all its true ones."""
+    rows, columns, tree = [], [], np.arange(alike.shape[1])
+    for i in np.flatnonzero(alike.any(axis=1)):
+        held = np.flatnonzero(alike[i])
+        trees, first = np.unique(tree[held], return_index=True)
+        rows.append(np.full(len(first), i))
+        columns.append(held[first])
+        if len(trees) > 1:
+            tree[np.isin(tree, trees)] = trees[0]
+    return np.concatenate(rows), np.concatenate(columns)
+
+
+def _candidates_between(batches: Iterator[pa.RecordBatch], percent: int, most_differing: float,
+                        n_bits: int) -> Iterator[pa.RecordBatch]:
+    """Candidates of different groups in two blocks of one bucket.
+
+    A pair is named itself if one of the two has few candidates.  The others are
+    only connected, by pairs marked as crowded."""
+    for batch in batches:
+        found = []
+        at_x, ids_x, groups_x, sizes_x, bits_x = _signature_block(batch.column("outside"))
+        at_y, ids_y, groups_y, sizes_y, bits_y = _signature_block(batch.column("block"))
+        words = bits_x.shape[1] // n_bits
+        for i in range(batch.num_rows):
+            y = slice(at_y[i], at_y[i + 1])
+            planes, strips = bits_y[y].T, []
+            step = max(1, (1 << 17) // planes.shape[1])
+            for start in range(at_x[i], at_x[i + 1], step):
+                x = slice(start, min(start + step, at_x[i + 1]))
+                differing = np.zeros((x.stop - x.start, planes.shape[1]), np.uint16)
+                for word in range(words):
+                    either = bits_x[x, word, None] ^ planes[word]
+                    for at in range(word + words, n_bits * words, words):
+                        either |= bits_x[x, at, None] ^ planes[at]
+                    differing += np.bitwise_count(either)
+                size = sizes_x[x, None]
+                strips.append((differing <= most_differing) & (groups_x[x, None] != groups_y[y])
+                              & (100 * size >= percent * sizes_y[y]) & (100 * sizes_y[y] >= percent * size))
+            alike = np.concatenate(strips)
+            if not alike.any():
+                continue
+            single = alike & ((alike.sum(axis=1) <= FEW)[:, None] | (alike.sum(axis=0) <= FEW))
+            crowded = alike & ~single
+            for pairs, many in ((single, False), (crowded, True)):
+                if pairs.any():
+                    a, b = _spanning(pairs) if many else np.nonzero(pairs)
+                    found.append((ids_x[at_x[i] + a], ids_y[at_y[i] + b], np.full(len(a), many)))
+        if found:
+            yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found)], names=["a", "b", "crowded"])
+
+
+def _candidates_across(shared: DataFrame, groups: DataFrame, classes: DataFrame, percent: int,
+                       most_differing: float, n_bits: int) -> DataFrame:
+    """Candidates (a < b, crowded) of different groups that share a bucket.
+
+    ``shared`` holds (id, band).  In each bucket all that is outside the largest
+    group is compared with the whole bucket, inside tasks."""
+    placed = (shared.select("id", "band").join(groups.withColumnRenamed("node", "id"), "id", "left")
+              .withColumn("component", F.coalesce("component", "id")))
+    buckets = (placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("band").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"),
+                                    F.count(F.lit(1)).alias("groups")).where("groups > 1")
+               .select("band", F.col("largest.component").alias("largest"),
+                       F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")))
+    several = (placed.join(buckets, "band").join(classes.select("id", "n_shingles", "bits"), "id")
+               .withColumn("slot", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
+    held = F.struct("id", "component", "n_shingles", "bits")
+    blocks = several.groupBy("band", "slot", "blocks").agg(
+        F.collect_list(held).alias("block"),
+        F.collect_list(F.when(F.col("component") != F.col("largest"), held)).alias("outside"))
+    blocks = stored(blocks, "buckets")
+    alone = blocks.where("blocks = 1").select("outside", "block")
+    crossed = (blocks.where("blocks > 1 and size(outside) > 0").select("band", "outside", F.explode(
+        F.sequence(F.lit(0), F.col("blocks") - 1)).alias("slot"))
+        .join(blocks.where("blocks > 1").select("band", "slot", "block"), ["band", "slot"]).select("outside", "block"))
+    return (alone.unionByName(crossed).mapInArrow(
+        lambda batches: _candidates_between(batches, percent, most_differing, n_bits), "a long, b long, crowded boolean")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "crowded").distinct())
+
+
 def _shared_enough(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         left, right = (batch.column(n).to_pylist() for n in ("left", "right"))
@@ -149,7 +246,7 @@ def _links_between(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
 def _links_across(near: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that join different groups of one family.
 
-    A family is what candidates connect, confirmed or not.  Where it holds several
+    A family is what the candidates ``near`` connect, confirmed or not.  Where it holds several
     groups, all that is outside its largest is compared with the whole family,
     block against block, so that no pair of documents becomes a row."""
     families = connected_components(between(near, groups).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
@@ -195,6 +292,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     members = classes.select("id", F.explode("bands").alias("band"))
 
     spread = sqrt(percent / 100 * (1 - percent / 100) / n_hashes) / (1 - 0.5 ** n_bits)
+    least = percent / 100 - 6 * spread
     likeness = estimated_similarity(F.col("x.bits"), F.col("y.bits"), n_hashes, n_bits)
 
     def estimated(pairs: DataFrame) -> DataFrame:
@@ -205,16 +303,23 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
                 .where(100 * F.least("x.n_shingles", "y.n_shingles")
                        >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
                 .select("a", "b", likeness.alias("estimate"))
-                .where(F.col("estimate") >= percent / 100 - 6 * spread))
+                .where(F.col("estimate") >= least))
 
     pivots = (members.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", "band"), "id")).alias("first"),
                                           F.count(F.lit(1)).alias("n"))
               .where("n > 1").select("band", F.col("first.id").alias("pivot")))
-    near = stored(estimated(members.join(pivots, "band").where("id != pivot")
+    shared = stored(members.join(pivots, "band"), "shared")
+    near = stored(estimated(shared.where("id != pivot")
                             .select(F.col("id").alias("a"), F.col("pivot").alias("b"))), "candidates")
-    ids = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(texts_of(documents).join(ids, "doc_id", "left_semi").mapInArrow(
-        lambda batches: _sets(batches, shingle_words), "id long, shingles binary"), "sets")
+
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        return stored(texts_of(documents).join(ids, "doc_id", "left_semi").mapInArrow(
+            lambda batches: _sets(batches, shingle_words), "id long, shingles binary"), "sets")
+
+    sets = sets_of(ends(near))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs whose full sets are alike enough."""
@@ -227,7 +332,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     best = near.groupBy("b").agg(F.max(F.struct("estimate", "a")).alias("top")).select(F.col("top.a"), "b")
     groups = stored(connected_components(confirmed(best)), "groups")
     groups = stored(joined(groups, stored(confirmed(between(near, groups)), "links")), "groups")
-    groups = joined(groups, _links_across(near, groups, sets, percent))
+
+    # A bucket's pivot can be unlike two texts that are alike: compare what is apart with each other.
+    most_differing = n_hashes * (1 - 0.5 ** n_bits) * (1 - least)
+    apart = stored(_candidates_across(shared, groups, classes, percent, most_differing, n_bits), "apart")
+    if not apart.isEmpty():
+        sets = sets.unionByName(sets_of(ends(apart).join(ends(near), "doc_id", "left_anti")))
+        groups = stored(joined(groups, stored(confirmed(apart.where("not crowded")), "links")), "groups")
+        crowded = apart.where("crowded").select("a", "b")
+        if not crowded.isEmpty():
+            groups = joined(groups, _links_across(crowded, groups, sets, percent))
 
     named = leaders.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "set_low", "set_high", F.coalesce("component", "id").alias("component"))

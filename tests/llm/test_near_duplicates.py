@@ -49,3 +49,12 @@ def test_empty_table_repeated_rows_and_missing_ids(spark, documents):
     found = near_duplicates(documents(rows)).collect()
     assert sorted((r.doc_id or -1, r.component_id or -1, r.kept) for r in found) == [
         (-1, -1, True), (-1, 5, False), (5, 5, True), (5, 5, True), (7, 7, True)]
+
+
+def test_finds_copies_among_documents_of_common_lines(spark, documents):
+    rng = random.Random(3)
+    pool = [f"a{i} b{i}" for i in range(120)]
+    texts = [rng.sample(pool, 40) for _ in range(3000)]
+    texts += [texts[i][3:] + [f"own{i} x{i}"] for i in range(40)]
+    found = result(near_duplicates(documents(["\n".join(lines) for lines in texts]), 1, n_bands=200, band_rows=1))
+    assert {i: component for i, (_, component, kept) in found.items() if not kept} == {3000 + i: i for i in range(40)}
