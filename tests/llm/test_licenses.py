@@ -21,3 +21,27 @@ def test_headers_licence_files_and_folders(spark):
 
 def test_empty_table(spark):
     assert file_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def test_wrapped_headers(spark):
+    code = "\nimport os\nprint(os.getcwd())\n" * 30
+    headers = {
+        "MIT": """# Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software and associated documentation files (the "Software"), to deal
+# in the Software without restriction, including without limitation the rights
+# to use, copy, modify, merge, publish, distribute, sublicense, and/or sell""",
+        "BSD-3-Clause": """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:""",
+        "GPL-3.0": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.""",
+        "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */""",
+        "Apache-2.0": "# Licensed under the Apache License,\n# Version 2.0.",
+    }
+    files = [(f"{name}/x.py", f"# Copyright 2020 A. Writer\n{header}\n{code}") for name, header in headers.items()]
+    found = file_licenses(spark.createDataFrame(files + [("y.py", code)], "path string, text string")).collect()
+    assert {r.path: r.license for r in found} == {f"{name}/x.py": name for name in headers} | {"y.py": None}
