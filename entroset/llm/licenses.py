@@ -1,7 +1,8 @@
 """Licences of files, from their headers, licence files and folders.
 
 Lines, pairs of lines and stretches as long as a statement are compared with
-known licence statements by the cosine of sparse TF-IDF vectors.  A file that consists mostly of such a statement is a
+known licence statements by the cosine of sparse TF-IDF vectors, and whole files
+with full licence texts.  A file that consists mostly of what was recognised is a
 licence file and speaks for its folder; a file without a statement of its own
 takes the licence of the nearest folder above it that has one.  Everything is
 DataFrame expressions.
@@ -10,12 +11,15 @@ DataFrame expressions.
 from __future__ import annotations
 
 from collections import Counter
+from importlib.resources import files as resources
 from math import log, sqrt
 from re import findall
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .storage import stored
+
 #: Usual statements of common licences.
 STATEMENTS = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -45,6 +49,12 @@ STATEMENTS = [
 LONG_STATEMENT = 15
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Names and full texts of common licences."""
+    folder = resources(__package__) / "license_texts"
+    return sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in folder.iterdir() if f.name.endswith(".txt"))
+
+
 def _tokens(text: Column) -> Column:
     """Lower-cased runs of ASCII letters and digits."""
     return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda t: t != "")
@@ -55,8 +65,8 @@ def file_licenses(files: DataFrame, statements: list[tuple[str, str]] = STATEMEN
     """The licence of every file of ``files`` (path, text).
 
     Returns path, license, similarity and stated_in: the file itself, or the
-    licence file of the nearest folder above.  A file is a licence file if a
-    statement makes up at least
+    licence file of the nearest folder above.  A file is a licence file if it is
+    like a full licence text, or if a statement makes up at least
     ``license_file_share`` of its words.  Without any statement, all three are
     null.  Among equally good statements the first licence by name counts, and
     among licence files of one folder the best, then the first by path.  Null and
@@ -65,6 +75,7 @@ def file_licenses(files: DataFrame, statements: list[tuple[str, str]] = STATEMEN
     texts = files.select(F.col("path").cast("string"), F.col("text").cast("string"))
     words = texts.select("path", _tokens(F.col("text")).alias("words"))
     spoken = [(name, findall("[a-z0-9]+", text.lower()), False) for name, text in statements]
+    spoken += [(name, findall("[a-z0-9]+", text.lower()), True) for name, text in full_texts()]
     vocabulary = sorted({term for _, terms, _ in spoken for term in terms})
     n_files = texts.count()
     holders = {r.term: r["count"] for r in words.select(F.explode(F.array_distinct(
@@ -124,6 +135,18 @@ def file_licenses(files: DataFrame, statements: list[tuple[str, str]] = STATEMEN
                      .drop("shares").dropDuplicates(["path", "start", "length"]))
         units = units.unionByName(stretches)
 
+    # Whole files that hold enough of a full text's terms.
+    likely = (words.where(F.exists("words", lambda t: t.isin(sorted(telling["full"]))))
+              .select("path", F.explode(F.array_distinct(F.filter("words", lambda t: t.isin(vocabulary)))).alias("term"))
+              .join(table.where("full"), "term").groupBy("path", "statement")
+              .agg(F.sum(F.col("weight") * F.col("weight")).alias("shares")).where(enough(F.col("shares")))
+              .select("path").distinct())
+    likely = stored(likely, "likely")  # of known size, so that a few paths do not make all texts move
+    units = units.unionByName(words.join(likely, "path", "left_semi").dropDuplicates(["path"]).select(
+        "path", F.lit(True).alias("full"), F.lit(0).alias("start"), F.lit(0).alias("length"),
+        F.size("words").alias("file_words"), F.col("words").alias("terms")))
+
+    units = stored(units, "statements")  # few, and read several times
     terms = units.select(*unit, F.explode("terms").alias("term")).groupBy(*unit, "term").agg(
         F.count(F.lit(1)).alias("n"))
     rarity = F.broadcast(table.select("term", "idf").distinct())

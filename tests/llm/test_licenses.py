@@ -1,4 +1,4 @@
-from entroset.llm.licenses import file_licenses
+from entroset.llm.licenses import file_licenses, full_texts
 
 
 def test_headers_licence_files_and_folders(spark):
@@ -45,3 +45,11 @@ def test_wrapped_headers(spark):
     files = [(f"{name}/x.py", f"# Copyright 2020 A. Writer\n{header}\n{code}") for name, header in headers.items()]
     found = file_licenses(spark.createDataFrame(files + [("y.py", code)], "path string, text string")).collect()
     assert {r.path: r.license for r in found} == {f"{name}/x.py": name for name in headers} | {"y.py": None}
+
+
+def test_full_licence_files_speak_for_their_folders(spark):
+    files = [(f"{name}/LICENSE", f"Copyright 2020 A. Writer\n\n{text}") for name, text in full_texts()]
+    files += [(f"{name}/src/x.py", "import os") for name, _ in full_texts()]
+    found = file_licenses(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r.path: (r.license, r.stated_in) for r in found} == {
+        path: (path.split("/")[0], path.split("/")[0] + "/LICENSE") for path, _ in files}
