@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .alignment import aligned_tokens, with_link_counts
 from .contamination import contamination
 from .near_duplicates import near_duplicates
 from .packing import pack
 from .repeated_passages import without_repeated_passages
 from .repeated_strings import without_repeated_strings
+from .storage import stored
 from .token_files import read_token_files, write_token_files
 from .toxicity import toxicity
 from .vector_search import top_k
@@ -82,3 +84,13 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     found = without_repeated_passages(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed",
                         F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies overlap in each document, and how common those links are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = aligned_tokens(read_table(spark, data_dir, "documents"),
+                             f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    found = with_link_counts(stored(aligned.withColumn("groups_sha256", groups).drop("groups"), "aligned"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
