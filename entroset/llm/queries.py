@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .alignment import aligned_tokens, with_link_counts
 from .contamination import contamination
+from .fingerprints import similar_documents
 from .near_duplicates import near_duplicates
 from .packing import pack
 from .repeated_passages import without_repeated_passages
@@ -26,6 +27,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
 
 
+def documents_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose fingerprints of word triples differ in at most two bits."""
+    return similar_documents(read_table(spark, data_dir, "documents"))
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies inside ten-word passages of the benchmark.
 
