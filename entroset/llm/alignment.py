@@ -12,6 +12,7 @@ begin where both tokenizers end a token, so that no text is merged alone.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -124,7 +125,7 @@ def _align(batches: Iterator[pa.RecordBatch], path_a: str, path_b: str) -> Itera
     for part in ta.slices(batches):
         tokens = list(_tokens(part.column("text").to_pylist(), a, b))
         at_a, at_b = (_offsets([len(x[side]) for x in tokens]) for side in (0, 1))
-        ids_a, ids_b = (np.fromiter((i for x in tokens for i in x[side]), np.int64, at[-1])
+        ids_a, ids_b = (np.fromiter(chain.from_iterable(x[side] for x in tokens), np.int64, at[-1])
                         for side, at in ((0, at_a), (1, at_b)))
         merged = merge(np.cumsum(width[0][ids_a]), np.cumsum(width[1][ids_b]), at_a)
         text = np.searchsorted(at_a, merged.link_a, "right") - 1
