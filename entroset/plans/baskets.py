@@ -70,8 +70,11 @@ def load_baskets(spark: SparkSession, data_dir: str, list_name: str = FULL_LIST,
                  data_file: str | None = None, split: Column | None = None) -> Baskets:
     """Read and encode a transaction file over a feature list, frozen for
     repeated passes.  ``split`` (over the line columns) is kept as ``split``."""
-    tx = transactions(spark, data_dir, data_file)
-    vocab = feature_list(spark, data_dir, list_name)
+    return encoded(transactions(spark, data_dir, data_file), feature_list(spark, data_dir, list_name), split)
+
+
+def encoded(tx: DataFrame, vocab: DataFrame, split: Column | None = None) -> Baskets:
+    """Transactions encoded over the features of ``vocab``, frozen for repeated passes."""
     n_features = vocab.count()
     ids = ["line_id"]
     src = tx
@@ -384,6 +387,16 @@ def mine_greedy_baskets(spark: SparkSession, data_dir: str, k: int = 5,
     return steps_frame(spark, steps, b.names([s[1] for s in steps]).get)
 
 
+def mine_text_files(spark: SparkSession, transactions_path: str | list[str], features_path: str,
+                    k: int) -> DataFrame:
+    """Greedy selection of ``k`` features straight from text files: transactions
+    as lines of space-separated items, features as one line each in rank order."""
+    b = encoded(line_sources.read_transaction_files(spark, transactions_path),
+                freeze(line_sources.read_feature_file(spark, features_path)))
+    steps = mining.mine_greedy(b.inp, k)
+    return steps_frame(spark, steps, b.names([s[1] for s in steps]).get)
+
+
 ORDERED_STEP_SCHEMA = T.StructType([
     T.StructField("step", T.IntegerType()),
     T.StructField("item", T.StringType()),

@@ -19,6 +19,7 @@ from ..session import freeze, work_path
 from ..sources import lines as line_sources
 from ..sources import text_io
 from ..sources import xml as xml_source
+from ..sources.dump_files import read_dump_files
 from ..sources.tables import read_table
 from .common import set_frame, spread, steps_frame
 
@@ -120,16 +121,16 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, dictionary: DataFrame | None, stopwords: DataFrame | None,
-                    min_items: int = 1) -> DataFrame:
+                    min_items: int = 1, keys: list[str] = DOC_KEYS) -> DataFrame:
     """Documents → word transactions: normalise, split, keep dictionary words
     that are not stopwords, keep first occurrences, drop documents with fewer
-    than ``max(1, min_items)`` words.  Returns ``DOC_KEYS``, ``items``,
+    than ``max(1, min_items)`` words.  Returns ``keys``, ``items``,
     ``n_items``."""
-    words = word_arrays(normalized_documents(docs)).select(*DOC_KEYS, "items")
+    words = word_arrays(normalized_documents(docs)).select(*keys, "items")
     if dictionary is None and stopwords is None:
         kept = words
     else:
-        kept = filter_items_by_lists(words, DOC_KEYS, "items", dictionary, stopwords)
+        kept = filter_items_by_lists(words, keys, "items", dictionary, stopwords)
     return kept.withColumn("n_items", F.size("items")).where(F.col("n_items") >= max(1, int(min_items)))
 
 
@@ -272,6 +273,35 @@ def extend_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged
 
 
+# --------------------------------------------------------- whole dump files
+
+FILE_KEYS = ["dump_file", "doc_no"]
+
+
+def clean_dump_files(spark: SparkSession, path: str | list[str], word_lists: DataFrame, out_dir: str,
+                     min_items: int = 1, record: str = "page") -> DataFrame:
+    """Clean whole XML dump files, given by path, into word transactions.
+
+    Each ``text`` element is a document, numbered from 1 in its file.  Writes under
+    ``out_dir`` the transactions (one space-joined row per line, in file order), the
+    vocabulary (one word per line, by first appearance) and a table of the files
+    that are not well-formed; those give no documents and stop no others.  Returns
+    dump_file, doc_no, items (words in first-occurrence order) and n_items for every
+    document that keeps at least ``min_items`` words.  ``record`` is the tag around
+    each record of a file (see :mod:`entroset.sources.dump_files`)."""
+    found = read_dump_files(spark, path, record)
+    found.broken.write.parquet(f"{out_dir}/broken-files")
+    for file, problem in spark.read.parquet(f"{out_dir}/broken-files").limit(20).collect():
+        log.warning("not well-formed, left out: %s (%s)", file, problem)
+    tx = freeze(clean_documents(found.docs, line_sources.word_list(word_lists, "dictionary"),
+                                line_sources.word_list(word_lists, "stopwords"), min_items, FILE_KEYS))
+    text_io.write_transactions(tx, f"{out_dir}/transactions", order=FILE_KEYS)
+    occurrences = tx.select(*FILE_KEYS, F.posexplode("items").alias("pos", "item"))
+    text_io.write_lines(occurrences.groupBy("item").agg(F.min(F.struct(*FILE_KEYS, "pos")).alias("first")),
+                        F.col("item"), f"{out_dir}/vocabulary", order=["first"])
+    return tx
+
+
 # ------------------------------------------------------ incremental cleaning
 
 PROGRESS_SCHEMA = T.StructType([T.StructField("dump_file", T.StringType())])

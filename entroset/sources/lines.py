@@ -3,11 +3,12 @@ word lists, one row per file line."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import blank_line, space_pieces
 from ..operators.ranking import with_dense_index
+from . import text_io
 
 
 def read_transactions(lines: DataFrame) -> DataFrame:
@@ -19,12 +20,25 @@ def read_transactions(lines: DataFrame) -> DataFrame:
     line gives an empty transaction that still counts.  Tabs and carriage
     returns stay inside items.
     """
-    once = lines.dropDuplicates(["line_id"])
+    return _with_items(lines.dropDuplicates(["line_id"]))
+
+
+def _with_items(lines: DataFrame) -> DataFrame:
     items = F.array_distinct(space_pieces(F.col("line")))
-    return once.select(
-        "line_id", "data_file", "line_no",
-        items.alias("items"),
-    ).withColumn("n_items", F.size("items"))
+    return lines.select("line_id", "data_file", "line_no", items.alias("items")).withColumn("n_items", F.size("items"))
+
+
+def read_transaction_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Transactions of the text files under ``path``: every line is one, empty
+    and repeated lines included.  Columns are those of ``read_transactions``."""
+    return _with_items(text_io.read_numbered_lines(spark, path))
+
+
+def read_feature_file(spark: SparkSession, path: str) -> DataFrame:
+    """Ranked features (item, rank) of a text file, in the order of its lines;
+    blank lines are dropped and a repeated feature keeps its first line."""
+    lines = text_io.read_numbered_lines(spark, path).select(F.lit("").alias("list_name"), F.col("line_id").alias("line_no"), "line")
+    return read_feature_list(lines).select("item", "rank")
 
 
 def read_feature_list(feature_lines: DataFrame, list_name: str | None = None) -> DataFrame:

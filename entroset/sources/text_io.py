@@ -9,11 +9,12 @@ order from file name, block offset and position within the block.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import space_pieces
 from ..operators.ranking import with_dense_index
+from ..session import freeze
 
 #: Lines end with a line feed only, so a carriage return inside an item (the
 #: transaction files split on spaces alone) survives a write and read back.
@@ -55,6 +56,26 @@ def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select((F.col("_idx") + 1).alias("line_no"), "value")
 
 
+def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Lines of the text files under ``path`` as they stand there: data_file,
+    line_id (from 0 through all files in name order), line_no (from 1 in each file)
+    and line.  A line ends at a line feed, a carriage return or both together.
+
+    Numbers follow from a count of the lines in every file block, so that large
+    files are read by many tasks and no line has to be moved or sorted."""
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line"))
+    blocks = freeze(raw.groupBy("_file", "_block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("n")))
+    in_file, in_all = Window.partitionBy("_file").orderBy("_block"), Window.orderBy("_file", "_block")
+    starts = blocks.select("_file", "_block", "_first", (F.sum("n").over(in_file) - F.col("n")).alias("_in_file"),
+                           (F.sum("n").over(in_all) - F.col("n")).alias("_in_all"))
+    position = F.col("_at") - F.col("_first")
+    return raw.join(starts, ["_file", "_block"]).select(
+        F.element_at(F.split("_file", "/"), -1).alias("data_file"), (F.col("_in_all") + position).alias("line_id"),
+        (F.col("_in_file") + position + 1).alias("line_no"), "line")
+
+
 def write_transactions(tx: DataFrame, path: str, mode: str = "overwrite",
                        items: str = "items", order: list[str] | None = None) -> None:
     """Transactions as space-joined items, one per line; an empty transaction

@@ -14,7 +14,7 @@ def test_a_line_of_another_separator_is_not_blank(spark):
 
 def test_large_itemsets_have_all_subsets(spark):
     sets = spark.createDataFrame([([f"m{i}" for i in range(21)],), (["a"],), (["a", "b"],)], "members array<string>")
-    found = itemset_subsets(sets).groupBy(F.size("members").alias("n")).agg(F.count_distinct("subset")).collect()
+    found = itemset_subsets(sets).groupBy(F.size("members").alias("n")).agg(F.count_distinct(F.xxhash64("subset"))).collect()
     assert dict(map(tuple, found)) == {21: 2**21 - 2, 2: 2}
 
 
