@@ -44,3 +44,9 @@ def cell_key(items: Column, members: Column, length: int) -> Column:
 def held_members(items: Column, members: Column) -> Column:
     """The members held by ``items``, in member order."""
     return F.filter(members, lambda m: F.array_contains(items, m))
+
+
+def member_bit(key: Column, i: int, wide: bool) -> Column:
+    """1 if a cell key holds member ``i``, else 0; ``wide`` keys are arrays of masks."""
+    mask = F.get(key, F.lit(i // MASK_MEMBERS)) if wide else key
+    return F.call_function("bit_get", mask, F.lit(i % MASK_MEMBERS)).cast("long")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.entropy import binary_entropy, entropy_from_cells, xlogx
-from ..functions.masks import held_members, presence_mask
+from ..functions.masks import MASK_MEMBERS, cell_key, held_members, member_bit
 from .text import sized_side
 
 #: Prefix cell tables up to this many cells are expanded as literals.
@@ -53,11 +53,11 @@ def item_entropy(keys_tx: DataFrame, vocab: DataFrame, n_rows: int) -> DataFrame
 
 def project(tx: DataFrame, members: list, items: str = "items", ids: list[str] | None = None) -> DataFrame:
     """Restrict every transaction to ``members``: ``mask`` (``Σ 2^i`` over held
-    members ``i``) and ``present`` (held members in member order, space-joined)."""
+    members ``i``; from 64 members on an array of such masks, each for 63 of them) and ``present`` (held members in member order, space-joined)."""
     arr = F.array(*[F.lit(m) for m in members])
     return tx.select(
         *(ids or []),
-        presence_mask(F.col(items), arr, len(members)).alias("mask"),
+        cell_key(F.col(items), arr, len(members)).alias("mask"),
         F.array_join(held_members(F.col(items), arr), " ").alias("present"),
     )
 
@@ -94,22 +94,27 @@ def itemset_subsets(itemsets: DataFrame, col: str = "members") -> DataFrame:
 def projection_counts(keys_tx: DataFrame, itemsets: DataFrame, n_rows: int) -> DataFrame:
     """Exact contingency tables of arbitrary itemsets ``(set_id, members)``.
 
-    Every feature occurrence is joined to the itemsets holding that feature
-    (a small broadcast table), bits are OR-ed per transaction and itemset, and
-    masks are counted.  Transactions holding no member form mask 0, derived as
-    ``N`` minus the rest, so rows holding nothing relevant never move.
+    Every feature occurrence is joined to the itemsets holding that feature,
+    bits are OR-ed per transaction and itemset, and masks are counted.
+    Transactions holding no member form mask 0, derived as ``N`` minus the rest,
+    so rows holding nothing relevant never move.  If any itemset has more members
+    than a mask has room for, every ``mask`` is an array of masks.
     """
+    longest = itemsets.agg(F.max(F.size("members"))).first()[0] or 0
+    n_masks = max(1, math.ceil(longest / MASK_MEMBERS))
     member_bits = itemsets.select(
         "set_id", F.posexplode("members").alias("bit", "rank"))
     occ = keys_tx.select("tid", F.explode("keys").alias("rank"))
-    hits = occ.join(F.broadcast(member_bits), "rank")
-    per_row = hits.groupBy("tid", "set_id").agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))).alias("mask"))
+    hits = occ.join(member_bits, "rank")
+    own = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit") % MASK_MEMBERS)
+    none = F.lit(0).cast("long")
+    masks = [F.bit_or(F.when(F.floor(F.col("bit") / MASK_MEMBERS) == i, own).otherwise(none)) for i in range(n_masks)]
+    per_row = hits.groupBy("tid", "set_id").agg((masks[0] if n_masks == 1 else F.array(*masks)).alias("mask"))
     nonzero = per_row.groupBy("set_id", "mask").agg(F.count(F.lit(1)).alias("n"))
     seen = nonzero.groupBy("set_id").agg(F.sum("n").alias("seen"))
     zero = (
         itemsets.select("set_id").join(seen, "set_id", "left")
-        .select("set_id", F.lit(0).cast("long").alias("mask"),
+        .select("set_id", (none if n_masks == 1 else F.array(*[none] * n_masks)).alias("mask"),
                 (F.lit(n_rows) - F.coalesce("seen", F.lit(0))).alias("n"))
     )
     return nonzero.unionByName(zero).where(F.col("n") > 0)
@@ -127,10 +132,12 @@ def joint_entropy(cells: DataFrame, n_rows: int, key: str = "set_id") -> DataFra
 def marginalize(cells: DataFrame, positions: list[int]) -> DataFrame:
     """A subset's table from a superset's: the subset's member ``j`` is the
     superset's member ``positions[j]``.  Bits are repacked and counts summed."""
+    if len(positions) > MASK_MEMBERS:
+        raise ValueError(f"a subset has at most {MASK_MEMBERS} members, got {len(positions)}")
+    wide = cells.schema["mask"].dataType.typeName() == "array"
     mask = F.lit(0).cast("long")
     for j, pos in enumerate(positions):
-        bit = F.call_function("bit_get", F.col("mask"), F.lit(pos)).cast("long")
-        mask = mask + F.call_function("shiftleft", bit, F.lit(j))
+        mask = mask + F.call_function("shiftleft", member_bit(F.col("mask"), pos, wide), F.lit(j))
     return cells.groupBy(mask.alias("mask")).agg(F.sum("n").alias("n")).where(F.col("n") > 0)
 
 
@@ -140,7 +147,7 @@ def extension_counts(keys_tx: DataFrame, prefix: list, group: Column | None = No
     arr = F.array(*[F.lit(p) for p in prefix]).cast("array<long>")
     grp = (group if group is not None else F.lit(0)).cast("int")
     masked = keys_tx.select(grp.alias("grp"), "keys",
-                            presence_mask(F.col("keys"), arr, len(prefix)).alias("mask"))
+                            cell_key(F.col("keys"), arr, len(prefix)).alias("mask"))
     return (
         masked.select("grp", "mask", F.explode(F.array_except("keys", arr)).alias("rank"))
         .groupBy("grp", "rank", "mask").agg(F.count(F.lit(1)).alias("n_present"))
@@ -152,7 +159,7 @@ def prefix_cells(keys_tx: DataFrame, prefix: list, group: Column | None = None)
     arr = F.array(*[F.lit(p) for p in prefix]).cast("array<long>")
     grp = (group if group is not None else F.lit(0)).cast("int")
     return (
-        keys_tx.select(grp.alias("grp"), presence_mask(F.col("keys"), arr, len(prefix)).alias("mask"))
+        keys_tx.select(grp.alias("grp"), cell_key(F.col("keys"), arr, len(prefix)).alias("mask"))
         .groupBy("grp", "mask").agg(F.count(F.lit(1)).alias("n"))
     )
 
@@ -197,22 +204,27 @@ def extension_cells(keys_tx: DataFrame, vocab: DataFrame, prefix: list) -> DataF
 def upper_bounds(candidates: DataFrame, subset_entropy: DataFrame, single_entropy: DataFrame,
                  n_rows: int) -> DataFrame:
     """Entropy upper bounds by subadditivity: for candidate ``members`` and
-    each scored subset ``S`` of it, ``H(S) + Σ H(f)`` over the members outside
-    ``S``; the bound is the least of those and ``ln N``.
+    each scored proper subset ``S`` of it, ``H(S) + Σ H(f)`` over the members
+    outside ``S``; the bound is the least of those, ``Σ H(f)`` over all members
+    and ``ln N``.
 
     ``subset_entropy`` holds ``subset`` (rank array) and ``h``;
-    ``single_entropy`` holds ``rank`` and ``h``.
+    ``single_entropy`` holds ``rank`` and ``h`` of every member.
+
+    ``H(S) − Σ H(f)`` over the members of ``S`` is what knowing ``S`` saves, the
+    same for every candidate that contains it.  A scored subset meets the
+    candidates that hold its first member, so no candidate's subsets are listed.
     """
-    subs = itemset_subsets(candidates, "members").select("set_id", "members", "subset")
-    scored = subs.join(subset_entropy.select("subset", F.col("h").alias("h_sub")), "subset")
-    outside = scored.select(
-        "set_id", "subset", "h_sub",
-        F.explode(F.array_except("members", "subset")).alias("rank"))
-    with_single = outside.join(F.broadcast(single_entropy.select("rank", F.col("h").alias("h_one"))), "rank")
-    per_subset = with_single.groupBy("set_id", "subset").agg(
-        (F.first("h_sub") + F.sum("h_one")).alias("b"))
-    return per_subset.groupBy("set_id").agg(
-        F.least(F.min("b"), F.lit(math.log(n_rows) if n_rows > 0 else 0.0)).alias("bound"))
+    single = single_entropy.select("rank", F.col("h").alias("h_one"))
+    members = candidates.select("set_id", "members", F.explode("members").alias("rank"))
+    alone = members.join(single, "rank").groupBy("set_id").agg(F.sum("h_one").alias("alone"))
+    saved = (subset_entropy.where(F.size("subset") > 0).select("subset", "h", F.explode("subset").alias("rank")).join(single, "rank")
+             .groupBy("subset", "h").agg((F.col("h") - F.sum("h_one")).alias("saved")))
+    within = (F.size("subset") < F.size("members")) & (F.size(F.array_except("subset", "members")) == 0)
+    best = (members.join(saved.select("subset", "saved", F.col("subset")[0].alias("rank")), "rank").where(within)
+            .groupBy("set_id").agg(F.min("saved").alias("saved")))
+    return alone.join(best, "set_id", "left").select("set_id", F.least(
+        F.col("alone") + F.coalesce("saved", F.lit(0.0)), F.lit(math.log(n_rows) if n_rows > 0 else 0.0)).alias("bound"))
 
 
 def names_of(ranks: Column, names: dict) -> Column:

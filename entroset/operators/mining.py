@@ -39,11 +39,6 @@ from ..session import freeze
 
 log = logging.getLogger(__name__)
 
-#: Parent-cell tables with at most this many rows are broadcast to the
-#: (feature, cell) counts; the bound is groups × 2^prefix_length.
-PARENT_BROADCAST_ROWS = 1 << 20
-
-
 @dataclass
 class MiningInput:
     """A prepared, checkpointed transaction table for the miners.
@@ -98,6 +93,13 @@ def prepare(tx: DataFrame, keys: str = "keys", tid: str | None = None,
     return MiningInput(table, n_rows, n_features, _smallest(features, head_size), key_type, features)
 
 
+def data_print(inp: MiningInput) -> str:
+    """A short text that tells mining inputs apart: their sizes and a hash of all rows and features."""
+    rows = inp.table.agg(F.bit_xor(F.xxhash64("tid", "keys"))).first()[0]
+    features = inp.features.agg(F.bit_xor(F.xxhash64("key"))).first()[0]
+    return f"{inp.n_rows}/{inp.n_features}/{rows}/{features}"
+
+
 def validate_k(k: int, n_features: int) -> None:
     """A size ``k`` is valid when ``1 ≤ k < |F|``."""
     if not isinstance(k, int) or k < 1 or k >= n_features:
@@ -136,17 +138,32 @@ def _rows_with_prefix_per_split(inp: MiningInput, split: Column,
     return rows.join(F.broadcast(state), "grp")
 
 
-def _rows_with_prefix_fanout(inp: MiningInput, prefixes: list[list]) -> DataFrame:
-    key_arr = T.ArrayType(inp.key_type)
+def fanned_out(table: DataFrame, n_rows: int, prefixes: list[list]) -> DataFrame:
+    """Every row of ``table`` once for each prefix: grp (the prefix's place), keys, prefix, n."""
+    key_arr = table.schema["keys"].dataType
     groups = F.array(*[
         F.struct(F.lit(j).alias("grp"),
                  F.array(*[F.lit(x) for x in p]).cast(key_arr).alias("prefix"))
         for j, p in enumerate(prefixes)
     ])
-    return (
-        inp.table.select("keys", F.inline(groups))
-        .withColumn("n", F.lit(inp.n_rows).cast("long"))
-    )
+    return table.select("keys", F.inline(groups)).withColumn("n", F.lit(n_rows).cast("long"))
+
+
+def with_cells(rows: DataFrame, prefix_len: int) -> DataFrame:
+    """Rows (grp, keys, prefix, n) with the cell of their prefix as ``mask``,
+    computed once per row and not once per item exploded later."""
+    return rows.select("grp", "n", "keys", "prefix", cell_key(F.col("keys"), F.col("prefix"), prefix_len).alias("mask"))
+
+
+def cells_of(masked: DataFrame) -> DataFrame:
+    """How many rows each cell of each group has: grp, mask, c."""
+    return masked.groupBy("grp", "mask").agg(F.count(F.lit(1)).alias("c"))
+
+
+def group_entropies(parent: DataFrame) -> DataFrame:
+    """The entropy of every group's prefix from its cells: grp, h."""
+    return (parent.groupBy("grp").agg(F.sum(xlogx(F.col("c"))).alias("sx"), F.sum("c").alias("n"))
+            .select("grp", entropy_from_cells(F.col("sx"), F.col("n")).alias("h")))
 
 
 #: Rounds whose parent cells are at most ``groups × 2^prefix_length`` cells
@@ -174,19 +191,16 @@ def _score_extensions(rows: DataFrame, n_groups: int, prefix_len: int,
     the parent cells.  ``parents`` (group → mask → rows) are the prefix cells
     when the caller knows them; where the best extension's cells are known
     they come back as ``after``, the next round's parent cells."""
-    # The mask is projected before the explode so it is computed once per
-    # row, not once per exploded item.
-    masked = rows.select("grp", "n", "keys", "prefix",
-                         cell_key(F.col("keys"), F.col("prefix"), prefix_len).alias("mask"))
+    masked = with_cells(rows, prefix_len)
     if parents is None and n_groups * (1 << min(prefix_len, 40)) <= PARENT_COLLECT_ROWS:
         parents = {}
-        for r in masked.groupBy("grp", "mask").agg(F.count(F.lit(1)).alias("c")).collect():
+        for r in cells_of(masked).collect():
             parents.setdefault(r["grp"], {})[r["mask"]] = r["c"]
     if parents is not None and prefix_len <= MASK_MEMBERS:
         n_masks = len({m for cs in parents.values() for m in cs})
         if n_masks <= PIVOT_MASKS and n_groups * n_masks <= PIVOT_LITERALS:
             return _score_by_cell_columns(masked, parents, n_groups, prefix_len, known_h)
-    return _score_by_join(masked, n_groups, prefix_len, known_h)
+    return _score_by_join(masked, parents, n_groups, known_h)
 
 
 def _score_by_cell_columns(masked: DataFrame, cells: dict[int, dict[int, int]], n_groups: int,
@@ -231,37 +245,33 @@ def _score_by_cell_columns(masked: DataFrame, cells: dict[int, dict[int, int]],
     return result
 
 
-def _score_by_join(masked: DataFrame, n_groups: int, prefix_len: int,
+def _score_by_join(masked: DataFrame, cells: dict[int, dict[int, int]] | None, n_groups: int,
                    known_h: dict[int, float] | None) -> dict[int, dict]:
-    key_type = masked.schema["keys"].dataType.elementType
-    marker = F.array(F.lit(None).cast(key_type))
-    others = F.array_except("keys", "prefix")
-    exploded = masked.select("grp", "n", "mask", F.explode(F.concat(others, marker)).alias("key"))
-    counts = exploded.groupBy("grp", "n", "mask", "key").agg(F.count(F.lit(1)).alias("c1"))
-    parent = counts.where(F.col("key").isNull()).select("grp", "mask", F.col("c1").alias("c"))
-    ext = counts.where(F.col("key").isNotNull())
-    if n_groups * (1 << min(prefix_len, 40)) <= PARENT_BROADCAST_ROWS:
-        parent_side = F.broadcast(parent)
-    else:
-        parent_side = parent
-    joined = ext.join(parent_side, ["grp", "mask"])
-    term = xlogx(F.col("c")) - xlogx(F.col("c1")) - xlogx(F.col("c") - F.col("c1"))
-    gains = joined.groupBy("grp", "n", "key").agg(F.sum(term).alias("s"))
+    if cells is None:
+        parent = cells_of(masked)
+    else:  # at most PARENT_COLLECT_ROWS cells, counted before
+        rows = [(g, m, c) for g, cs in cells.items() for m, c in cs.items()]
+        parent = F.broadcast(masked.sparkSession.createDataFrame(rows, T.StructType(
+            [masked.schema["grp"], masked.schema["mask"], T.StructField("c", T.LongType())])))
+    scored = extension_gains(masked, parent)
     if known_h is None:
-        prefix_h = {
-            r["grp"]: r["h"] for r in
-            counts.where(F.col("key").isNull())
-            .groupBy("grp", "n").agg(F.sum(xlogx(F.col("c1"))).alias("sx"))
-            .select("grp", entropy_from_cells(F.col("sx"), F.col("n")).alias("h")).collect()
-        }
-    else:
-        prefix_h = known_h
-    h_of = _literal_map(prefix_h, T.DoubleType())
-    scored = gains.select(
-        "grp", "key", F.coalesce(h_of[F.col("grp")], F.lit(0.0)).alias("h"),
-        (F.col("s") / F.col("n")).alias("gain"))
-    scored = scored.withColumn("entropy", F.col("h") + F.col("gain"))
-    return _best_per_group(scored, n_groups, prefix_h)
+        known_h = dict(map(tuple, group_entropies(parent).collect()))
+    h_of = _literal_map(known_h, T.DoubleType())
+    scored = scored.withColumn("entropy", F.coalesce(h_of[F.col("grp")], F.lit(0.0)) + F.col("gain"))
+    return _best_per_group(scored, n_groups, known_h)
+
+
+def extension_gains(masked: DataFrame, parent: DataFrame) -> DataFrame:
+    """What each feature adds to the entropy of each group's prefix: grp, key, gain.
+
+    ``masked`` has the rows (grp, n, mask, keys, prefix) and ``parent`` the cells of
+    the prefixes (grp, mask, c).  A feature that no row of a group holds adds
+    nothing and has no row."""
+    counts = (masked.select("grp", "n", "mask", F.explode(F.array_except("keys", "prefix")).alias("key"))
+              .groupBy("grp", "n", "mask", "key").agg(F.count(F.lit(1)).alias("c1")))
+    term = xlogx(F.col("c")) - xlogx(F.col("c1")) - xlogx(F.col("c") - F.col("c1"))
+    return (counts.join(parent, ["grp", "mask"]).groupBy("grp", "n", "key").agg(F.sum(term).alias("s"))
+            .select("grp", "key", (F.col("s") / F.col("n")).alias("gain")))
 
 
 def _best_per_group(scored: DataFrame, n_groups: int, prefix_h: dict[int, float],
@@ -386,7 +396,7 @@ def best_extensions_of_prefixes(inp: MiningInput, prefixes: list[list]) -> list[
     res: dict[int, dict] = {}
     for start in range(0, len(prefixes), FANOUT_PREFIXES):
         chunk = prefixes[start:start + FANOUT_PREFIXES]
-        rows = _rows_with_prefix_fanout(inp, chunk)
+        rows = fanned_out(inp.table, inp.n_rows, chunk)
         part = _score_extensions(rows, len(chunk), max(len(p) for p in chunk))
         res.update({start + j: info for j, info in part.items()})
     out = []
@@ -420,13 +430,53 @@ def distinct_sets(prefixes) -> list[list]:
     return [list(p) for p in seen]
 
 
+def extension_bounds(inp: MiningInput, prefixes: list[list]) -> list[float]:
+    """For each prefix a bound that none of its extensions exceeds.
+
+    A feature adds no more to a set than to any part of that set.  So what the
+    features add to the members that all prefixes share, found in one pass, bounds
+    what they add to each prefix.  The prefixes' own entropies need a pass in which
+    no row's items are exploded."""
+    entropies = {}
+    for start in range(0, len(prefixes), FANOUT_PREFIXES):
+        chunk = prefixes[start:start + FANOUT_PREFIXES]
+        masked = with_cells(fanned_out(inp.table, inp.n_rows, chunk), max(map(len, chunk)))
+        entropies |= {start + g: h for g, h in group_entropies(cells_of(masked)).collect()}
+    shared = sorted(set(prefixes[0]).intersection(*prefixes[1:]))
+    masked = with_cells(fanned_out(inp.table, inp.n_rows, [shared]), len(shared))
+    n_used = len(set().union(*prefixes))
+    top = extension_gains(masked, cells_of(masked)).orderBy(F.col("gain").desc()).limit(n_used + 1).collect()
+    most = [next((r["gain"] for r in top if r["key"] not in p), 0.0) for p in prefixes]
+    return [min(entropies[j] + most[j], math.log(inp.n_rows)) for j in range(len(prefixes))]
+
+
+def best_proposal(inp: MiningInput, prefixes: list[list]) -> tuple[dict, list[dict]]:
+    """The best extension of any prefix, and the scores of the prefixes visited.
+
+    Prefixes are visited by falling bound, a growing number in each pass, until none
+    of the others can reach the best set found.  Ties survive: only a bound clearly
+    below the best entropy ends the search."""
+    step = 2
+    bounds = extension_bounds(inp, prefixes) if len(prefixes) > step else [math.inf] * len(prefixes)
+    waiting = sorted(range(len(prefixes)), key=lambda j: -bounds[j])
+    scored = []
+    while waiting:
+        visit, waiting = waiting[:step], waiting[step:]
+        scored += best_extensions_of_prefixes(inp, [prefixes[j] for j in visit])
+        best = pick_best_set(scored)
+        waiting = [j for j in waiting if bounds[j] >= best["entropy"] - 10.0 ** -SCORE_DIGITS]
+        step = min(2 * step, FANOUT_PREFIXES)
+    log.info("two-phase: %d of %d prefixes extended", len(scored), len(prefixes))
+    return best, scored
+
+
 def mine_two_phase(inp: MiningInput, k: int, split: Column) -> dict:
     """Two-phase search.  Phase 1: every non-empty split runs ``k−1`` greedy
     rounds on its own rows and proposes its prefix plus each feature it lacks.
     Phase 2: every proposal is scored exactly over all rows and the best wins.
 
-    Scoring all proposals of a prefix is one extension pass, so the exact
-    global count of every proposal costs one fanned-out pass over the table.
+    Prefixes are visited best first, so most proposals that cannot win are never
+    counted; ``scored`` holds what was found for each visited prefix.
     """
     validate_k(k, inp.n_features)
     if inp.n_rows == 0:
@@ -437,8 +487,7 @@ def mine_two_phase(inp: MiningInput, k: int, split: Column) -> dict:
     else:
         trace = greedy_per_split(inp, k - 1, split)
         prefixes = distinct_sets(split_prefixes(trace, k - 1).values())
-    scored = best_extensions_of_prefixes(inp, prefixes)
-    best = pick_best_set(scored)
+    best, scored = best_proposal(inp, prefixes)
     return {"itemset": best["itemset"], "entropy": best["entropy"],
             "prefixes": prefixes, "trace": trace, "scored": scored}
 

@@ -41,11 +41,14 @@ from pyspark.sql import types as T
 from ..functions.entropy import score
 from ..functions.text import space_pieces
 from ..sources.state import load_state, save_state
-from .mining import PARENT_BROADCAST_ROWS, validate_k
+from .mining import validate_k
 from .text import sized_side
 
 log = logging.getLogger(__name__)
 
+#: Parent-cell tables with at most this many rows are broadcast.
+PARENT_BROADCAST_ROWS = 1 << 20
+
 RANKS = T.ArrayType(T.LongType())
 CELL_SCHEMA = T.StructType([
     T.StructField("proj", RANKS),

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.entropy import SCORE_DIGITS, entropy_from_cells, score, xlogx
-from ..functions.masks import presence_mask
+from ..functions.masks import MASK_MEMBERS, cell_key, member_bit
+from ..session import freeze
 from . import cells
+from .mining import FANOUT_PREFIXES, cells_of, extension_gains, fanned_out, group_entropies, with_cells
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +54,7 @@ def local_candidate_cells(keys_tx: DataFrame, split: Column, vocab: DataFrame,
                           prefixes: dict[int, list]) -> DataFrame:
     """Non-zero local cells of every split's candidates: ``split``,
     ``members`` (rank array), ``mask`` (bit ``i`` for the ``i``-th member in
-    rank order) and ``n``.
+    rank order; an array of masks from 64 members on) and ``n``.
 
     Presence is counted once per (split, prefix cell, feature); absence is the
     parent count minus presence.  Candidates are the feature list fanned out
@@ -67,7 +69,7 @@ def local_candidate_cells(keys_tx: DataFrame, split: Column, vocab: DataFrame,
     others = F.array_except("keys", "prefix")
     width = max((len(p) for p in prefixes.values()), default=0)
     counts = (
-        rows.select("split", "keys", "prefix", presence_mask(F.col("keys"), F.col("prefix"), width).alias("pmask"))
+        rows.select("split", "keys", "prefix", cell_key(F.col("keys"), F.col("prefix"), width).alias("pmask"))
         .select("split", "pmask", F.explode(F.concat(others, F.array(F.lit(None).cast("long")))).alias("rank"))
         .groupBy("split", "pmask", "rank").agg(F.count(F.lit(1)).alias("c1"))
     )
@@ -77,7 +79,7 @@ def local_candidate_cells(keys_tx: DataFrame, split: Column, vocab: DataFrame,
         vocab.select("rank", F.inline(_prefix_literal(prefixes)))
         .where(~F.array_contains("prefix", F.col("rank")))
     )
-    grid = cand.join(F.broadcast(parent), "split")
+    grid = cand.join(parent, "split")
     full = grid.join(present, ["split", "pmask", "rank"], "left").withColumn(
         "c1", F.coalesce("c1", F.lit(0)))
     stacked = full.select(
@@ -88,12 +90,10 @@ def local_candidate_cells(keys_tx: DataFrame, split: Column, vocab: DataFrame,
         )),
     ).where(F.col("n") > 0)
     members = F.array_sort(F.array_append("prefix", F.col("rank")))
-    bit_of = lambda m: F.when(m == F.col("rank"), F.col("fbit")).otherwise(
-        F.call_function("bit_get", F.col("pmask"),
-                        (F.array_position("prefix", m) - 1).cast("int")).cast("int"))
-    mask = F.aggregate(
-        F.transform(members, lambda m, j: F.call_function("shiftleft", bit_of(m).cast("long"), j)),
-        F.lit(0).cast("long"), lambda a, b: a + b)
+    held = F.array_compact(F.array(
+        F.when(F.col("fbit") == 1, F.col("rank")),
+        *[F.when(member_bit(F.col("pmask"), i, width > MASK_MEMBERS) == 1, F.get("prefix", F.lit(i))) for i in range(width)]))
+    mask = cell_key(held, members, width + 1)
     return stacked.select("split", members.alias("members"), mask.alias("mask"), F.col("n").cast("long"))
 
 
@@ -119,11 +119,29 @@ def candidate_coverage(merged: DataFrame, n_rows: int) -> DataFrame:
 
 
 def rescore(keys_tx: DataFrame, candidates: DataFrame, n_rows: int) -> DataFrame:
-    """Exact global entropy of arbitrary candidate sets ``members``."""
-    ids = candidates.select("members").distinct().withColumn("set_id", set_key(F.col("members")))
-    tab = cells.projection_counts(keys_tx, ids, n_rows)
-    ent = cells.joint_entropy(tab, n_rows)
-    return ids.join(ent, "set_id").select("members", "entropy")
+    """Exact global entropy of arbitrary candidate sets ``members``.
+
+    Each candidate is taken as a shorter set plus one feature, and the shorter set
+    is the one that most candidates share.  One pass then counts all features
+    beside a shared set, so the work grows with the sets that are shared and not
+    with the candidates."""
+    sets = candidates.select("members").distinct()
+    parts = sets.select("members", F.explode("members").alias("key")).withColumn(
+        "prefix", F.array_remove("members", F.col("key")))
+    shared = parts.groupBy("prefix").agg(F.count(F.lit(1)).alias("n"))
+    chosen = freeze(parts.join(shared, "prefix").groupBy("members")
+                    .agg(F.max(F.struct("n", "prefix", "key")).alias("best")).select("members", "best.prefix", "best.key"))
+    prefixes = [r["prefix"] for r in chosen.select("prefix").distinct().collect()]
+    found = chosen.where(F.lit(False)).select("members", F.lit(0.0).alias("entropy"))
+    for start in range(0, len(prefixes), FANOUT_PREFIXES):
+        chunk = prefixes[start:start + FANOUT_PREFIXES]
+        masked = with_cells(fanned_out(keys_tx, n_rows, chunk), max(map(len, chunk)))
+        parent = cells_of(masked)
+        numbered = keys_tx.sparkSession.createDataFrame(list(enumerate(chunk)), "grp int, prefix array<bigint>")
+        scored = (chosen.join(numbered, "prefix").join(group_entropies(parent), "grp")
+                  .join(extension_gains(masked, parent), ["grp", "key"], "left"))
+        found = found.unionByName(scored.select("members", (F.col("h") + F.coalesce("gain", F.lit(0.0))).alias("entropy")))
+    return found
 
 
 def best_of(scored: DataFrame) -> tuple[list, float] | None:
@@ -151,21 +169,16 @@ def mine_two_phase_pruned(keys_tx: DataFrame, split: Column, vocab: DataFrame,
     n_incomplete = incomplete.count()
     threshold = -float("inf") if best_complete is None else round(best_complete[1], SCORE_DIGITS) - 1e-9
 
-    singles = cells.item_entropy(keys_tx, vocab, n_rows).select(
-        F.array(F.col("rank").cast("long")).alias("subset"), "rank", F.col("entropy").alias("h"))
+    singles = cells.item_entropy(keys_tx, vocab, n_rows).select("rank", F.col("entropy").alias("h"))
     distinct_prefixes = {tuple(sorted(p)) for p in prefixes.values() if p}
-    prefix_sets = [list(p) for p in distinct_prefixes]
-    subset_rows = singles.select("subset", "h")
-    if prefix_sets:
-        ids = keys_tx.sparkSession.createDataFrame(
-            [(",".join(map(str, p)), p) for p in prefix_sets],
-            T.StructType([T.StructField("set_id", T.StringType()),
-                          T.StructField("members", T.ArrayType(T.LongType()))]))
-        h_prefix = cells.joint_entropy(cells.projection_counts(keys_tx, ids, n_rows), n_rows)
-        subset_rows = subset_rows.unionByName(
-            ids.join(h_prefix, "set_id").select(F.col("members").alias("subset"), F.col("entropy").alias("h")))
+    ids = keys_tx.sparkSession.createDataFrame(
+        [(",".join(map(str, p)), list(p)) for p in distinct_prefixes],
+        T.StructType([T.StructField("set_id", T.StringType()),
+                      T.StructField("members", T.ArrayType(T.LongType()))]))
+    h_prefix = cells.joint_entropy(cells.projection_counts(keys_tx, ids, n_rows), n_rows)
+    subset_rows = ids.join(h_prefix, "set_id").select(F.col("members").alias("subset"), F.col("entropy").alias("h"))
     cand_ids = incomplete.withColumn("set_id", set_key(F.col("members")))
-    bounds = cells.upper_bounds(cand_ids, subset_rows, singles.select("rank", "h"), n_rows)
+    bounds = cells.upper_bounds(cand_ids, subset_rows, singles, n_rows)
     survivors = cand_ids.join(bounds, "set_id").where(F.col("bound") >= F.lit(threshold)).select("members")
     n_recount = survivors.count()
     rescored = rescore(keys_tx, survivors, n_rows) if n_recount else None

@@ -92,7 +92,7 @@ def _rank_set_frame(b: Baskets, members_df: DataFrame, extra: list[str]) -> Data
     """Replace rank arrays ``members`` by space-joined names ``itemset``."""
     exploded = members_df.select("members").distinct().select(
         "members", F.posexplode("members").alias("i", "rank"))
-    named = exploded.join(F.broadcast(b.vocab), "rank")
+    named = exploded.join(b.vocab, "rank")
     joined = named.groupBy("members").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("i", "item"))), lambda s: s["item"]), " ")
         .alias("itemset"))
@@ -294,7 +294,7 @@ def extension_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     the prefix (ranks 0 and 1)."""
     b = load_baskets(spark, data_dir, SMALL_LIST)
     ext = cells.extension_counts(b.keys_tx, [0, 1])
-    return ext.join(F.broadcast(b.vocab), "rank").select("item", "mask", "n_present")
+    return ext.join(b.vocab, "rank").select("item", "mask", "n_present")
 
 
 def extension_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,7 +302,7 @@ def extension_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     every observed cell of the prefix (ranks 0 and 1)."""
     b = load_baskets(spark, data_dir, SMALL_LIST)
     ext = cells.extension_cells(b.keys_tx, b.vocab, [0, 1])
-    return ext.join(F.broadcast(b.vocab), "rank").select("item", "mask", "n_present", "n_absent")
+    return ext.join(b.vocab, "rank").select("item", "mask", "n_present", "n_absent")
 
 
 def _projection_sets() -> list[list[int]]:
@@ -379,11 +379,13 @@ def mine_greedy_baskets(spark: SparkSession, data_dir: str, k: int = 5,
                         state_path: str | None = None) -> DataFrame:
     """Greedy selection of ``k`` features of the full list.  The trace is kept
     after every round under ``state_path`` (a new work folder by default) so a
-    restarted run continues from the last finished round."""
+    restarted run continues from the last finished round.  A trace found over
+    other transactions or features is an error."""
     b = load_baskets(spark, data_dir, FULL_LIST)
     state_path = state_path or work_path(spark, "greedy-state")
-    steps = mining.mine_greedy(b.inp, k, resume=load_trace(spark, state_path),
-                               on_round=lambda tr: save_trace(spark, state_path, tr))
+    data = mining.data_print(b.inp)
+    steps = mining.mine_greedy(b.inp, k, resume=load_trace(spark, state_path, data),
+                               on_round=lambda tr: save_trace(spark, state_path, data, tr))
     return steps_frame(spark, steps, b.names([s[1] for s in steps]).get)
 
 
@@ -426,15 +428,20 @@ def mine_greedy_ordered_cells(spark: SparkSession, data_dir: str, k: int = 5,
     return spark.createDataFrame(out, ORDERED_STEP_SCHEMA)
 
 
-def save_trace(spark: SparkSession, path: str, trace: list[tuple]) -> None:
-    """Persist a search trace (a few rows per round) as the next state file."""
+def save_trace(spark: SparkSession, path: str, data: str, trace: list[tuple]) -> None:
+    """Persist a search trace (a few rows per round) and the data that it is of as the next state file."""
     rounds = max((int(r[1]) for r in trace), default=0)
-    save_state(spark, path, rounds, [list(r) for r in trace])
+    save_state(spark, path, rounds, {"data": data, "trace": [list(r) for r in trace]})
 
 
-def load_trace(spark: SparkSession, path: str) -> list[tuple]:
+def load_trace(spark: SparkSession, path: str, data: str) -> list[tuple]:
     """A persisted trace, or an empty one when none was written."""
-    return [tuple(r) for r in (load_state(spark, path) or [])]
+    state = load_state(spark, path)
+    if state is None:
+        return []
+    if state["data"] != data:
+        raise ValueError(f"{path} holds the trace of other transactions or features")
+    return [tuple(r) for r in state["trace"]]
 
 
 def mine_two_phase_baskets(spark: SparkSession, data_dir: str, k: int = 4, n_splits: int = 8) -> DataFrame:

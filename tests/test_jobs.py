@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from entroset.plans import baskets, corpus, requests, sizing, text_files
+from entroset.sources.state import load_state
 from entroset.sources.tables import read_table
 
 
@@ -35,12 +36,14 @@ def test_incremental_cleaning_matches_batch_vocabulary(spark, sf_small):
     assert got == batch
 
 
-def test_greedy_resumes_from_saved_trace(spark, sf_small):
+def test_greedy_resumes_from_saved_trace(spark, sf_small, data_root):
     path = tempfile.mkdtemp(prefix="entroset-trace-") + "/trace"
     first = baskets.mine_greedy_baskets(spark, sf_small, k=3, state_path=path).collect()
-    assert len(baskets.load_trace(spark, path)) == 3
+    assert len(load_state(spark, path)["trace"]) == 3
     again = baskets.mine_greedy_baskets(spark, sf_small, k=3, state_path=path).collect()
     assert first == again
+    with pytest.raises(ValueError, match="other transactions"):
+        baskets.mine_greedy_baskets(spark, f"{data_root}/odd", k=3, state_path=path)
 
 
 def test_pruned_two_phase_equals_unpruned(spark, sf_small):
