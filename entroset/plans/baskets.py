@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import ASCII_SPACE_CLASS, blank_line, space_pieces
-from ..operators import cells, mining, ordered_cells, two_phase
+from ..operators import cells, exact, mining, ordered_cells, two_phase
 from ..operators.ranking import with_dense_index
 from ..operators.text import sized_side
 from ..sources import lines as line_sources
@@ -366,13 +366,10 @@ def best_extension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_itemset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pair of small-list features with the highest joint entropy, found
-    by scoring every extension of every single feature."""
+    """The pair of small-list features with the highest joint entropy of all pairs."""
     b = load_baskets(spark, data_dir, SMALL_LIST)
-    ranks = list(range(b.inp.n_features))
-    scored = mining.best_extensions_of_prefixes(b.inp, [[r] for r in ranks])
-    best = mining.pick_best_set(scored)
-    return set_frame(spark, best["itemset"], best["entropy"], b.names(best["itemset"]).get)
+    ((ranks, entropy),) = exact.top_sets(b.inp, 2, 1)
+    return set_frame(spark, ranks, entropy, b.names(ranks).get)
 
 
 def mine_greedy_baskets(spark: SparkSession, data_dir: str, k: int = 5,

@@ -11,11 +11,11 @@ from pyspark.sql import types as T
 
 from ..functions.entropy import binary_entropy
 from ..functions.text import normalize
-from ..operators import mining
+from ..operators import exact, mining
 from ..operators.ranking import with_dense_index
 from ..operators.text import to_transactions, word_count
 from ..sources.tables import read_table
-from .common import set_frame, spread, steps_frame
+from .common import clean_float, set_frame, spread, steps_frame
 
 
 # ---------------------------------------------------------------- documents
@@ -57,6 +57,23 @@ def mine_two_phase_documents(spark: SparkSession, data_dir: str, k: int = 3,
     return set_frame(spark, res["itemset"], res["entropy"])
 
 
+def mine_exact_documents(spark: SparkSession, data_dir: str, k: int = 3, top: int = 10) -> DataFrame:
+    """The ``top`` sets of ``k`` words that truly tell the documents apart best,
+    where greedy and two-phase mining can miss them."""
+    found = exact.top_sets(document_mining_input(spark, data_dir), k, top)
+    return spark.createDataFrame([(i + 1, " ".join(words), clean_float(h)) for i, (words, h) in enumerate(found)],
+                                 "place int, itemset string, entropy double")
+
+
+def shorten_mined_words(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """How little is lost with fewer words: the best subset of each size of the
+    ``k`` words that greedy mining selects."""
+    inp = document_mining_input(spark, data_dir)
+    pool = [step[1] for step in mining.mine_greedy(inp, k)]
+    return spark.createDataFrame([(len(words), " ".join(words), clean_float(h)) for words, h in exact.best_subsets(inp, pool)],
+                                 "size int, itemset string, entropy double")
+
+
 # ------------------------------------------------------------ brand baskets
 
 def brand_baskets_of(lineitem: DataFrame, part: DataFrame) -> DataFrame:
