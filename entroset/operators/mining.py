@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -261,14 +262,23 @@ def _score_by_join(masked: DataFrame, cells: dict[int, dict[int, int]] | None, n
     return _best_per_group(scored, n_groups, known_h)
 
 
+def extension_counts(masked: DataFrame) -> DataFrame:
+    """How many rows of each cell hold each further feature: grp, n, mask, key, c1."""
+    return (masked.select("grp", "n", "mask", F.explode(F.array_except("keys", "prefix")).alias("key"))
+            .groupBy("grp", "n", "mask", "key").agg(F.count(F.lit(1)).alias("c1")))
+
+
 def extension_gains(masked: DataFrame, parent: DataFrame) -> DataFrame:
     """What each feature adds to the entropy of each group's prefix: grp, key, gain.
 
     ``masked`` has the rows (grp, n, mask, keys, prefix) and ``parent`` the cells of
     the prefixes (grp, mask, c).  A feature that no row of a group holds adds
     nothing and has no row."""
-    counts = (masked.select("grp", "n", "mask", F.explode(F.array_except("keys", "prefix")).alias("key"))
-              .groupBy("grp", "n", "mask", "key").agg(F.count(F.lit(1)).alias("c1")))
+    return counted_gains(extension_counts(masked), parent)
+
+
+def counted_gains(counts: DataFrame, parent: DataFrame) -> DataFrame:
+    """The gains of ``extension_gains`` from counts made before."""
     term = xlogx(F.col("c")) - xlogx(F.col("c1")) - xlogx(F.col("c") - F.col("c1"))
     return (counts.join(parent, ["grp", "mask"]).groupBy("grp", "n", "key").agg(F.sum(term).alias("s"))
             .select("grp", "key", (F.col("s") / F.col("n")).alias("gain")))
@@ -399,15 +409,29 @@ def best_extensions_of_prefixes(inp: MiningInput, prefixes: list[list]) -> list[
         rows = fanned_out(inp.table, inp.n_rows, chunk)
         part = _score_extensions(rows, len(chunk), max(len(p) for p in chunk))
         res.update({start + j: info for j, info in part.items()})
+    return _proposals(prefixes, res, inp.lowest_unused)
+
+
+def _proposals(prefixes: list[list], found: dict[int, dict], lowest_unused: Callable[[list], Any]) -> list[dict]:
     out = []
     for j, p in enumerate(prefixes):
-        info = res.get(j, {"h": 0.0, "best": None})
-        key, h, _ = _choose(info["h"], info["best"], inp.lowest_unused(p))
+        info = found.get(j, {"h": 0.0, "best": None})
+        key, h, _ = _choose(info["h"], info["best"], lowest_unused(p))
         out.append({"prefix": list(p), "h": info["h"],
                     "itemset": sorted(list(p) + [key]), "entropy": h})
     return out
 
 
+def proposals_from_counts(prefixes: list[list], counts: DataFrame, parent: DataFrame,
+                          lowest_unused: Callable[[list], Any]) -> list[dict]:
+    """The best extension of each prefix from tables counted before: ``counts``
+    (grp, n, mask, key, c1) and ``parent`` (grp, mask, c), grp being the prefix's place."""
+    entropies = dict(map(tuple, group_entropies(parent).collect()))
+    h_of = _literal_map(entropies, T.DoubleType())
+    scored = counted_gains(counts, parent).withColumn("h", h_of[F.col("grp")]).withColumn("entropy", F.col("h") + F.col("gain"))
+    return _proposals(prefixes, _best_per_group(scored, len(prefixes), entropies), lowest_unused)
+
+
 def pick_best_set(cands: list[dict]) -> dict:
     """Highest rounded entropy, then the smallest sorted key array."""
     return sorted(cands, key=lambda c: (-round(c["entropy"], SCORE_DIGITS), c["itemset"]))[0]

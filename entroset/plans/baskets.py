@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import ASCII_SPACE_CLASS, blank_line, space_pieces
-from ..operators import cells, exact, mining, ordered_cells, two_phase
+from ..operators import cells, exact, incremental, mining, ordered_cells, two_phase
 from ..operators.ranking import with_dense_index
 from ..operators.text import sized_side
 from ..sources import lines as line_sources
@@ -463,6 +463,27 @@ def mine_two_phase_physical_splits(spark: SparkSession, data_dir: str, k: int =
     return set_frame(spark, res["itemset"], res["entropy"], b.names(res["itemset"]).get)
 
 
+def mine_two_phase_incremental(spark: SparkSession, data_dir: str, k: int = 5,
+                               state_path: str | None = None) -> DataFrame:
+    """The best set after each transaction file, every file being one split.
+
+    Files are taken in by name; those that ``state_path`` has finished are not
+    read again, but their results are kept there."""
+    state_path = state_path or work_path(spark, "incremental-mining")
+    vocab = freeze(feature_list(spark, data_dir, FULL_LIST))
+    tx = cells.encode(transactions(spark, data_dir), vocab, ["line_id", "data_file"], vocab.count())
+    tx = freeze(tx.select("data_file", F.col("line_id").alias("tid"), "keys"))
+    results = load_state(spark, f"{state_path}/results") or []
+    for row in tx.select("data_file").distinct().orderBy("data_file").collect()[len(results):]:
+        best = incremental.take_in(tx.where(F.col("data_file") == row["data_file"]), row["data_file"],
+                                   vocab.select(F.col("rank").alias("key")), k, f"{state_path}/cells")
+        results.append([row["data_file"], best["n_rows"], best["itemset"], best["entropy"]])
+        save_state(spark, f"{state_path}/results", len(results), results)
+    names = Baskets(None, vocab, None).names(rank for r in results for rank in r[2])
+    return spark.createDataFrame([(f, n, " ".join(names[r] for r in ranks), clean_float(h)) for f, n, ranks, h in results],
+                                 "data_file string, n_rows bigint, itemset string, entropy double")
+
+
 def mine_per_split(spark: SparkSession, data_dir: str, k: int = 3, n_splits: int = 4) -> DataFrame:
     """Greedy selection inside each split of the small list, ``k`` rounds."""
     b = load_baskets(spark, data_dir, SMALL_LIST)
