@@ -47,3 +47,19 @@ def load_state(spark: SparkSession, folder: str):
     finally:
         stream.close()
     return json.loads(text)
+
+
+def finished_versions(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers of the tables written in full as ``folder/version=<number>``, ascending."""
+    fs, base, jvm = _fs(spark, folder)
+    if not fs.exists(base):
+        return []
+    found = [st.getPath() for st in fs.listStatus(base) if st.getPath().getName().startswith("version=")]
+    return sorted(int(path.getName().removeprefix("version=")) for path in found
+                  if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
+
+
+def remove_version(spark: SparkSession, folder: str, number: int) -> None:
+    """Remove a table that this run has written and replaced by a later one."""
+    fs, _, jvm = _fs(spark, folder)
+    fs.delete(jvm.org.apache.hadoop.fs.Path(f"{folder}/version={number}"), True)

@@ -10,29 +10,22 @@ from pyspark.sql import types as T
 from ..functions.entropy import binary_entropy
 from ..operators.text import sized_side
 from ..sources.lines import read_transactions
-from .common import file_stream, read_batches, run_available, write_batch
-
-SUPPORT_SCHEMA = T.StructType([T.StructField("item", T.StringType()), T.StructField("n", T.LongType())])
-ROWS_SCHEMA = T.StructType([T.StructField("n", T.LongType())])
+from .common import RunningTotals, file_stream, run_available
 
 
 def run_item_supports(spark: SparkSession, source_dir: str, schema: T.StructType,
                       features: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     """Lines are de-duplicated on ``line_id`` in the stream's own checkpointed
-    state; each batch writes the support deltas of the listed features and its
-    count of new lines."""
+    state; each batch brings the table of supports in ``out_dir`` up to date.  It has
+    one row for each item held so far and one, without an item, for all lines."""
     feats = sized_side(features.select("item").distinct())
     stream = file_stream(spark, source_dir, schema).dropDuplicates(["line_id"])
+    totals = RunningTotals(spark, out_dir, "item")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tx = read_transactions(batch).cache()
-        supports = (
-            tx.select(F.explode("items").alias("item")).join(feats, "item", "left_semi")
-            .groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-        )
-        write_batch(supports, f"{out_dir}/supports", batch_id)
-        write_batch(tx.agg(F.count(F.lit(1)).alias("n")), f"{out_dir}/rows", batch_id)
-        tx.unpersist()
+        held = read_transactions(batch).select(F.explode(F.array_append("items", F.lit(None).cast("string"))).alias("item"))
+        totals.add(held.where("item is null").unionByName(held.join(feats, "item", "left_semi"))
+                   .groupBy("item").agg(F.count(F.lit(1)).alias("n")), batch_id)
 
     run_available(stream, process, checkpoint_dir)
 
@@ -40,12 +33,11 @@ def run_item_supports(spark: SparkSession, source_dir: str, schema: T.StructType
 def current_supports(spark: SparkSession, out_dir: str, features: DataFrame) -> DataFrame:
     """Every feature with its support, the number of distinct lines and the
     single-feature entropy."""
-    n_rows = read_batches(spark, f"{out_dir}/rows", ROWS_SCHEMA).agg(F.sum("n")).collect()[0][0] or 0
-    sup = read_batches(spark, f"{out_dir}/supports", SUPPORT_SCHEMA).groupBy("item").agg(
-        F.sum("n").alias("support"))
+    totals = RunningTotals(spark, out_dir, "item").current()
+    lines = totals.where("item is null").first()
     return (
-        features.select("item").distinct().join(sup, "item", "left")
+        features.select("item").distinct().join(totals.withColumnRenamed("n", "support"), "item", "left")
         .select("item", F.coalesce("support", F.lit(0)).cast("long").alias("support"),
-                F.lit(n_rows).cast("long").alias("n_rows"))
+                F.lit(lines["n"] if lines else 0).cast("long").alias("n_rows"))
         .withColumn("entropy", binary_entropy(F.col("support"), F.col("n_rows")))
     )

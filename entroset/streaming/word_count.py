@@ -3,28 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.text import word_count
-from .common import file_stream, read_batches, run_available, write_batch
-
-COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
+from .common import RunningTotals, file_stream, run_available
 
 
 def run_word_count(spark: SparkSession, source_dir: str, schema: T.StructType,
                    table_dir: str, checkpoint_dir: str) -> None:
-    """Count the tokens of every arriving line (column ``text``); each batch
-    appends its counts to ``table_dir``."""
-    def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(word_count(batch), table_dir, batch_id)
-
-    run_available(file_stream(spark, source_dir, schema), process, checkpoint_dir)
+    """Count the tokens of every arriving line (column ``text``) into the table of
+    running counts in ``table_dir``, which has one row for each word."""
+    totals = RunningTotals(spark, table_dir, "word")
+    run_available(file_stream(spark, source_dir, schema),
+                  lambda batch, batch_id: totals.add(word_count(batch), batch_id), checkpoint_dir)
 
 
 def current_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The running totals: the batch counts summed per word."""
-    return (
-        read_batches(spark, table_dir, COUNT_SCHEMA)
-        .groupBy("word").agg(F.sum("n").cast("long").alias("n"))
-    )
+    """The running counts after the last batch: word, n."""
+    return RunningTotals(spark, table_dir, "word").current()
