@@ -4,6 +4,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -239,6 +240,24 @@ def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("item", "rank", "support")
 
 
+def equivalent_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features that exactly the same transactions hold, each with the one of lowest
+    rank that can stand for it.
+
+    Two independent 64-bit hashes over all of a feature's transactions tell features
+    apart, so that no feature's transactions are gathered in one place."""
+    b = load_baskets(spark, data_dir, FULL_LIST)
+    held = b.keys_tx.select("tid", F.explode("keys").alias("rank")).groupBy("rank").agg(
+        F.count(F.lit(1)).alias("support"), F.bit_xor(F.xxhash64("tid")).alias("one"),
+        F.bit_xor(F.xxhash64(F.lit("other"), "tid")).alias("two"))
+    known = freeze(b.vocab.join(held, "rank", "left").select(
+        "item", "rank", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("support", "one", "two")]))
+    groups = known.groupBy("support", "one", "two").agg(
+        F.min(F.struct("rank", "item")).alias("first"), F.count(F.lit(1)).alias("group_size"))
+    return known.join(groups, ["support", "one", "two"]).select(
+        "item", "rank", "support", F.col("first.item").alias("representative"), "group_size")
+
+
 def remaining_features(spark: SparkSession, data_dir: str, selected=(0, 2, 4)) -> DataFrame:
     """Features not in the selected set (ranks 0, 2 and 4), ranks kept."""
     vocab = feature_list(spark, data_dir, FULL_LIST)
@@ -396,6 +415,8 @@ def mine_text_files(spark: SparkSession, transactions_path: str | list[str], fea
     return steps_frame(spark, steps, b.names([s[1] for s in steps]).get)
 
 
+DRIFT_SCHEMA = "month date, n_rows bigint, itemset string, entropy double, next_entropy double"
+
 ORDERED_STEP_SCHEMA = T.StructType([
     T.StructField("step", T.IntegerType()),
     T.StructField("item", T.StringType()),
@@ -484,6 +505,31 @@ def mine_two_phase_incremental(spark: SparkSession, data_dir: str, k: int = 5,
                                  "data_file string, n_rows bigint, itemset string, entropy double")
 
 
+def mine_monthly_drift(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """The best set of each month's transactions, and how well it still tells the
+    next month's apart.
+
+    Months are searched together, each as a split of its own.  A transaction without
+    a time of loading belongs to none."""
+    months = read_table(spark, data_dir, "basket_lines").dropDuplicates(["line_id"]).select(
+        "line_id", (F.year("loaded_at") * 12 + F.month("loaded_at") - 1).alias("split")).where("split is not null")
+    b = encoded(transactions(spark, data_dir).join(months, "line_id"), feature_list(spark, data_dir, FULL_LIST), F.col("split"))
+    if b.n_rows == 0:
+        return spark.createDataFrame([], DRIFT_SCHEMA)
+    mining.validate_k(k, b.inp.n_features)
+    sizes = mining.split_sizes(b.inp, F.col("split"))
+    trace = mining.greedy_per_split(b.inp, k, F.col("split"))
+    sets = mining.split_prefixes(trace, k)
+    reached = {row[0]: row[3] for row in trace if row[1] == k}
+    before = spark.createDataFrame([(month + 1, ranks) for month, ranks in sets.items()], "split int, prefix array<bigint>")
+    following = b.keys_tx.join(before, "split").select(F.col("split").alias("grp"), "keys", "prefix", F.lit(None).alias("n"))
+    later = dict(map(tuple, mining.group_entropies(mining.cells_of(mining.with_cells(following, k))).collect()))
+    names = b.names(rank for ranks in sets.values() for rank in ranks)
+    return spark.createDataFrame(
+        [(date(month // 12, month % 12 + 1, 1), sizes[month], " ".join(names[r] for r in ranks),
+          clean_float(reached[month]), clean_float(later.get(month + 1))) for month, ranks in sorted(sets.items())], DRIFT_SCHEMA)
+
+
 def mine_per_split(spark: SparkSession, data_dir: str, k: int = 3, n_splits: int = 4) -> DataFrame:
     """Greedy selection inside each split of the small list, ``k`` rounds."""
     b = load_baskets(spark, data_dir, SMALL_LIST)

@@ -273,6 +273,52 @@ def extend_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged
 
 
+def clean_latest_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned text of each page's current revision alone, so that a page with
+    many revisions weighs no more than others.
+
+    A page is known by its own id element.  Its current revision is the one with the
+    latest timestamp; ties go to the greatest revision id and then to the last place
+    in the dump.  Records that are not well-formed are written to a work folder."""
+    raw = spread(read_table(spark, data_dir, "wiki_dump").dropDuplicates(["record_id"]))
+    parsed = freeze(raw.withColumn("_p", xml_source.parse_revisions("xml")).select(
+        "record_id", "dump_file", "byte_offset", F.col("_p.page_id").alias("page_id"), F.col("_p.revisions").alias("revisions")))
+    parsed.where("revisions is null").select("record_id", "dump_file").write.parquet(work_path(spark, "quarantine"))
+    revisions = parsed.where("page_id is not null").select(
+        "page_id", "record_id", "dump_file", "byte_offset", F.posexplode("revisions").alias("place", "r"))
+    order = F.struct(F.coalesce(F.try_to_timestamp("r.time"), F.timestamp_seconds(F.lit(-1e11))).alias("time"),
+                     "r.revision_id", "dump_file", "byte_offset", "place", "record_id")
+    current = revisions.groupBy("page_id").agg(F.max(order).alias("o")).select(
+        "page_id", F.col("o.record_id").alias("record_id"), F.col("o.place").alias("place"))
+    docs = revisions.join(current, ["page_id", "record_id", "place"]).select(
+        "page_id", F.col("r.revision_id").alias("revision_id"), "record_id", F.col("r.text").alias("text"))
+    words = read_table(spark, data_dir, "word_lists")
+    kept = clean_documents(docs, line_sources.word_list(words, "dictionary"), line_sources.word_list(words, "stopwords"),
+                           keys=["page_id", "revision_id", "record_id"])
+    return kept.select("page_id", "revision_id", "record_id", F.array_join("items", " ").alias("items"), "n_items")
+
+
+def word_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which article words the word lists keep, and which they would keep if the
+    lists' own lines were cleaned like the text."""
+    docs = normalized_documents(xml_source.article_texts(parse(read_table(spark, data_dir, "wiki_dump"))))
+    words = F.array_remove(F.split("text", " "), "")
+    one, none = F.lit(1), F.lit(0)
+    uses = F.concat(F.transform(words, lambda w: F.struct(w.alias("word"), one.alias("occurs"), none.alias("held"))),
+                    F.transform(F.array_distinct(words), lambda w: F.struct(w.alias("word"), none.alias("occurs"), one.alias("held"))))
+    found = docs.select(F.inline(uses)).groupBy("word").agg(
+        F.sum("held").alias("n_documents"), F.sum("occurs").alias("n_occurrences"))
+    lists = read_table(spark, data_dir, "word_lists")
+
+    def listed(lines: DataFrame, name: str) -> DataFrame:
+        return line_sources.word_list(lines, name).select(F.col("item").alias("word"), F.lit(True).alias(f"in_{name}"))
+    for column, lines in (("kept", lists), ("kept_if_cleaned", lists.withColumn("line", normalize(F.col("line"))))):
+        found = (found.join(listed(lines, "dictionary"), "word", "left").join(listed(lines, "stopwords"), "word", "left")
+                 .withColumn(column, F.col("in_dictionary").isNotNull() & F.col("in_stopwords").isNull())
+                 .drop("in_dictionary", "in_stopwords"))
+    return found
+
+
 # --------------------------------------------------------- whole dump files
 
 FILE_KEYS = ["dump_file", "doc_no"]

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from ..functions.entropy import binary_entropy
 from ..functions.text import normalize
-from ..operators import exact, mining
+from ..operators import exact, labels, mining
 from ..operators.ranking import with_dense_index
 from ..operators.text import to_transactions, word_count
 from ..sources.tables import read_table
@@ -74,6 +74,36 @@ def shorten_mined_words(spark: SparkSession, data_dir: str, k: int = 15) -> Data
                                  "size int, itemset string, entropy double")
 
 
+def _label_steps(spark: SparkSession, rows: DataFrame, words: dict[str, list], key_type: T.DataType) -> DataFrame:
+    """The information of each label's first word, first two words and so on."""
+    found = []
+    for step in range(1, max(map(len, words.values()), default=0) + 1):
+        known = labels.label_information(rows, {label: chosen[:step] for label, chosen in words.items()}, key_type)
+        found += [(label, step, words[label][step - 1], n, clean_float(h), clean_float(i)) for label, (n, h, i) in known.items()]
+    return spark.createDataFrame(
+        found, "label string, step int, item string, n_docs bigint, label_entropy double, information double")
+
+
+def _document_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
+
+
+def mined_words_label_information(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """How much the words that greedy mining selects without labels tell about each label."""
+    inp = document_mining_input(spark, data_dir)
+    chosen = [step[1] for step in mining.mine_greedy(inp, k)]
+    rows = labels.labelled_rows(inp, _document_labels(spark, data_dir), "doc_id")
+    held = [r["label"] for r in rows.select("label").distinct().collect()]
+    return _label_steps(spark, rows, {label: chosen for label in held}, inp.key_type)
+
+
+def mine_label_words(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """The words that together tell most about each label, selected one after another."""
+    inp = document_mining_input(spark, data_dir)
+    rows = labels.labelled_rows(inp, _document_labels(spark, data_dir), "doc_id")
+    return _label_steps(spark, rows, labels.mine_for_labels(inp, rows, k), inp.key_type)
+
+
 # ------------------------------------------------------------ brand baskets
 
 def brand_baskets_of(lineitem: DataFrame, part: DataFrame) -> DataFrame:

@@ -48,6 +48,43 @@ def parse_records(xml: pd.Series) -> pd.DataFrame:
     })
 
 
+REVISIONS_SCHEMA = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("revisions", T.ArrayType(T.StructType([
+        T.StructField("time", T.StringType()), T.StructField("revision_id", T.LongType()), T.StructField("text", T.StringType())]))),
+])
+
+
+def _local(element: ET.Element) -> str:
+    return element.tag.rsplit("}", 1)[-1] if isinstance(element.tag, str) else ""
+
+
+def page_revisions(record: str) -> tuple[int | None, list[dict]] | None:
+    """A page's id and its revisions in document order, or None when the record
+    is not well-formed.  Prefixes of element names play no part."""
+    try:
+        root = ET.fromstring(record)
+    except ET.ParseError:
+        return None
+
+    def child(parent: ET.Element, name: str) -> str | None:
+        found = next((e for e in parent if _local(e) == name), None)
+        return None if found is None else "".join(found.itertext())
+
+    def number(text: str | None) -> int | None:
+        return int(text) if text is not None and text.strip().isdecimal() else None
+    return number(child(root, "id")), [
+        {"time": (child(e, "timestamp") or "").strip(), "revision_id": number(child(e, "id")), "text": child(e, "text")}
+        for e in root.iter() if _local(e) == "revision"]
+
+
+@pandas_udf(REVISIONS_SCHEMA)
+def parse_revisions(xml: pd.Series) -> pd.DataFrame:
+    found = [None if x is None else page_revisions(x) for x in xml]
+    return pd.DataFrame({"page_id": pd.array([f[0] if f else None for f in found], "Int64"),
+                         "revisions": [f[1] if f else None for f in found]})
+
+
 def parse_dump(dump: DataFrame) -> DataFrame:
     """Distinct records (a replayed ``record_id`` counts once) with
     ``well_formed`` and ``texts`` (all ``text`` elements, empty ones included,
