@@ -118,7 +118,7 @@ def run_requests(spark: SparkSession, data_dir: str, requests: list[tuple[int, s
                     split_runs[skey] = mining.greedy_per_split(b.inp, split_rounds[skey], split)
                 prefixes = mining.distinct_sets(
                     mining.split_prefixes(split_runs[skey], req.k - 1).values())
-            best = mining.pick_best_set(mining.best_extensions_of_prefixes(b.inp, prefixes))
+            best, _ = mining.best_proposal(b.inp, prefixes)
             ranks, entropy = best["itemset"], best["entropy"]
         out.append((req.request_id, "ok", req.algorithm, " ".join(b.label_list(ranks)), clean_float(entropy)))
     return out
