@@ -1,7 +1,7 @@
 """Token ids of whole texts from a tokenizer file, with a memory of words.
 
 The tokenizers read here always cut a text in front of a space that a visible
-character follows, between a letter or digit and a mark of punctuation, and
+character follows, between a Latin letter or digit and a mark of punctuation, and
 around a single line end.  So a text's ids are those of such parts one after
 another.  Each worker keeps the ids of the words that it has met and hands only
 new parts to the tokenizer.
@@ -19,7 +19,9 @@ from tokenizers import Tokenizer
 REMEMBERED_WORDS = 400_000
 
 _SPACE = re.compile(r" (?=\S)")
-_PARTS = re.compile(r"(?<=[^\W_])(?=[.,;:!?])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
+# Of the letters only Latin ones count: some others end in a mark once they are normalised, as the
+# dotted capital I does in lower case, and marks go with punctuation.
+_PARTS = re.compile(r"(?<=[0-9A-Za-zÀ-ÖØ-öø-įı-ɏ])(?=[.,;:!?])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 
 
 class _Known(dict):
@@ -40,7 +42,6 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._parts = _Known(lambda part: np.array(
             self._tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes())
         self._after_space = _Known(lambda word: self._joined(_PARTS.split(" " + word)))

@@ -68,6 +68,14 @@ def _vectors(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Itera
             names=["doc_id", "terms", "counts"])
 
 
+def _holders(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """How many documents hold each term."""
+    counts = np.zeros(size, np.int64)
+    for batch in batches:
+        counts += np.bincount(batch.column("terms").flatten().to_numpy(), minlength=size)
+    yield pa.record_batch([pa.array(np.arange(size, dtype=np.int32)), pa.array(counts)], names=["term", "n"])
+
+
 class ExampleIndex:
     """Labelled examples, searched by exact TF-IDF cosine."""
 
@@ -121,11 +129,13 @@ class ExampleIndex:
             rows, likeness = rows[best], likeness[best]
             start, step = start + step, 2 * step
 
-    def score(self, terms: list[int], counts: list[int]) -> tuple[float, list[dict]]:
-        """Chance that a document is toxic, and the nearest examples."""
+    def score(self, terms: list[int], counts: list[int], own: int | None = None) -> tuple[float, list[dict]]:
+        """Chance that a document is toxic, and the nearest examples but the document itself (``own``)."""
         if not terms:
             return self._without, []
-        rows, likeness = self.nearest(np.array(terms), np.array(counts))
+        rows, likeness = self.nearest(np.array(terms), np.array(counts), NEIGHBOURS + (own is not None))
+        others = np.array([self.ids[r] != own for r in rows], bool) if own is not None else slice(None)
+        rows, likeness = rows[others][:NEIGHBOURS], likeness[others][:NEIGHBOURS]
         votes = likeness @ self.toxic[rows]
         evidence = [{"doc_id": self.ids[r], "similarity": float(s), "toxic": int(self.toxic[r])}
                     for r, s in zip(rows[:3].tolist(), likeness[:3])]
@@ -134,14 +144,17 @@ class ExampleIndex:
 
 def _scores(batches: Iterator[pa.RecordBatch], index: ExampleIndex) -> Iterator[pa.RecordBatch]:
     known: dict[tuple, tuple[float, list[dict]]] = {}
+    examples = set(index.ids)
     evidence = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
     for batch in batches:
         found = []
-        for key in zip(*(map(tuple, batch.column(c).to_pylist()) for c in ("terms", "counts"))):
+        for doc_id, *key in zip(batch.column("doc_id").to_pylist(),
+                                *(map(tuple, batch.column(c).to_pylist()) for c in ("terms", "counts"))):
+            key = (*key, doc_id if doc_id in examples else None)
             if key not in known:
                 if len(known) >= 100_000:
                     known.clear()
-                known[key] = index.score(*map(list, key))
+                known[key] = index.score(list(key[0]), list(key[1]), key[2])
             found.append(known[key])
         yield pa.record_batch([batch.column("doc_id"), pa.array([s for s, _ in found], pa.float64()),
                                pa.array([e for _, e in found], evidence)], names=["doc_id", "score", "evidence"])
@@ -155,7 +168,8 @@ def toxicity(documents: DataFrame, labels: DataFrame, held_out: Column | None =
     condition on doc_id) is true are never learnt from.  At most ``examples``
     labelled documents are used, chosen by a hash of their ids; term statistics
     cover all documents.  Returns a row for each document row: doc_id, score (0
-    to 1, the chance of label 1) and evidence (the three nearest examples).
+    to 1, the chance of label 1) and evidence (the three nearest examples).  An
+    example is no neighbour of its own, so its label has no part in its score.
 
     A document without any telling term, such as a null or empty text, gets the
     rate of toxic ones among such examples; without any labels all get 0.5."""
@@ -182,8 +196,9 @@ def toxicity(documents: DataFrame, labels: DataFrame, held_out: Column | None =
     vectors = stored(texts.mapInArrow(lambda batches: _vectors(batches, vocabulary),
                                       "doc_id long, terms array<int>, counts array<int>"), "vectors")
     holders = np.zeros(len(vocabulary))
-    for row in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        holders[row["term"]] = row["count"]
+    for term, n in (vectors.select("terms").mapInArrow(lambda batches: _holders(batches, len(vocabulary)), "term int, n long")
+                    .groupBy("term").agg(F.sum("n")).collect()):
+        holders[term] = n
     idf = np.log((vectors.count() + 1) / (holders + 1)) + 1
     known = sorted(map(tuple, vectors.join(chosen, "doc_id").select("doc_id", "terms", "counts", "toxic").collect()))
     index = spark.sparkContext.broadcast(ExampleIndex(known, idf))

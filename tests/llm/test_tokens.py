@@ -18,9 +18,7 @@ ODD = ["", " ", "\n", "a  b", " a", "a ", "\n\na", "a\n\nb c", "a \n b", "a\t b"
 
 
 def whole(path, text):
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("path", [BYTE, WORD])
@@ -29,6 +27,16 @@ def test_words_give_the_ids_of_whole_texts(path):
         assert np.frombuffer(text_encoder(path).encode(text), "<u4").tolist() == whole(path, text)
 
 
+@pytest.mark.parametrize("path", [BYTE, WORD])
+def test_cuts_fit_beside_every_character(path):
+    plain = Tokenizer.from_file(path)
+    texts = [f"a{c},b {c}. {c}{c}!\n{c}\n1{c};{c} ,{c}:" for c in map(chr, [*range(0xD800), *range(0xE000, 0x20000)])]
+    for start in range(0, len(texts), 10_000):
+        part = texts[start:start + 10_000]
+        for text, expected in zip(part, plain.encode_batch(part, add_special_tokens=False)):
+            assert np.frombuffer(text_encoder(path).encode(text), "<u4").tolist() == expected.ids, ascii(text)
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 16, 17, 32])
 def test_packed_ids_come_back(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 1003).astype("<u4")
