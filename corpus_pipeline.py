@@ -9,6 +9,7 @@ where it drops documents.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,40 +18,46 @@ from entroset.llm.contamination import contamination
 from entroset.llm.near_duplicates import near_duplicates
 from entroset.llm.packing import pack
 from entroset.llm.repeated_passages import without_repeated_passages
-from entroset.llm.storage import stored
+from entroset.llm.storage import settled, stored
 from entroset.llm.toxicity import toxicity
 from entroset.sources.tables import read_table
 
 
-def _without(docs: DataFrame, judged: DataFrame, rejected: str) -> DataFrame:
-    return docs.join(judged.where(rejected).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _without(docs: DataFrame, judge: Callable[[], DataFrame], rejected: str) -> DataFrame:
+    """``docs`` without those that the table of ``judge`` rejects.
+
+    Only the rejected ids stay on disk, so that no stage carries the tables of the
+    stages before it."""
+    ids = settled(lambda: judge().where(rejected).select("doc_id").distinct(), "rejected")
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are rather clean than toxic."""
-    return _without(docs, toxicity(docs, read_table(spark, data_dir, "labels")), "score >= 0.5")
+    return _without(docs, lambda: toxicity(docs, read_table(spark, data_dir, "labels")), "score >= 0.5")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of each group that shares four fifths of its five-word shingles."""
-    return _without(docs, near_duplicates(docs), "not kept")
+    return _without(docs, lambda: near_duplicates(docs), "not kept")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the 50-word passages of earlier ones; what loses every word goes."""
-    changed = (without_repeated_passages(docs).where("n_removed > 0 and doc_id is not null")
-               .groupBy("doc_id").agg(F.min("kept").alias("_kept")))
-    left = docs.join(changed, "doc_id", "left").where("_kept is null or _kept != ''")
-    left = left.withColumn("text", F.coalesce("_kept", "text"))
-    if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(
-            F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return left.select(docs.columns)
+    changed = settled(lambda: without_repeated_passages(docs).where("n_removed > 0 and doc_id is not null")
+                      .groupBy("doc_id").agg(F.min("kept").alias("kept")), "changed")
+    kept, changed = changed["kept"], changed.withColumnRenamed("doc_id", "changed_id")
+    left = docs.join(changed, docs["doc_id"] == changed["changed_id"], "left").where(kept.isNull() | (kept != ""))
+    columns = {c: docs[c] for c in docs.columns}
+    columns["text"] = F.coalesce(kept, docs["text"])
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(kept.isNull(), docs["n_chars"]).otherwise(F.length(kept)).cast(docs.schema["n_chars"].dataType)
+    return left.select(*[column.alias(name) for name, column in columns.items()])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no ten-word passage of the benchmark."""
-    return _without(docs, contamination(docs, read_table(spark, data_dir, "benchmark")), "n_hit > 0")
+    return _without(docs, lambda: contamination(docs, read_table(spark, data_dir, "benchmark")), "n_hit > 0")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
