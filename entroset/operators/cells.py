@@ -78,13 +78,13 @@ def itemset_subsets(itemsets: DataFrame, col: str = "members") -> DataFrame:
     """Every non-empty proper subset of each itemset (``2^k − 2`` of them, none
     for a singleton), keeping member order: ``col``, ``subset``.
 
-    A subset's code is counted up in two parts, so that no array of all codes
-    has to be held."""
+    A subset's code is counted up in two parts.  The first parts are dealt over all
+    tasks, as a task holds all rows that it makes of one row at once."""
     last = F.call_function("shiftleft", F.lit(1).cast("long"), F.size(col)) - 2
     upper = F.sequence(F.lit(0).cast("long"), F.shiftright(last, 16))
     lower = F.sequence(F.lit(0).cast("long"), F.least(last, F.lit(65535)))
     exploded = (itemsets.where(F.size(col) >= 2).select("*", F.explode(upper).alias("_upper"))
-                .select("*", F.explode(lower).alias("_lower"))
+                .repartition("_upper", col).select("*", F.explode(lower).alias("_lower"))
                 .withColumn("_code", F.shiftleft("_upper", 16) + F.col("_lower"))
                 .where((F.col("_code") >= 1) & (F.col("_code") <= last)).drop("_upper", "_lower"))
     subset = F.filter(F.col(col), lambda m, i: F.call_function("bit_get", F.col("_code"), i) == 1)

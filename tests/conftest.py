@@ -5,6 +5,9 @@ import pytest
 
 from entroset.session import build_session
 
+# One JVM runs all tests; its heap has to be named before it starts.
+os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--driver-memory 3g pyspark-shell")
+
 
 @pytest.fixture(scope="session")
 def spark():
