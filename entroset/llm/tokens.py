@@ -16,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: A worker forgets all words once it remembers this many.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 
 _SPACE = re.compile(r" (?=\S)")
 # Of the letters only Latin ones count: some others end in a mark once they are normalised, as the

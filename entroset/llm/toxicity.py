@@ -91,7 +91,7 @@ class ExampleIndex:
         self.toxic = np.array([e[3] for e in held], np.float64)
         everyone = [e[3] for e in examples]
         self.base = (sum(everyone) + 1) / (len(everyone) + 2)
-        self._without = (sum(bare) + self.base) / (len(bare) + 1)
+        self.without = (sum(bare) + self.base) / (len(bare) + 1)
         blocks = -(-len(held) // BLOCK_EXAMPLES)
         self._weights = np.zeros((len(idf), blocks * BLOCK_EXAMPLES), np.float32)
         for place, row in enumerate(places):
@@ -129,12 +129,10 @@ class ExampleIndex:
             rows, likeness = rows[best], likeness[best]
             start, step = start + step, 2 * step
 
-    def score(self, terms: list[int], counts: list[int], own: int | None = None) -> tuple[float, list[dict]]:
-        """Chance that a document is toxic, and the nearest examples but the document itself (``own``)."""
-        if not terms:
-            return self._without, []
-        rows, likeness = self.nearest(np.array(terms), np.array(counts), NEIGHBOURS + (own is not None))
-        others = np.array([self.ids[r] != own for r in rows], bool) if own is not None else slice(None)
+    def score(self, rows: np.ndarray, likeness: np.ndarray, own: int | None = None) -> tuple[float, list[dict]]:
+        """Chance that a document is toxic, and its nearest examples, from one neighbour more
+        than needed; the document itself (``own``) is none of them."""
+        others = np.array([self.ids[r] != own for r in rows.tolist()], bool)
         rows, likeness = rows[others][:NEIGHBOURS], likeness[others][:NEIGHBOURS]
         votes = likeness @ self.toxic[rows]
         evidence = [{"doc_id": self.ids[r], "similarity": float(s), "toxic": int(self.toxic[r])}
@@ -143,19 +141,20 @@ class ExampleIndex:
 
 
 def _scores(batches: Iterator[pa.RecordBatch], index: ExampleIndex) -> Iterator[pa.RecordBatch]:
-    known: dict[tuple, tuple[float, list[dict]]] = {}
-    examples = set(index.ids)
+    near: dict[tuple, tuple[np.ndarray, np.ndarray]] = {}
     evidence = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
     for batch in batches:
         found = []
-        for doc_id, *key in zip(batch.column("doc_id").to_pylist(),
-                                *(map(tuple, batch.column(c).to_pylist()) for c in ("terms", "counts"))):
-            key = (*key, doc_id if doc_id in examples else None)
-            if key not in known:
-                if len(known) >= 100_000:
-                    known.clear()
-                known[key] = index.score(list(key[0]), list(key[1]), key[2])
-            found.append(known[key])
+        for doc_id, *key in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "terms", "counts"))):
+            if not key[0]:
+                found.append((index.without, []))
+                continue
+            key = tuple(map(tuple, key))
+            if key not in near:
+                if len(near) >= 100_000:
+                    near.clear()
+                near[key] = index.nearest(*map(np.array, key), NEIGHBOURS + 1)
+            found.append(index.score(*near[key], doc_id))
         yield pa.record_batch([batch.column("doc_id"), pa.array([s for s, _ in found], pa.float64()),
                                pa.array([e for _, e in found], evidence)], names=["doc_id", "score", "evidence"])
 
