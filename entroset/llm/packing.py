@@ -26,40 +26,53 @@ from .tokens import text_encoder
 Plan = list[tuple[tuple[int, ...], int]]
 
 
-def _complement(left: np.ndarray, gap: int, parts: int) -> tuple[int, ...] | None:
-    """Up to ``parts`` available lengths that sum to ``gap``, the longest first."""
+def _sums(left: np.ndarray) -> list[np.ndarray]:
+    """Which totals one length, a pair and a triple of lengths make up."""
+    there = (left > 0).astype(float)
+    sums = [there]
+    for _ in range(2):
+        sums.append((np.convolve(sums[-1], there)[:len(left)] > 0.5).astype(float))
+    return sums
+
+
+def _complements(left: np.ndarray, sums: list[np.ndarray], gap: int, parts: int, most: int) -> Iterator[tuple[int, ...]]:
+    """Every ``parts`` lengths of at most ``most`` that sum to ``gap``, the longest first.
+
+    ``left`` may fall between two results; ``sums`` rules out what never existed."""
+    if gap < parts or not sums[parts - 1][gap]:
+        return
     if parts == 1:
-        return (gap,) if left[gap] else None
-    if parts == 2:
-        both = np.flatnonzero(left[1:gap] * left[gap - 1:0:-1])
-        return (int(both[-1]) + 1, gap - int(both[-1]) - 1) if len(both) else None
-    for one in np.flatnonzero(left[:gap - 1])[::-1].tolist():
-        if 3 * one < gap:
-            return None
-        if pair := _complement(left, gap - one, 2):
-            return (one, *pair)
-    return None
-
-
-def _exact(left: np.ndarray, room: int) -> Plan:
-    """Combinations that fill a sequence to the last token; lowers ``left``."""
+        if gap <= most and left[gap]:
+            yield (gap,)
+        return
+    longest, shortest = min(most, gap - parts + 1), -(-gap // parts)
+    lengths = np.arange(longest, shortest - 1, -1)
+    for one in lengths[(left[lengths] > 0) & (sums[parts - 2][gap - lengths] > 0)].tolist():
+        if left[one]:
+            for rest in _complements(left, sums, gap - one, parts - 1, one):
+                yield (one, *rest)
+
+
+def _exact(left: np.ndarray, room: int, most_parts: int) -> Plan:
+    """Combinations that fill a sequence to the last token; lowers ``left``.
+
+    The longest piece's gap is filled with one other length, or up to ``most_parts``."""
     plan: Plan = [((room,), int(left[room]))] if left[room] else []
     left[room] = 0
-    for parts in (1, 2, 3):
+    for parts in range(1, most_parts + 1):
+        sums = _sums(left)
         for length in range(room - 1, room // (parts + 1) - 1, -1):
-            while left[length]:
-                left[length] -= 1  # the piece whose gap is filled
-                rest = _complement(left, room - length, parts)
-                left[length] += 1
-                if rest is None:
-                    break
+            if not left[length]:
+                continue
+            for rest in _complements(left, sums, room - length, parts, length):
                 needed = Counter((length, *rest))
                 times = min(int(left[x]) // n for x, n in needed.items())
-                if not times:  # a length would be used more often than it is there
+                if times:
+                    for x, n in needed.items():
+                        left[x] -= n * times
+                    plan.append(((length, *rest), times))
+                if not left[length]:
                     break
-                for x, n in needed.items():
-                    left[x] -= n * times
-                plan.append(((length, *rest), times))
     return plan
 
 
@@ -97,14 +110,18 @@ def _best_fit(left: np.ndarray, room: int) -> Plan:
 
 
 def packing_plan(counts: dict[int, int], room: int) -> Plan:
-    """Combinations of lengths and how many sequences hold each of them."""
-    left = np.zeros(room + 1, np.int64)
-    for length, count in counts.items():
-        left[length] = count
-    plain = _best_fit(left.copy(), room)
-    exact = _exact(left, room)
-    exact += _best_fit(left, room)
-    return min(exact, plain, key=lambda plan: sum(times for _, times in plan))
+    """Combinations of lengths and how many sequences hold each of them.
+
+    Filling gaps with pairs and triples can use up short pieces that would fit better
+    beside what is left, so the fewest sequences count, whether gaps were filled with up
+    to three, two or one length."""
+    plans = []
+    for most_parts in (3, 2, 1):
+        left = np.zeros(room + 1, np.int64)
+        for length, count in counts.items():
+            left[length] = count
+        plans.append(_exact(left, room, most_parts) + _best_fit(left, room))
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, room: int

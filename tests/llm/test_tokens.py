@@ -88,3 +88,11 @@ def test_plans_use_every_length_and_fill_gaps():
                 used[length] = used.get(length, 0) + times
         assert used == counts
     assert sum(t for _, t in packing_plan({40: 5, 20: 5, 4: 5, 64: 2, 63: 1, 1: 1}, 64)) == 8
+
+
+def test_short_pieces_are_kept_for_gaps_that_need_them():
+    counts = {length: 7 for length in range(1, 65)}
+    total = sum(length * n for length, n in counts.items())
+    assert sum(times for _, times in packing_plan(counts, 64)) == -(-total // 64)
+    # Filling 33's gap with 20 and 11 would leave 53 and 44 without their best partners.
+    assert sum(times for _, times in packing_plan({33: 1, 20: 1, 11: 1, 53: 1, 44: 1}, 64)) == 3
