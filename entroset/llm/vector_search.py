@@ -1,9 +1,10 @@
 """Exact nearest vectors by integer inner product, with block-wise pruning.
 
-The candidates are read in blocks.  The largest and smallest value of every
+The candidates are read in blocks of similar vectors.  The largest and smallest value of every
 component in a block bound the score that any of its vectors can reach.  Each
 query visits blocks from the highest bound down and stops when no bound reaches
-its k-th best score, so most blocks are never scored and no result is lost.
+its k-th best score, so no result is lost.  How many blocks are left out depends on the
+vectors: most of them if vectors form clusters, none if they point anywhere.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .storage import stored
+
 #: Queries searched for in one pass over the candidates.
 QUERY_ROWS = 1 << 14
 BLOCK_ROWS = 512
@@ -44,17 +47,29 @@ def _products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return queries @ rows.T
 
 
+def _by_likeness(rows: np.ndarray, block_rows: int) -> np.ndarray:
+    """An order of the rows in which those nearest to the same one of some rows follow each other.
+
+    Those rows are spread evenly over all, one for each block; whichever they are, only the
+    number of blocks left out later depends on them."""
+    centres = rows[::block_rows].astype(np.float64)
+    half = (centres * centres).sum(axis=1) / 2
+    return np.argsort(np.argmax(rows.astype(np.float64) @ centres.T - half, axis=1), kind="stable")
+
+
 class TopScores:
     """The k best candidates seen so far for every query."""
 
     def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
         self.query_ids, self._queries, self._k = query_ids, queries, k
         self._high, self._low = np.maximum(queries, 0), np.minimum(queries, 0)
+        self.n_scored = 0
         self.scores = np.full((len(queries), k), _LEAST)
         self.ids = np.full((len(queries), k), np.iinfo(np.int64).max)
 
     def _score(self, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
         scores = _products(self._queries[queries], rows)
+        self.n_scored += scores.size
         scores[self.query_ids[queries][:, None] == ids] = _LEAST
         kth = self.scores[queries, -1]
         if scores.shape[1] > self._k:
@@ -74,6 +89,8 @@ class TopScores:
 
     def visit(self, ids: np.ndarray, rows: np.ndarray, block_rows: int = BLOCK_ROWS) -> None:
         """Score candidates, a block at a time, as far as their bounds demand."""
+        order = _by_likeness(rows, block_rows)
+        ids, rows = ids[order], rows[order]
         starts = range(0, len(rows), block_rows)
         tops = np.array([rows[s:s + block_rows].max(axis=0) for s in starts])
         floors = np.array([rows[s:s + block_rows].min(axis=0) for s in starts])
@@ -116,6 +133,7 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5, scale: int = 256,
               .where("vec_id is not null and size(embedding) > 0")
               .where(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
               .groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+    usable = stored(usable, "vectors")  # read once for the queries and once for each block of them
     queries = usable.where(is_query)
     blocks = ceil(queries.count() / query_rows) or 1
     found = None

@@ -1,9 +1,10 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
-from entroset.llm.vector_search import top_k
+from entroset.llm.vector_search import TopScores, top_k
 
 
 def brute_force(rows, k):
@@ -35,3 +36,17 @@ def test_few_rows(spark):
     rows = [(0, [1.0]), (0, [1.0]), (3, [-1.0])]
     assert [tuple(r) for r in top_k(spark.createDataFrame(rows, schema), "vec_id % 5 = 0").collect()] == [
         (0, 1, 3, -65536)]
+
+
+def test_blocks_of_other_clusters_are_not_scored():
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(20, 16)) * 200
+    rows = np.floor(centres[rng.integers(0, 20, 8000)] + rng.normal(size=(8000, 16)) * 5).astype(np.int64)
+    ids = np.arange(8000)
+    top = TopScores(ids[::50], rows[::50], 5)
+    for start in range(0, 8000, 4000):
+        top.visit(ids[start:start + 4000], rows[start:start + 4000], 50)
+    assert top.n_scored < 0.3 * 160 * 8000
+    for query, found, scores in zip(ids[::50].tolist(), top.ids, top.scores):
+        expected = sorted((-s, i) for i, s in enumerate((rows @ rows[query]).tolist()) if i != query)[:5]
+        assert list(zip((-scores).tolist(), found.tolist())) == expected
