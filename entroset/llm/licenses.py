@@ -2,9 +2,9 @@
 
 Lines, pairs of lines and stretches as long as a statement are compared with
 known licence statements by the cosine of sparse TF-IDF vectors, and whole files
-with full licence texts.  A file that consists mostly of what was recognised is a
-licence file and speaks for its folder; a file without a statement of its own
-takes the licence of the nearest folder above it that has one.  Everything is
+with full licence texts.  A file that is named like a licence file and consists
+mostly of what was recognised speaks for its folder; a file without a statement of
+its own takes the licence of the nearest folder above it that has one.  Everything is
 DataFrame expressions.
 """
 
@@ -48,6 +48,12 @@ STATEMENTS = [
 #: Statements of so many words are found inside lines too; shorter ones there are mostly talk about a licence.
 LONG_STATEMENT = 15
 
+#: Names of files that give the licence of their folder, such as LICENSE, COPYING.LESSER and MIT-LICENSE.txt.
+LICENSE_FILE_NAMES = r"(.*[-_.])?(un)?(licen[cs]es?|copying|copyright)([-_.].*)?"
+
+#: Endings of program files, which only speak for themselves even where their names are like those above.
+PROGRAM_FILE_NAMES = r".*\.(py|js|ts|java|c|h|cc|cpp|hpp|cs|go|rs|rb|php|pl|sh|sql|scala|kt|swift|css)"
+
 
 def full_texts() -> list[tuple[str, str]]:
     """Names and full texts of common licences."""
@@ -65,8 +71,8 @@ def file_licenses(files: DataFrame, statements: list[tuple[str, str]] = STATEMEN
     """The licence of every file of ``files`` (path, text).
 
     Returns path, license, similarity and stated_in: the file itself, or the
-    licence file of the nearest folder above.  A file is a licence file if it is
-    like a full licence text, or if a statement makes up at least
+    licence file of the nearest folder above.  A file is a licence file if it has
+    such a name and is like a full licence text, or if a statement makes up at least
     ``license_file_share`` of its words.  Without any statement, all three are
     null.  Among equally good statements the first licence by name counts, and
     among licence files of one folder the best, then the first by path.  Null and
@@ -162,7 +168,9 @@ def file_licenses(files: DataFrame, statements: list[tuple[str, str]] = STATEMEN
     own = own.select("path", "best.license", (-F.col("best.minus")).alias("similarity"), "share")
 
     folder = F.regexp_replace("path", "/?[^/]*$", "")
-    folders = (own.where(F.col("share") >= license_file_share).groupBy(folder.alias("folder"))
+    name = F.lower(F.element_at(F.split("path", "/"), -1))
+    speaks = name.rlike(f"^({LICENSE_FILE_NAMES})$") & ~name.rlike(f"^({PROGRAM_FILE_NAMES})$")
+    folders = (own.where(speaks & (F.col("share") >= license_file_share)).groupBy(folder.alias("folder"))
                .agg(F.min(F.struct((-F.col("similarity")).alias("minus"), "path", "license")).alias("best"))
                .select("folder", F.struct("best.license", (-F.col("best.minus")).alias("similarity"),
                                           F.col("best.path").alias("stated_in")).alias("given")))

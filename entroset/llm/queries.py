@@ -11,6 +11,7 @@ from ..sources.tables import read_table
 from .alignment import aligned_tokens, with_link_counts
 from .contamination import contamination
 from .fingerprints import similar_documents
+from .licenses import file_licenses
 from .near_duplicates import near_duplicates
 from .packing import pack
 from .repeated_passages import without_repeated_passages
@@ -32,6 +33,17 @@ def documents_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_documents(read_table(spark, data_dir, "documents"))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document states.
+
+    Documents have no folders or file names, so each is a file that speaks for itself
+    alone.  Returns doc_id, license, similarity and stated_in, a row for each id."""
+    documents = read_table(spark, data_dir, "documents")
+    found = file_licenses(documents.select(F.col("doc_id").cast("string").alias("path"), "text"))
+    return found.select(F.col("path").cast("long").alias("doc_id"), "license", "similarity",
+                        F.col("stated_in").cast("long").alias("stated_in"))
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies inside ten-word passages of the benchmark.
 
