@@ -27,11 +27,13 @@ def labelled_rows(inp: MiningInput, labels: DataFrame, key: str) -> DataFrame:
 
 
 def _with_cells(rows: DataFrame, sets: dict[str, list], key_type: T.DataType) -> DataFrame:
-    """Rows with the cell of their label's set as ``mask``."""
+    """Rows with the cell of their label's set as ``mask``.
+
+    The sets go to the rows: dealt by label, all rows would meet in as many tasks as there are labels."""
     width = max((len(s) for s in sets.values()), default=0)
     chosen = rows.sparkSession.createDataFrame(list(sets.items()), T.StructType([
         T.StructField("label", T.StringType()), T.StructField("chosen", T.ArrayType(key_type))]))
-    return rows.join(chosen, "label").withColumn("mask", cell_key(F.col("keys"), F.col("chosen"), width))
+    return rows.join(F.broadcast(chosen), "label").withColumn("mask", cell_key(F.col("keys"), F.col("chosen"), width))
 
 
 def label_information(rows: DataFrame, sets: dict[str, list], key_type: T.DataType) -> dict[str, tuple[int, float, float]]:
