@@ -14,6 +14,7 @@ from ..functions.entropy import SCORE_DIGITS, score, xlogx
 from ..functions.masks import cell_key
 from ..session import freeze
 from .mining import MiningInput
+from .text import sized_side
 
 
 def labelled_rows(inp: MiningInput, labels: DataFrame, key: str) -> DataFrame:
@@ -53,9 +54,12 @@ def label_information(rows: DataFrame, sets: dict[str, list], key_type: T.DataTy
 
 
 def _most_informative(rows: DataFrame, sets: dict[str, list], key_type: T.DataType) -> dict[str, tuple]:
-    """Of the features that rows hold, the one that adds most to each label's set: (key, what it adds)."""
+    """Of the features that rows hold, the one that adds most to each label's set: (key, what it adds).
+
+    There are far fewer cells than counts of features in them, so cells are broadcast to the counts
+    unless labels have very many values."""
     masked = _with_cells(rows, sets, key_type)
-    parent = masked.groupBy("label", "mask", "value").agg(F.count(F.lit(1)).alias("c"))
+    parent = freeze(masked.groupBy("label", "mask", "value").agg(F.count(F.lit(1)).alias("c")))
     held = (masked.select("label", "mask", "value", F.explode(F.array_except("keys", "chosen")).alias("key"))
             .groupBy("label", "mask", "value", "key").agg(F.count(F.lit(1)).alias("c1")))
 
@@ -63,10 +67,10 @@ def _most_informative(rows: DataFrame, sets: dict[str, list], key_type: T.DataTy
         return xlogx(c) - xlogx(c1) - xlogx(c - c1)
     sizes = parent.groupBy("label", "mask").agg(F.sum("c").alias("of_mask"))
     total = parent.groupBy("label").agg(F.sum("c").alias("n"))
-    joint = (held.join(parent, ["label", "mask", "value"]).groupBy("label", "mask", "key")
+    joint = (held.join(sized_side(parent), ["label", "mask", "value"]).groupBy("label", "mask", "key")
              .agg(F.sum("c1").alias("c1"), F.sum(split(F.col("c"), F.col("c1"))).alias("joint")))
-    added = (joint.join(sizes, ["label", "mask"]).groupBy("label", "key")
-             .agg(F.sum(split(F.col("of_mask"), F.col("c1")) - F.col("joint")).alias("s")).join(total, "label")
+    added = (joint.join(sized_side(sizes), ["label", "mask"]).groupBy("label", "key")
+             .agg(F.sum(split(F.col("of_mask"), F.col("c1")) - F.col("joint")).alias("s")).join(F.broadcast(total), "label")
              .select("label", "key", (F.col("s") / F.col("n")).alias("added")))
     best = added.groupBy("label").agg(F.min(F.struct((-score(F.col("added"))).alias("o"), "key", "added")).alias("b"))
     return {r["label"]: (r["b"]["key"], r["b"]["added"]) for r in best.collect()}
