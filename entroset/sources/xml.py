@@ -1,9 +1,10 @@
 """XML article records: well-formedness and ``text`` element extraction.
 
-Each record is parsed on its own by a conforming XML parser inside an
-Arrow-batched pandas UDF, so a malformed record (cut off, unbalanced, an
-undeclared entity or namespace prefix) is flagged instead of stopping the run
-or truncating its text.  Every element whose local name is ``text`` (any
+Each record is parsed on its own by a conforming XML parser, so a malformed
+record (cut off, unbalanced, an undeclared entity or namespace prefix) is
+flagged instead of stopping the run or truncating its text.  Records go to
+Python in small pickled batches: an Arrow batch holds thousands of records, and
+with their texts as many times over in each worker's memory.  Every element whose local name is ``text`` (any
 prefix, any depth) yields its whole character content with entities decoded
 and CDATA included; a ``text``-like string inside CDATA is not an element.
 """
@@ -12,11 +13,9 @@ from __future__ import annotations
 
 import xml.etree.ElementTree as ET
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 PARSED_SCHEMA = T.StructType([
     T.StructField("well_formed", T.BooleanType()),
@@ -39,13 +38,10 @@ def text_elements(record: str) -> list[str] | None:
     return out
 
 
-@pandas_udf(PARSED_SCHEMA)
-def parse_records(xml: pd.Series) -> pd.DataFrame:
-    texts = [None if x is None else text_elements(x) for x in xml]
-    return pd.DataFrame({
-        "well_formed": [t is not None for t in texts],
-        "texts": texts,
-    })
+@F.udf(PARSED_SCHEMA, useArrow=False)
+def parse_records(xml: str | None) -> tuple[bool, list[str] | None]:
+    texts = None if xml is None else text_elements(xml)
+    return texts is not None, texts
 
 
 REVISIONS_SCHEMA = T.StructType([
@@ -78,11 +74,9 @@ def page_revisions(record: str) -> tuple[int | None, list[dict]] | None:
         for e in root.iter() if _local(e) == "revision"]
 
 
-@pandas_udf(REVISIONS_SCHEMA)
-def parse_revisions(xml: pd.Series) -> pd.DataFrame:
-    found = [None if x is None else page_revisions(x) for x in xml]
-    return pd.DataFrame({"page_id": pd.array([f[0] if f else None for f in found], "Int64"),
-                         "revisions": [f[1] if f else None for f in found]})
+@F.udf(REVISIONS_SCHEMA, useArrow=False)
+def parse_revisions(xml: str | None) -> tuple[int | None, list[dict] | None]:
+    return (None if xml is None else page_revisions(xml)) or (None, None)
 
 
 def parse_dump(dump: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from entroset.plans import baskets, corpus, requests, sizing, text_files
+from entroset.sources import xml
 from entroset.sources.state import load_state
 from entroset.sources.tables import read_table
 
@@ -79,3 +80,10 @@ def test_estimates_within_allowed_error(spark, data_root):
     assert len(top) == 50
     for r in top:
         assert r["n_est"] == exact[r["word"]]
+
+
+@pytest.mark.parametrize("parser", [xml.parse_records, xml.parse_revisions])
+def test_records_reach_the_parser_in_small_batches(spark, parser):
+    """Arrow batches hold thousands of records, which made workers grow with the dump."""
+    parsed = spark.range(5000, numPartitions=1).select(parser(F.lit("<page/>")).alias("p"))
+    assert "ArrowEvalPython" not in parsed._jdf.queryExecution().toString()
