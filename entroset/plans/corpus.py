@@ -31,14 +31,14 @@ CORPUS_ORDER = ["dump_file", "byte_offset", "text_no"]
 
 # ------------------------------------------------------------- extraction
 
-def parse(dump: DataFrame) -> DataFrame:
-    """Parse every distinct record once; records are spread over the cluster
+def parse(dump: DataFrame, keys: list[str] = ["record_id"]) -> DataFrame:
+    """Parse every distinct record (by ``keys``) once; records are spread over the cluster
     before the (Python) parser runs, and replays are dropped afterwards."""
     raw = spread(dump.select("record_id", "dump_file", "byte_offset", "page_id", "xml"))
     parsed = raw.withColumn("_p", xml_source.parse_records(F.col("xml"))).select(
         "record_id", "dump_file", "byte_offset", "page_id",
         F.col("_p.well_formed").alias("well_formed"), F.col("_p.texts").alias("texts"))
-    return parsed.dropDuplicates(["record_id"])
+    return parsed.dropDuplicates(keys)
 
 
 def parsed_dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,18 +246,24 @@ def mine_two_phase_articles(spark: SparkSession, data_dir: str, k: int = 3, n_sp
     return set_frame(spark, out["itemset"], out["entropy"], _labels(res, out["itemset"]).get)
 
 
-def extend_vocabulary_of(old: DataFrame, tx: DataFrame) -> DataFrame:
-    """Old features keep their ranks; unseen words of ``tx`` are ranked after
-    them by first appearance in corpus order.  Returns item, rank, is_new."""
+def new_words(old: DataFrame, tx: DataFrame) -> DataFrame:
+    """Words of ``tx`` that are not in ``old``, ranked after its features by first
+    appearance in corpus order: item, rank, first_dump_file."""
     n_old = old.count()
     occ = tx.select(*DOC_KEYS, F.posexplode("items").alias("pos", "item"))
     new = (
         occ.join(old.select("item"), "item", "left_anti")
         .groupBy("item").agg(F.min(F.struct("dump_file", "byte_offset", "text_no", "pos")).alias("first"))
     )
-    ranked = with_dense_index(new, ["first"], "_i")
+    return with_dense_index(new, ["first"], "_i").select(
+        "item", (F.col("_i") + n_old).alias("rank"), F.col("first.dump_file").alias("first_dump_file"))
+
+
+def extend_vocabulary_of(old: DataFrame, tx: DataFrame) -> DataFrame:
+    """Old features keep their ranks; unseen words of ``tx`` are ranked after
+    them by first appearance in corpus order.  Returns item, rank, is_new."""
     return old.select("item", "rank", F.lit(False).alias("is_new")).unionByName(
-        ranked.select("item", (F.col("_i") + n_old).alias("rank"), F.lit(True).alias("is_new")))
+        new_words(old, tx).select("item", "rank", F.lit(True).alias("is_new")))
 
 
 def extend_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,54 +370,46 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 VOCAB_SCHEMA = T.StructType([
     T.StructField("item", T.StringType()), T.StructField("rank", T.LongType()),
-    T.StructField("first_dump_file", T.StringType()), T.StructField("batch", T.StringType()),
+    T.StructField("first_dump_file", T.StringType()), T.StructField("after", T.LongType()),
 ])
 
 
 def clean_incremental(dump: DataFrame, word_lists: DataFrame, out_dir: str,
                       min_items: int = 1, stop_after: int | None = None) -> DataFrame:
-    """Clean dump files one at a time in name order, resumable.
-
-    Every finished file is recorded in ``out_dir/progress``; a restart skips
-    finished files.  A file's transactions go to their own folder, written in
-    overwrite mode, and its new vocabulary rows to their own partition, so
-    redoing an unfinished file replaces its partial output: nothing is written
-    twice or lost.  New words are ranked after all earlier ones in corpus
+    """Clean dump files in name order, resumable.
+
+    Files are cleaned in groups, each as large as all files finished before it and
+    at least one.  So a few passes clean any number of files, and a stop costs no
+    more than what is finished already.  Finished files are recorded in
+    ``out_dir/progress``; a restart skips them.  What a group writes (transactions
+    in a folder for each file, malformed records, new vocabulary rows) goes to
+    folders named ``after=`` and the number of files finished before it, in overwrite
+    mode, so redoing an unfinished group replaces its partial output: nothing is
+    written twice or lost.  New words are ranked after all earlier ones in corpus
     order.  ``stop_after`` stops after that many files (to test restarts).
     Returns the vocabulary so far: item, rank, first_dump_file.
     """
     spark = dump.sparkSession
     dictionary = line_sources.word_list(word_lists, "dictionary")
     stopwords = line_sources.word_list(word_lists, "stopwords")
-    files = [r["dump_file"] for r in dump.select("dump_file").distinct().orderBy("dump_file").collect()]
     progress_path, vocab_path = f"{out_dir}/progress", f"{out_dir}/vocabulary"
     done = {r["dump_file"] for r in _read_or_empty(spark, progress_path, PROGRESS_SCHEMA).collect()}
-    processed = 0
-    for f in files:
-        if f in done:
-            continue
-        if stop_after is not None and processed >= stop_after:
-            break
-        vocab = _read_or_empty(spark, vocab_path, VOCAB_SCHEMA).where(F.col("batch").isin(list(done) or [""]))
-        parsed = parse(dump.where(F.col("dump_file") == f))
-        quarantine(parsed, f"{out_dir}/quarantine/{_safe(f)}")
+    waiting = sorted({r["dump_file"] for r in dump.select("dump_file").distinct().collect()} - done)[:stop_after]
+    n_done = len(done)
+
+    def vocabulary() -> DataFrame:
+        return _read_or_empty(spark, vocab_path, VOCAB_SCHEMA).where(F.col("after") < n_done)
+    while waiting:
+        group, waiting = waiting[:max(1, n_done)], waiting[max(1, n_done):]
+        part = f"after={n_done}"
+        parsed = freeze(parse(dump.where(F.col("dump_file").isin(group)), ["dump_file", "record_id"]))
+        quarantine(parsed, f"{out_dir}/quarantine/{part}")
         tx = freeze(clean_documents(xml_source.article_texts(parsed), dictionary, stopwords, min_items))
-        text_io.write_transactions(tx, f"{out_dir}/transactions/{_safe(f)}", order=CORPUS_ORDER)
-        n_old = vocab.count()
-        old = vocab.select("item", "rank")
-        ext = extend_vocabulary_of(old if n_old else spark.createDataFrame([], "item string, rank bigint"), tx)
-        new = ext.where("is_new").select("item", "rank", F.lit(f).alias("first_dump_file"), F.lit(f).alias("batch"))
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(vocab_path))
-        spark.createDataFrame([(f,)], PROGRESS_SCHEMA).write.mode("append").parquet(progress_path)
-        done.add(f)
-        processed += 1
-    vocab = _read_or_empty(spark, vocab_path, VOCAB_SCHEMA).where(F.col("batch").isin(list(done) or [""]))
-    return vocab.select("item", "rank", "first_dump_file")
-
-
-def _safe(name: str) -> str:
-    return "".join(c if c.isalnum() or c in "._-" else "_" for c in name)
+        text_io.write_transactions(tx, f"{out_dir}/transactions/{part}", order=CORPUS_ORDER, folders="dump_file")
+        new_words(vocabulary(), tx).write.mode("overwrite").parquet(f"{vocab_path}/{part}")
+        spark.createDataFrame([(f,) for f in group], PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(progress_path)
+        n_done += len(group)
+    return vocabulary().select("item", "rank", "first_dump_file")
 
 
 def clean_corpus_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

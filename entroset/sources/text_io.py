@@ -27,15 +27,17 @@ def _ordered(df: DataFrame, order: list[str]) -> DataFrame:
 
 
 def write_lines(df: DataFrame, value: Column, path: str, mode: str = "overwrite",
-                order: list[str] | None = None) -> None:
+                order: list[str] | None = None, folders: str | None = None) -> None:
     """Write one ``value`` per line under folder ``path`` (``overwrite`` or
-    ``append``); with ``order`` the lines follow those columns."""
+    ``append``); with ``order`` the lines follow those columns.  ``folders``, the
+    first of them, gives each of its values a folder of its own."""
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be overwrite or append, got {mode!r}")
     out = df.select(*(order or []), value.alias("value"))
     if order:
         out = _ordered(out, order)
-    out.select("value").write.mode(mode).option("lineSep", LINE_SEP).text(path)
+    kept = [folders] if folders else []
+    out.select("value", *kept).write.mode(mode).option("lineSep", LINE_SEP).partitionBy(*kept).text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -77,10 +79,10 @@ def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame
 
 
 def write_transactions(tx: DataFrame, path: str, mode: str = "overwrite",
-                       items: str = "items", order: list[str] | None = None) -> None:
+                       items: str = "items", order: list[str] | None = None, folders: str | None = None) -> None:
     """Transactions as space-joined items, one per line; an empty transaction
     is an empty line."""
-    write_lines(tx, F.array_join(items, " "), path, mode, order)
+    write_lines(tx, F.array_join(items, " "), path, mode, order, folders)
 
 
 def read_transaction_folder(spark: SparkSession, path: str) -> DataFrame:

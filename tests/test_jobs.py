@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from entroset.plans import baskets, corpus, requests, sizing, text_files
-from entroset.sources import xml
+from entroset.sources import text_io, xml
 from entroset.sources.state import load_state
 from entroset.sources.tables import read_table
 
@@ -37,6 +37,19 @@ def test_incremental_cleaning_matches_batch_vocabulary(spark, sf_small):
     assert got == batch
 
 
+def test_incremental_cleaning_takes_a_few_passes(spark, sf_small):
+    dump, words = read_table(spark, sf_small, "wiki_dump"), read_table(spark, sf_small, "word_lists")
+    out = tempfile.mkdtemp(prefix="entroset-incr-")
+    corpus.clean_incremental(dump, words, out)
+    files = sorted(r[0] for r in dump.select("dump_file").distinct().collect())
+    n_passes = spark.read.parquet(f"{out}/vocabulary").select("after").distinct().count()
+    assert len(files) > 3 and n_passes <= (len(files) - 1).bit_length() + 1
+    tx = corpus.clean_corpus_job(dump, words, f"{out}/at-once").tx.orderBy(*corpus.CORPUS_ORDER).collect()
+    for file in files:
+        lines = text_io.read_ordered_lines(spark, f"{out}/transactions/*/dump_file={file}").orderBy("line_no").collect()
+        assert [r["value"] for r in lines] == [" ".join(r["items"]) for r in tx if r["dump_file"] == file]
+
+
 def test_greedy_resumes_from_saved_trace(spark, sf_small, data_root):
     path = tempfile.mkdtemp(prefix="entroset-trace-") + "/trace"
     first = baskets.mine_greedy_baskets(spark, sf_small, k=3, state_path=path).collect()
