@@ -210,11 +210,10 @@ def encode_corpus_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus order."""
     res = _clean(spark, data_dir, "corpus-matrix")
     width = res.vocab.count()
-    enc = cells.encode(res.tx, res.vocab.select("item", "rank"), DOC_KEYS, width)
-    out = enc.select(*DOC_KEYS, cells.bits_string(F.col("keys"), width).alias("bits"))
-    frozen = freeze(out)
-    text_io.write_binary_matrix(frozen, work_path(spark, "corpus-matrix-text"), order=CORPUS_ORDER)
-    return frozen.select("record_id", "text_no", "bits")
+    enc = freeze(cells.encode(res.tx, res.vocab.select("item", "rank"), DOC_KEYS, width).select(*DOC_KEYS, "keys"))
+    bits = cells.bits_string(F.col("keys"), width)
+    text_io.write_binary_matrix(enc, work_path(spark, "corpus-matrix-text"), order=CORPUS_ORDER, bits=bits)
+    return enc.select("record_id", "text_no", bits.alias("bits"))
 
 
 def article_mining_input(res: CleanResult) -> mining.MiningInput:

@@ -27,17 +27,17 @@ def _ordered(df: DataFrame, order: list[str]) -> DataFrame:
 
 
 def write_lines(df: DataFrame, value: Column, path: str, mode: str = "overwrite",
-                order: list[str] | None = None, folders: str | None = None) -> None:
+                order: list[str] | None = None, folders: str | None = None,
+                compression: str = "none") -> None:
     """Write one ``value`` per line under folder ``path`` (``overwrite`` or
     ``append``); with ``order`` the lines follow those columns.  ``folders``, the
     first of them, gives each of its values a folder of its own."""
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be overwrite or append, got {mode!r}")
-    out = df.select(*(order or []), value.alias("value"))
-    if order:
-        out = _ordered(out, order)
     kept = [folders] if folders else []
-    out.select("value", *kept).write.mode(mode).option("lineSep", LINE_SEP).partitionBy(*kept).text(path)
+    # Lines are made after the rows are in order: they can be much longer than what they are made of.
+    out = (_ordered(df, order) if order else df).select(value.alias("value"), *kept)
+    out.write.mode(mode).option("lineSep", LINE_SEP).option("compression", compression).partitionBy(*kept).text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -96,9 +96,12 @@ def write_vocabulary(vocab: DataFrame, path: str, mode: str = "overwrite") -> No
     write_lines(vocab, F.col("item"), path, mode, order=["rank"])
 
 
-def write_binary_matrix(encoded: DataFrame, path: str, order: list[str], mode: str = "overwrite") -> None:
-    """One undelimited 0/1 string (column ``bits``) per line, in ``order``."""
-    write_lines(encoded, F.col("bits"), path, mode, order=order)
+def write_binary_matrix(encoded: DataFrame, path: str, order: list[str], mode: str = "overwrite",
+                        bits: Column | None = None) -> None:
+    """One undelimited 0/1 string (``bits``, or the column of that name) per line, in ``order``.
+
+    Nearly all of a wide matrix is zeros, so the text files are compressed (gzip)."""
+    write_lines(encoded, F.col("bits") if bits is None else bits, path, mode, order=order, compression="gzip")
 
 
 def write_itemsets(itemsets: DataFrame, path: str, mode: str = "overwrite") -> None:

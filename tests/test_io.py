@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -34,3 +35,11 @@ def test_vocabulary_reads_back_in_rank_order(spark):
     back = text_io.read_ordered_lines(spark, out).orderBy("line_no").collect()
     assert [r["value"] for r in back] == [f"w{1000 - i}" for i in range(500)]
     assert [r["line_no"] for r in back] == list(range(1, 501))
+
+
+def test_wide_matrix_takes_little_room(spark):
+    rows = spark.range(50).select("id", F.concat(F.repeat(F.lit("0"), F.lit(20_000)), F.lit("1")).alias("bits"))
+    path = tempfile.mkdtemp(prefix="entroset-matrix-") + "/matrix"
+    text_io.write_binary_matrix(rows, path, order=["id"])
+    assert sum(f.stat().st_size for f in Path(path).glob("part-*")) < 100_000
+    assert [r["value"] for r in text_io.read_lines(spark, path).collect()] == ["0" * 20_000 + "1"] * 50
