@@ -72,14 +72,24 @@ def take_in(tx: DataFrame, name: str, features: DataFrame, k: int, folder: str)
     return best
 
 
+def merged_counts(spark: SparkSession, state: dict, proposed: list[list]) -> DataFrame:
+    """The stored counts of ``proposed`` prefixes over the current splits: grp (the prefix's place), mask, key, c1.
+
+    The short lists of splits and prefixes are sent to the counts, which never leave the executors."""
+    places = spark.createDataFrame([(state["prefixes"].index(p), i) for i, p in enumerate(proposed)], "grp int, place int")
+    current = spark.createDataFrame([(n, s["version"]) for n, s in state["splits"].items()], "split string, version int")
+    counts = spark.read.parquet(*state["counts"]).join(F.broadcast(current), ["split", "version"])
+    return (counts.join(F.broadcast(places), "grp")
+            .groupBy(F.col("place").alias("grp"), "mask", "key").agg(F.sum("n").alias("c1")))
+
+
 def _best(spark: SparkSession, state: dict, inp: mining.MiningInput) -> dict:
     splits, n_rows = state["splits"], sum(s["n"] for s in state["splits"].values())
     proposed = mining.distinct_sets(s["prefix"] for s in splits.values())
-    places = spark.createDataFrame([(state["prefixes"].index(p), i) for i, p in enumerate(proposed)], "grp int, place int")
-    current = spark.createDataFrame([(n, s["version"]) for n, s in splits.items()], "split string, version int")
-    merged = (spark.read.parquet(*state["counts"]).join(current, ["split", "version"]).join(places, "grp")
-              .groupBy(F.col("place").alias("grp"), "mask", "key").agg(F.sum("n").alias("c1")))
+    merged = merged_counts(spark, state, proposed)
     parent = merged.where("key is null").select("grp", "mask", F.col("c1").alias("c"))
+    if len(proposed) << max(map(len, proposed)) <= mining.PARENT_COLLECT_ROWS:
+        parent = F.broadcast(parent)
     counts = merged.where("key is not null").withColumn("n", F.lit(n_rows).cast("long"))
     best = mining.pick_best_set(mining.proposals_from_counts(proposed, counts, parent, inp.lowest_unused))
     return {"n_rows": n_rows, "itemset": best["itemset"], "entropy": best["entropy"]}

@@ -6,6 +6,7 @@ import pytest
 
 import brute
 from entroset.operators import incremental
+from entroset.sources.state import load_state
 
 
 def test_each_arrival_equals_mining_in_one_go(spark, tmp_path):
@@ -33,3 +34,21 @@ def test_each_arrival_equals_mining_in_one_go(spark, tmp_path):
     assert set(incremental.finished_splits(spark, str(tmp_path / "state"))) == set("abcd")
     with pytest.raises(ValueError):
         deliver("a", k=9)
+
+
+def test_stored_counts_are_not_collected_for_a_broadcast(spark, tmp_path):
+    features = spark.createDataFrame([(i,) for i in range(4)], "key long")
+    for name in "ab":
+        rows = spark.createDataFrame([(i, [i % 3]) for i in range(9)], "tid long, keys array<bigint>")
+        incremental.take_in(rows, name, features, 2, str(tmp_path))
+    state = load_state(spark, str(tmp_path))
+    merged = incremental.merged_counts(spark, state, state["prefixes"])
+    depth = None  # of the broadcast whose inputs are being read
+    for line in merged._jdf.queryExecution().executedPlan().toString().splitlines():
+        at = len(line) - len(line.lstrip(" :+-"))
+        if depth is not None and at <= depth:
+            depth = None
+        if "BroadcastExchange" in line:
+            depth = at
+        assert depth is None or "FileScan" not in line
+    assert "BroadcastExchange" in merged._jdf.queryExecution().executedPlan().toString()
