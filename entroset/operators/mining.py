@@ -27,7 +27,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -183,7 +183,7 @@ PIVOT_LITERALS = 4096
 
 def _score_extensions(rows: DataFrame, n_groups: int, prefix_len: int,
                       known_h: dict[int, float] | None = None,
-                      parents: dict[int, dict[int, int]] | None = None) -> dict[int, dict]:
+                      parents: dict[int, dict[int, int]] | None = None, top: int = 1) -> dict[int, dict]:
     """For rows ``(grp, keys, prefix, n)``, per group: the prefix entropy and
     the best observed extension ``(key, entropy, gain)``.
 
@@ -191,7 +191,8 @@ def _score_extensions(rows: DataFrame, n_groups: int, prefix_len: int,
     knows it (greedy rounds carry it forward); otherwise it is computed from
     the parent cells.  ``parents`` (group → mask → rows) are the prefix cells
     when the caller knows them; where the best extension's cells are known
-    they come back as ``after``, the next round's parent cells."""
+    they come back as ``after``, the next round's parent cells.  With a single
+    group, its ``top`` best extensions come back as ``leading`` (key, gain)."""
     masked = with_cells(rows, prefix_len)
     if parents is None and n_groups * (1 << min(prefix_len, 40)) <= PARENT_COLLECT_ROWS:
         parents = {}
@@ -200,12 +201,12 @@ def _score_extensions(rows: DataFrame, n_groups: int, prefix_len: int,
     if parents is not None and prefix_len <= MASK_MEMBERS:
         n_masks = len({m for cs in parents.values() for m in cs})
         if n_masks <= PIVOT_MASKS and n_groups * n_masks <= PIVOT_LITERALS:
-            return _score_by_cell_columns(masked, parents, n_groups, prefix_len, known_h)
-    return _score_by_join(masked, parents, n_groups, known_h)
+            return _score_by_cell_columns(masked, parents, n_groups, prefix_len, known_h, top)
+    return _score_by_join(masked, parents, n_groups, known_h, top)
 
 
 def _score_by_cell_columns(masked: DataFrame, cells: dict[int, dict[int, int]], n_groups: int,
-                           prefix_len: int, known_h: dict[int, float] | None) -> dict[int, dict]:
+                           prefix_len: int, known_h: dict[int, float] | None, top: int) -> dict[int, dict]:
     sizes = {g: sum(cs.values()) for g, cs in cells.items()}
     if known_h is None:
         known_h = {g: (math.log(sizes[g]) - sum(c * math.log(c) for c in cs.values()) / sizes[g]
@@ -230,7 +231,7 @@ def _score_by_cell_columns(masked: DataFrame, cells: dict[int, dict[int, int]],
         "grp", "key", F.coalesce(h_of[F.col("grp")], F.lit(0.0)).alias("h"),
         (term / F.col("n")).alias("gain"), F.array(*counts).alias("counts"))
     scored = scored.withColumn("entropy", F.col("h") + F.col("gain"))
-    result = _best_per_group(scored, n_groups, {g: known_h.get(g, 0.0) for g in cells}, ["counts"])
+    result = _best_per_group(scored, n_groups, {g: known_h.get(g, 0.0) for g in cells}, ["counts"], top)
     bit = 1 << prefix_len
     for g, info in result.items():
         if info["best"] is None or g not in cells:
@@ -247,7 +248,7 @@ def _score_by_cell_columns(masked: DataFrame, cells: dict[int, dict[int, int]],
 
 
 def _score_by_join(masked: DataFrame, cells: dict[int, dict[int, int]] | None, n_groups: int,
-                   known_h: dict[int, float] | None) -> dict[int, dict]:
+                   known_h: dict[int, float] | None, top: int) -> dict[int, dict]:
     if cells is None:
         parent = cells_of(masked)
     else:  # at most PARENT_COLLECT_ROWS cells, counted before
@@ -259,7 +260,7 @@ def _score_by_join(masked: DataFrame, cells: dict[int, dict[int, int]] | None, n
         known_h = dict(map(tuple, group_entropies(parent).collect()))
     h_of = _literal_map(known_h, T.DoubleType())
     scored = scored.withColumn("entropy", F.coalesce(h_of[F.col("grp")], F.lit(0.0)) + F.col("gain"))
-    return _best_per_group(scored, n_groups, known_h)
+    return _best_per_group(scored, n_groups, known_h, top=top)
 
 
 def extension_counts(masked: DataFrame) -> DataFrame:
@@ -285,17 +286,21 @@ def counted_gains(counts: DataFrame, parent: DataFrame) -> DataFrame:
 
 
 def _best_per_group(scored: DataFrame, n_groups: int, prefix_h: dict[int, float],
-                    extra: tuple[str, ...] = ()) -> dict[int, dict]:
+                    extra: tuple[str, ...] = (), top: int = 1) -> dict[int, dict]:
     """The best ``(key, entropy, gain)`` of every group of ``scored``: highest
     rounded entropy, then lowest key; groups with no scored key get None.
-    The ``extra`` columns of each best row come back under ``extra``."""
+    The ``extra`` columns of each best row come back under ``extra``; a single
+    group has its ``top`` best keys and gains under ``leading``."""
     result: dict[int, dict] = {g: {"h": h, "best": None} for g, h in prefix_h.items()}
     if n_groups == 1:
-        top = scored.orderBy(score(F.col("entropy")).desc(), F.col("key").asc()).limit(1).collect()
+        leading = scored.orderBy(score(F.col("entropy")).desc(), F.col("key").asc()).limit(top).collect()
+        best = leading[:1]
+        for r in best:
+            result.setdefault(r["grp"], {"h": 0.0})["leading"] = [(x["key"], x["gain"]) for x in leading]
     else:
         order = [(-score(F.col("entropy"))).alias("neg"), "key", "entropy", "gain", *extra]
-        top = [r["b"] for r in scored.groupBy("grp").agg(F.min(F.struct("grp", *order)).alias("b")).collect()]
-    for r in top:
+        best = [r["b"] for r in scored.groupBy("grp").agg(F.min(F.struct("grp", *order)).alias("b")).collect()]
+    for r in best:
         info = result.setdefault(r["grp"], {"h": 0.0, "best": None})
         info["best"] = (r["key"], r["entropy"], r["gain"])
         info["extra"] = {c: r[c] for c in extra}
@@ -323,6 +328,19 @@ def split_sizes(inp: MiningInput, split: Column) -> dict[int, int]:
     return {r["s"]: r["n"] for r in rows if r["s"] is not None}
 
 
+#: Features that a single search keeps looking at after a round over all of them.
+SHORTLIST = 500
+
+
+def _shortlisted(inp: MiningInput, leading: list[tuple], prefix: list) -> tuple[MiningInput, float]:
+    """The rows with only the ``leading`` features (key, gain) and those of
+    ``prefix``, and a gain that no other feature can exceed from now on."""
+    kept = [key for key, _ in leading[:SHORTLIST]]
+    least = leading[SHORTLIST][1] if len(leading) > SHORTLIST else 0.0
+    table = inp.table.withColumn("keys", F.filter("keys", lambda key: key.isin([*prefix, *kept])))
+    return replace(inp, table=freeze(table)), least + 10.0 ** (1 - SCORE_DIGITS)
+
+
 def greedy_per_split(inp: MiningInput, rounds: int, split: Column | None = None,
                      resume: list[tuple] | None = None, on_round=None) -> list[tuple]:
     """Greedy forward selection run independently inside each split, all
@@ -332,6 +350,10 @@ def greedy_per_split(inp: MiningInput, rounds: int, split: Column | None = None,
     ``resume`` is a trace of finished rounds to continue from, of which at most
     ``rounds`` count; ``on_round`` is
     called with the trace after every round (to persist it).
+
+    A feature never adds more to a longer prefix than to a shorter one.  So a single
+    search over many features goes on with those that added most, and counts all
+    features again only when one of the others could win.
     """
     if inp.n_rows == 0:
         raise ValueError("no transactions to mine")
@@ -354,11 +376,24 @@ def greedy_per_split(inp: MiningInput, rounds: int, split: Column | None = None,
     # rows just to count them.
     cells = ({s: {0: n} for s, n in sizes.items()}
              if done_steps == 0 and len(sizes) <= PARENT_COLLECT_ROWS else None)
+    short, least = None, 0.0
     for step in range(done_steps + 1, rounds + 1):
         if any(len(p) >= inp.n_features for p in prefixes.values()):
             raise ValueError("more rounds than features")
-        rows = _rows_with_prefix_per_split(inp, split, prefixes, sizes)
-        res = _score_extensions(rows, len(sizes), step - 1, known_h=entropy, parents=cells)
+        res = None
+        if short is not None:
+            rows = _rows_with_prefix_per_split(short, split, prefixes, sizes)
+            res = _score_extensions(rows, 1, step - 1, known_h=entropy, parents=cells)
+            if not any(info["best"] and info["best"][2] > least for info in res.values()):
+                res = short = None
+        if res is None:
+            narrow = len(sizes) == 1 and step < rounds and inp.n_features > 4 * SHORTLIST
+            rows = _rows_with_prefix_per_split(inp, split, prefixes, sizes)
+            res = _score_extensions(rows, len(sizes), step - 1, known_h=entropy, parents=cells,
+                                    top=SHORTLIST + 1 if narrow else 1)
+            for s, info in res.items():
+                if narrow and info["best"] is not None:
+                    short, least = _shortlisted(inp, info["leading"], prefixes[s])
         next_cells: dict[int, dict[int, int]] | None = {}
         for s in sorted(sizes):
             info = res.get(s, {"h": entropy[s], "best": None})

@@ -177,3 +177,24 @@ def test_more_members_than_one_mask_holds(spark):
         top = min(scores, key=lambda f: (-scores[f], f))
         assert found["itemset"] == sorted(own + [top])
         assert found["entropy"] == pytest.approx(scores[top])
+
+
+@pytest.mark.parametrize("shortlist", [1, 3])
+def test_greedy_search_with_a_shortlist_equals_counting_all_features(spark, monkeypatch, shortlist):
+    """The features that add most at first are often near copies, so that others have to come back."""
+    rng = random.Random(shortlist)
+    rows = []
+    for _ in range(80):
+        first = rng.random() < 0.5
+        rows.append({i for i in range(6) if first != (rng.random() < 0.03)} | {i for i in range(6, 16) if rng.random() < 0.02 * i})
+    frame = spark.createDataFrame([(i, sorted(r)) for i, r in enumerate(rows)], "tid long, keys array<bigint>")
+    inp = mining.prepare(frame, tid="tid")
+    whole = mining.mine_greedy(inp, 5)
+    monkeypatch.setattr(mining, "SHORTLIST", shortlist)
+    narrowed = []
+    shortlisted = mining._shortlisted
+    monkeypatch.setattr(mining, "_shortlisted", lambda *args: narrowed.append(args) or shortlisted(*args))
+    found = mining.mine_greedy(inp, 5)
+    assert [s[:2] for s in found] == [s[:2] for s in whole]
+    assert [s[2] for s in found] == pytest.approx([s[2] for s in whole], abs=1e-9)
+    assert len(narrowed) > 1
