@@ -5,23 +5,30 @@ character follows, between a Latin letter or digit and a mark of punctuation, an
 around a single line end.  So a text's ids are those of such parts one after
 another.  Each worker keeps the ids of the words that it has met and hands only
 new parts to the tokenizer.
+
+Most new parts are words of Latin letters alone.  Normalizing and splitting leave such a
+word whole and change each letter by itself, so both are looked up letter by letter and
+the word goes straight to the tokenizer's model, which takes a fraction of the time.
 """
 
 from __future__ import annotations
 
 import re
 from functools import lru_cache
+from struct import pack
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: A worker forgets all words once it remembers this many.
 REMEMBERED_WORDS = 250_000
 
-_SPACE = re.compile(r" (?=\S)")
 # Of the letters only Latin ones count: some others end in a mark once they are normalised, as the
 # dotted capital I does in lower case, and marks go with punctuation.
-_PARTS = re.compile(r"(?<=[0-9A-Za-zÀ-ÖØ-öø-įı-ɏ])(?=[.,;:!?])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+_WORD = re.compile(f" ?[{_LETTERS}]+")
+_CUT = rf"(?= \S)|(?<=[0-9{_LETTERS}])(?=[.,;:!?])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)|\Z"
+#: The parts of a text: words and marks, which are tried first as most parts are such, and all else.
+_PARTS = re.compile(rf"(?: ?[{_LETTERS}]++|[.,;:!?])(?:{_CUT})|(?s:.+?)(?:{_CUT})")
 
 
 class _Known(dict):
@@ -42,21 +49,31 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._parts = _Known(lambda part: np.array(
-            self._tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes())
-        self._after_space = _Known(lambda word: self._joined(_PARTS.split(" " + word)))
+        self._model = self._tokenizer.model
+        self._letters = {ord(c): self._prepared(c) for c in map(chr, range(0x250)) if _WORD.fullmatch(c)}
+        self._letters[ord(" ")] = self._prepared(" a").removesuffix(self._prepared("a"))
+        self._parts = _Known(self._ids)
 
     @property
     def vocabulary_size(self) -> int:
         return self._tokenizer.get_vocab_size()
 
-    def _joined(self, parts: list[str]) -> bytes:
-        return b"".join(map(self._parts.__getitem__, parts))
+    def _prepared(self, word: str) -> str:
+        """What the model gets to see of a word."""
+        normalizer = self._tokenizer.normalizer
+        (prepared, _), = self._tokenizer.pre_tokenizer.pre_tokenize_str(
+            normalizer.normalize_str(word) if normalizer else word)
+        return prepared
+
+    def _ids(self, part: str) -> bytes:
+        if _WORD.fullmatch(part):
+            ids = [token.id for token in self._model.tokenize(part.translate(self._letters))]
+        else:
+            ids = self._tokenizer.encode(part, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
-        first, *words = _SPACE.split(text)
-        start = self._joined(_PARTS.split(first)) if first else b""
-        return start + b"".join(map(self._after_space.__getitem__, words))
+        return b"".join(map(self._parts.__getitem__, _PARTS.findall(text)))
 
 
 @lru_cache(maxsize=2)

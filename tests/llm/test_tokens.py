@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from entroset.llm.packing import pack, packing_plan
 from entroset.llm.token_files import TokenFile, pack_ids, read_token_files, unpack_ids, write_token_files
-from entroset.llm.tokens import text_encoder
+from entroset.llm.tokens import TextEncoder, text_encoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 BYTE, WORD = f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/word_bpe_49k.json"
@@ -37,6 +37,21 @@ def test_cuts_fit_beside_every_character(path):
             assert np.frombuffer(text_encoder(path).encode(text), "<u4").tolist() == expected.ids, ascii(text)
 
 
+@pytest.mark.parametrize("path", [BYTE, WORD])
+def test_new_words_of_latin_letters_go_straight_to_the_model(path):
+    encoder, asked = TextEncoder(path), []
+
+    class Recorded:
+        def encode(self, part, **options):
+            asked.append(part)
+            return plain.encode(part, **options)
+
+    plain, encoder._tokenizer = encoder._tokenizer, Recorded()
+    text = "Zwölf Boxkämpfer jagen Éric, ŒUVRE Ǆ ŉ ſtraße; x2 qua-si Iİ"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole(path, text)
+    assert {",", ";", " x2", " qua-si"} <= set(asked) <= {",", ";", " x2", " qua-si", " Iİ"}
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 16, 17, 32])
 def test_packed_ids_come_back(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 1003).astype("<u4")
