@@ -37,6 +37,10 @@ BLOCK_ROWS = 4096
 #: Candidates in a block up to which a text is confirmed pair by pair.
 FEW = 4
 
+#: Bits of a filter for each id in it, so that one in as many others passes, and the most in all.
+FILTER_BITS = 32
+MOST_FILTER_BITS = 1 << 28
+
 SIGNATURE_SCHEMA = ("doc_id long, n_shingles long, set_low long, set_high long, "
                     "bits array<long>, bands array<long>")
 
@@ -212,6 +216,22 @@ def _shared_enough(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _likely(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts whose doc_id is among ``ids``, and a few others.
+
+    Every task gets one bit for each id, at a place that its hash gives.  So texts are
+    picked where they are read, and none is shuffled to meet its id."""
+    n_bits = min(FILTER_BITS * max(ids.count(), 1), MOST_FILTER_BITS)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(n_bits))
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    # One task fills a bucket, as every partial bitmap would be as large as the whole one.
+    bitmaps = (ids.select(bucket.alias("bucket"), bit.alias("bit")).repartition("bucket")
+               .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bitmap")))
+    octet = F.conv(F.hex(F.substr("bitmap", (F.floor(F.col("bit") / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (texts.withColumns({"bucket": bucket, "bit": bit}).join(F.broadcast(bitmaps), "bucket")
+            .where(F.getbit(octet, (F.col("bit") % 8).cast("int")) == 1).select("doc_id", "text"))
+
+
 def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for part in ta.slices(batches):
         shingles, at = _shingle_sets(part, shingle_words)
@@ -316,7 +336,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
     def sets_of(ids: DataFrame) -> DataFrame:
-        return stored(texts_of(documents).join(ids, "doc_id", "left_semi").mapInArrow(
+        return stored(_likely(texts_of(documents), ids).mapInArrow(
             lambda batches: _sets(batches, shingle_words), "id long, shingles binary"), "sets")
 
     sets = sets_of(ends(near))

@@ -1,7 +1,7 @@
 import random
 import re
 
-from entroset.llm.near_duplicates import near_duplicates
+from entroset.llm.near_duplicates import _likely, near_duplicates
 
 
 def brute_force(texts, n, percent):
@@ -58,3 +58,19 @@ def test_finds_copies_among_documents_of_common_lines(spark, documents):
     texts += [texts[i][3:] + [f"own{i} x{i}"] for i in range(40)]
     found = result(near_duplicates(documents(["\n".join(lines) for lines in texts]), 1, n_bands=200, band_rows=1))
     assert {i: component for i, (_, component, kept) in found.items() if not kept} == {3000 + i: i for i in range(40)}
+
+
+def test_texts_are_picked_where_they_are_read(spark, documents):
+    texts = documents([(i if i % 7 else None, f"text {i}") for i in range(-3000, 3000)]).repartition(3)
+    wanted = documents([(i, None) for i in range(1, 3000, 50)]).select("doc_id")
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with more ids than are sent to every task
+    try:
+        likely = _likely(texts, wanted)
+        found = {r.doc_id: r.text for r in likely.collect()}
+        assert "SortMergeJoin" not in likely._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
+    assert all(found[i] == f"text {i}" for i in range(1, 3000, 50) if i % 7)
+    assert len(found) < 600
+    assert _likely(texts, wanted.limit(0)).count() == 0
