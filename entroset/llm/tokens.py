@@ -19,13 +19,13 @@ from struct import pack
 
 from tokenizers import Tokenizer
 
-#: A worker forgets all words once it remembers this many.
+#: Whenever a worker has met this many words, it forgets those that it has not met since the last time.
 REMEMBERED_WORDS = 250_000
 
 # Of the letters only Latin ones count: some others end in a mark once they are normalised, as the
 # dotted capital I does in lower case, and marks go with punctuation.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
-_WORD = re.compile(f" ?[{_LETTERS}]+")
+_IS_LETTER = re.compile(f"[{_LETTERS}]")
 _CUT = rf"(?= \S)|(?<=[0-9{_LETTERS}])(?=[.,;:!?])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)|\Z"
 #: The parts of a text: words and marks, which are tried first as most parts are such, and all else.
 _PARTS = re.compile(rf"(?: ?[{_LETTERS}]++|[.,;:!?])(?:{_CUT})|(?s:.+?)(?:{_CUT})")
@@ -35,12 +35,16 @@ class _Known(dict):
     """Ids by text; ``learn`` supplies what is missing."""
 
     def __init__(self, learn):
-        self._learn = learn
+        self._learn, self._earlier = learn, {}
 
     def __missing__(self, text: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
+            self._earlier = dict(self)
             self.clear()
-        ids = self[text] = self._learn(text)
+        ids = self._earlier.get(text)
+        if ids is None:
+            ids = self._learn(text)
+        self[text] = ids
         return ids
 
 
@@ -50,8 +54,9 @@ class TextEncoder:
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
-        self._letters = {ord(c): self._prepared(c) for c in map(chr, range(0x250)) if _WORD.fullmatch(c)}
-        self._letters[ord(" ")] = self._prepared(" a").removesuffix(self._prepared("a"))
+        self._letters = frozenset(filter(_IS_LETTER.match, map(chr, range(0x250))))
+        self._forms = {ord(c): self._prepared(c) for c in self._letters}
+        self._forms[ord(" ")] = self._prepared(" a").removesuffix(self._prepared("a"))
         self._parts = _Known(self._ids)
 
     @property
@@ -66,8 +71,9 @@ class TextEncoder:
         return prepared
 
     def _ids(self, part: str) -> bytes:
-        if _WORD.fullmatch(part):
-            ids = [token.id for token in self._model.tokenize(part.translate(self._letters))]
+        word = part.removeprefix(" ")
+        if word and self._letters.issuperset(word):
+            ids = [token.id for token in self._model.tokenize(part.translate(self._forms))]
         else:
             ids = self._tokenizer.encode(part, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)

@@ -52,6 +52,17 @@ def test_new_words_of_latin_letters_go_straight_to_the_model(path):
     assert {",", ";", " x2", " qua-si"} <= set(asked) <= {",", ";", " x2", " qua-si", " Iİ"}
 
 
+def test_words_in_use_are_remembered_among_many_new_ones(monkeypatch):
+    monkeypatch.setattr("entroset.llm.tokens.REMEMBERED_WORDS", 10)
+    encoder, asked = TextEncoder(BYTE), []
+    learn = encoder._parts._learn
+    encoder._parts._learn = lambda part: asked.append(part) or learn(part)
+    for new in range(100):
+        text = f" often x{new}"
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole(BYTE, text)
+    assert asked.count(" often") == 1 and len(encoder._parts) <= 10
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 16, 17, 32])
 def test_packed_ids_come_back(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 1003).astype("<u4")
