@@ -138,9 +138,9 @@ def corpus_vocabulary_of(tx: DataFrame) -> DataFrame:
     """Every kept word ranked by first appearance in corpus order, with its
     support and the record of its first appearance."""
     occ = tx.select(*DOC_KEYS, F.posexplode("items").alias("pos", "item"))
-    firsts = occ.groupBy("item").agg(
+    firsts = freeze(occ.groupBy("item").agg(
         F.min(F.struct("dump_file", "byte_offset", "text_no", "pos", "record_id")).alias("first"),
-        F.count(F.lit(1)).alias("support"))
+        F.count(F.lit(1)).alias("support")))
     ranked = with_dense_index(firsts, ["first"], "rank")
     return ranked.select("item", "rank", "support", F.col("first.record_id").alias("first_record_id"),
                          F.col("first.dump_file").alias("first_dump_file"))
@@ -164,7 +164,7 @@ def clean_corpus_job(dump: DataFrame, word_lists: DataFrame, out_dir: str,
     docs = xml_source.article_texts(parsed)
     tx = freeze(clean_documents(docs, line_sources.word_list(word_lists, "dictionary"),
                                 line_sources.word_list(word_lists, "stopwords"), min_items))
-    vocab = corpus_vocabulary_of(tx)
+    vocab = freeze(corpus_vocabulary_of(tx))
     text_io.write_transactions(tx, f"{out_dir}/transactions", order=CORPUS_ORDER)
     text_io.write_vocabulary(vocab, f"{out_dir}/vocabulary")
     report = {

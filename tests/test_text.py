@@ -47,3 +47,13 @@ def test_clean_documents_with_word_lists(spark):
     assert sorted((r["item"], r["rank"]) for r in vocab.collect()) == [("boats", 1), ("river", 0), ("stone", 2)]
     two = corpus.clean_documents(docs, dictionary, stop, min_items=2).collect()
     assert sorted(r["record_id"] for r in two) == [1, 3]
+
+
+def test_vocabulary_is_counted_once(spark, tmp_path):
+    dump = spark.createDataFrame([(1, "f", 0, 1, "<page><text>river boats river</text></page>")],
+                                 "record_id long, dump_file string, byte_offset long, page_id long, xml string")
+    words = spark.createDataFrame([("dictionary", 1, "river"), ("dictionary", 2, "boats")], "list_name string, line_no long, line string")
+    found = corpus.clean_corpus_job(dump, words, str(tmp_path / "out"))
+    assert sorted((r.item, r.rank, r.support) for r in found.vocab.collect()) == [("boats", 1, 1), ("river", 0, 1)]
+    plan = found.vocab._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Window" not in plan and "Aggregate" not in plan
