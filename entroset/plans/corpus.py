@@ -31,12 +31,13 @@ CORPUS_ORDER = ["dump_file", "byte_offset", "text_no"]
 
 # ------------------------------------------------------------- extraction
 
-def parse(dump: DataFrame, keys: list[str] = ["record_id"]) -> DataFrame:
+def parse(dump: DataFrame, keys: list[str] = ["record_id"], also: list[str] = []) -> DataFrame:
     """Parse every distinct record (by ``keys``) once; records are spread over the cluster
-    before the (Python) parser runs, and replays are dropped afterwards."""
-    raw = spread(dump.select("record_id", "dump_file", "byte_offset", "page_id", "xml"))
+    before the (Python) parser runs, and replays are dropped afterwards.  The columns
+    ``also`` are kept."""
+    raw = spread(dump.select("record_id", "dump_file", "byte_offset", "page_id", *also, "xml"))
     parsed = raw.withColumn("_p", xml_source.parse_records(F.col("xml"))).select(
-        "record_id", "dump_file", "byte_offset", "page_id",
+        "record_id", "dump_file", "byte_offset", "page_id", *also,
         F.col("_p.well_formed").alias("well_formed"), F.col("_p.texts").alias("texts"))
     return parsed.dropDuplicates(keys)
 

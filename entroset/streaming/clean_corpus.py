@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from ..operators.ranking import with_dense_index
 from ..plans.corpus import clean_documents, parse
+from ..session import freeze
 from ..sources import xml as xml_source
 from .common import file_stream, read_batches, run_available, write_batch
 
@@ -28,20 +29,19 @@ ARRIVAL = ["fetched_at", "record_id"]
 
 def run_clean_corpus(spark: SparkSession, source_dir: str, schema: T.StructType,
                      dictionary: DataFrame, stopwords: DataFrame, out_dir: str,
-                     checkpoint_dir: str, min_items: int = 1) -> None:
-    stream = file_stream(spark, source_dir, schema).dropDuplicates(["record_id"])
+                     checkpoint_dir: str, min_items: int = 1, files_per_batch: int | None = 1) -> None:
+    stream = file_stream(spark, source_dir, schema, files_per_batch).dropDuplicates(["record_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        arrival = batch.select("record_id", *[c for c in ARRIVAL if c != "record_id"])
-        parsed = parse(batch).cache()
+        parsed = parse(batch, also=["fetched_at"]).cache()
         write_batch(xml_source.malformed(parsed).select("record_id", "dump_file"),
                     f"{out_dir}/quarantine", batch_id)
         tx = clean_documents(xml_source.article_texts(parsed), dictionary, stopwords, min_items)
-        tx = tx.join(arrival, "record_id").cache()
+        tx = tx.join(parsed.select(*ARRIVAL), "record_id").cache()
         write_batch(tx.select("record_id", "text_no", "items"), f"{out_dir}/transactions", batch_id)
         old = read_batches(spark, f"{out_dir}/vocabulary", VOCAB_SCHEMA, before=batch_id)
         n_old = old.count()
-        firsts = (
+        firsts = freeze(
             tx.select("fetched_at", "record_id", "text_no", F.posexplode("items").alias("pos", "item"))
             .join(old.select("item"), "item", "left_anti")
             .groupBy("item").agg(F.min(F.struct("fetched_at", "record_id", "text_no", "pos")).alias("first"))

@@ -12,13 +12,13 @@ from ..sources.state import finished_versions, remove_version
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
-                files_per_batch: int = 1) -> DataFrame:
-    """Parquet files landing in ``source_dir`` as a stream, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+                files_per_batch: int | None = 1) -> DataFrame:
+    """Parquet files landing in ``source_dir`` as a stream, oldest first; without
+    ``files_per_batch`` all files that wait make one batch."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],

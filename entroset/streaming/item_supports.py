@@ -14,12 +14,13 @@ from .common import RunningTotals, file_stream, run_available
 
 
 def run_item_supports(spark: SparkSession, source_dir: str, schema: T.StructType,
-                      features: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+                      features: DataFrame, out_dir: str, checkpoint_dir: str,
+                      files_per_batch: int | None = 1) -> None:
     """Lines are de-duplicated on ``line_id`` in the stream's own checkpointed
     state; each batch brings the table of supports in ``out_dir`` up to date.  It has
     one row for each item held so far and one, without an item, for all lines."""
     feats = sized_side(features.select("item").distinct())
-    stream = file_stream(spark, source_dir, schema).dropDuplicates(["line_id"])
+    stream = file_stream(spark, source_dir, schema, files_per_batch).dropDuplicates(["line_id"])
     totals = RunningTotals(spark, out_dir, "item")
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -10,11 +10,11 @@ from .common import RunningTotals, file_stream, run_available
 
 
 def run_word_count(spark: SparkSession, source_dir: str, schema: T.StructType,
-                   table_dir: str, checkpoint_dir: str) -> None:
+                   table_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1) -> None:
     """Count the tokens of every arriving line (column ``text``) into the table of
     running counts in ``table_dir``, which has one row for each word."""
     totals = RunningTotals(spark, table_dir, "word")
-    run_available(file_stream(spark, source_dir, schema),
+    run_available(file_stream(spark, source_dir, schema, files_per_batch),
                   lambda batch, batch_id: totals.add(word_count(batch), batch_id), checkpoint_dir)
 
 
