@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import normalize, raw_tokens
+from ..session import freeze
 
 #: Word lists with at most this many entries are broadcast to the words they
 #: filter; larger ones are joined by a shuffle.
@@ -56,16 +57,20 @@ def sized_side(words: DataFrame, max_rows: int = WORD_LIST_BROADCAST_ROWS,
     return F.broadcast(words) if n <= max_rows else words
 
 
+def _word_side(words: DataFrame, col: str) -> DataFrame:
+    """``words`` to be joined on ``col``.  They are counted and then joined, so they are
+    frozen first and their source is read once."""
+    return sized_side(freeze(words.select(F.col("item").alias(col)).distinct()))
+
+
 def keep_words(tokens: DataFrame, words: DataFrame, col: str = "item") -> DataFrame:
     """Token rows whose ``col`` is in ``words`` (a one-column frame ``item``)."""
-    side = sized_side(words.select(F.col("item").alias(col)).distinct())
-    return tokens.join(side, col, "left_semi")
+    return tokens.join(_word_side(words, col), col, "left_semi")
 
 
 def remove_words(tokens: DataFrame, words: DataFrame, col: str = "item") -> DataFrame:
     """Token rows whose ``col`` is not in ``words``."""
-    side = sized_side(words.select(F.col("item").alias(col)).distinct())
-    return tokens.join(side, col, "left_anti")
+    return tokens.join(_word_side(words, col), col, "left_anti")
 
 
 def filter_items_by_lists(docs: DataFrame, keys: list[str], items: str,
@@ -78,6 +83,8 @@ def filter_items_by_lists(docs: DataFrame, keys: list[str], items: str,
     # computed ``items``; empty arrays give a null row, removed here.
     occ = docs.select(*keys, F.posexplode_outer(items).alias("pos", "item")).where(
         F.col("item").isNotNull())
+    if keep is not None and drop is not None:  # the occurrences are joined once
+        keep, drop = remove_words(keep, drop), None
     if keep is not None:
         occ = keep_words(occ, keep)
     if drop is not None:

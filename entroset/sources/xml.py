@@ -92,16 +92,16 @@ def parse_dump(dump: DataFrame) -> DataFrame:
     )
 
 
-def article_texts(parsed: DataFrame) -> DataFrame:
+def article_texts(parsed: DataFrame, also: list[str] = []) -> DataFrame:
     """Documents of well-formed records: ``record_id``, ``dump_file``,
     ``byte_offset``, ``text_no`` (1-based element order) and ``text``;
-    elements with empty content give no row."""
+    elements with empty content give no row.  The columns ``also`` are kept."""
     return (
         parsed.where("well_formed")
-        .select("record_id", "dump_file", "byte_offset",
+        .select("record_id", "dump_file", "byte_offset", *also,
                 F.posexplode("texts").alias("_i", "text"))
         .where(F.length("text") > 0)
-        .select("record_id", "dump_file", "byte_offset",
+        .select("record_id", "dump_file", "byte_offset", *also,
                 (F.col("_i") + 1).cast("int").alias("text_no"), "text")
     )
 

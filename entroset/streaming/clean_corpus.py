@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.ranking import with_dense_index
-from ..plans.corpus import clean_documents, parse
+from ..plans.corpus import DOC_KEYS, clean_documents, parse
 from ..session import freeze
 from ..sources import xml as xml_source
 from .common import file_stream, read_batches, run_available, write_batch
@@ -24,7 +24,6 @@ TX_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType()), T.StructField("text_no", T.IntegerType()),
     T.StructField("items", T.ArrayType(T.StringType())),
 ])
-ARRIVAL = ["fetched_at", "record_id"]
 
 
 def run_clean_corpus(spark: SparkSession, source_dir: str, schema: T.StructType,
@@ -36,8 +35,8 @@ def run_clean_corpus(spark: SparkSession, source_dir: str, schema: T.StructType,
         parsed = parse(batch, also=["fetched_at"]).cache()
         write_batch(xml_source.malformed(parsed).select("record_id", "dump_file"),
                     f"{out_dir}/quarantine", batch_id)
-        tx = clean_documents(xml_source.article_texts(parsed), dictionary, stopwords, min_items)
-        tx = tx.join(parsed.select(*ARRIVAL), "record_id").cache()
+        docs = xml_source.article_texts(parsed, also=["fetched_at"]).where("record_id is not null")
+        tx = clean_documents(docs, dictionary, stopwords, min_items, [*DOC_KEYS, "fetched_at"]).cache()
         write_batch(tx.select("record_id", "text_no", "items"), f"{out_dir}/transactions", batch_id)
         old = read_batches(spark, f"{out_dir}/vocabulary", VOCAB_SCHEMA, before=batch_id)
         n_old = old.count()

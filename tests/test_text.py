@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from entroset.functions.text import normalize, raw_tokens
+from entroset.operators.text import filter_items_by_lists
 from entroset.plans import corpus
 from entroset.sources.xml import text_elements
 
@@ -57,3 +58,19 @@ def test_vocabulary_is_counted_once(spark, tmp_path):
     assert sorted((r.item, r.rank, r.support) for r in found.vocab.collect()) == [("boats", 1, 1), ("river", 0, 1)]
     plan = found.vocab._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" not in plan and "Window" not in plan and "Aggregate" not in plan
+
+
+def test_word_lists_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(word):
+        computed.add(1)
+        return word
+
+    def words(*found):
+        return spark.createDataFrame([(w,) for w in found], "word string").select(counted("word").alias("item"))
+    docs = spark.createDataFrame([(1, ["b", None, "a", "c"]), (2, ["c"]), (3, []), (4, None)], "id long, items array<string>")
+    found = filter_items_by_lists(docs, ["id"], "items", words("a", "b", "c", "a", None), words("c", None))
+    assert [tuple(r) for r in found.collect()] == [(1, ["b", "a"])]
+    assert computed.value == 7
