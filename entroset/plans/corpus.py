@@ -7,6 +7,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -160,7 +161,9 @@ def clean_corpus_job(dump: DataFrame, word_lists: DataFrame, out_dir: str,
     with the dictionary and stopwords, then write the transactions (one
     space-joined row per line in corpus order) and the vocabulary (one word per
     line in rank order) under ``out_dir``."""
-    parsed = freeze(parse(dump))
+    # A checkpoint would forget that each record lies in the partition of its id, and the
+    # words of a document would have to be shuffled to come together again.
+    parsed = parse(dump).persist(StorageLevel.DISK_ONLY)
     n_bad = quarantine(parsed, f"{out_dir}/quarantine")
     docs = xml_source.article_texts(parsed)
     tx = freeze(clean_documents(docs, line_sources.word_list(word_lists, "dictionary"),
@@ -176,6 +179,7 @@ def clean_corpus_job(dump: DataFrame, word_lists: DataFrame, out_dir: str,
         "transactions": tx.count(),
         "vocabulary": vocab.count(),
     }
+    parsed.unpersist()
     log.info("corpus cleaning: %s", report)
     return CleanResult(tx, vocab, report)
 

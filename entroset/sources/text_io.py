@@ -82,7 +82,9 @@ def write_transactions(tx: DataFrame, path: str, mode: str = "overwrite",
                        items: str = "items", order: list[str] | None = None, folders: str | None = None) -> None:
     """Transactions as space-joined items, one per line; an empty transaction
     is an empty line."""
-    write_lines(tx, F.array_join(items, " "), path, mode, order, folders)
+    placed_by = order or ([folders] if folders else [])
+    lines = tx.select(*placed_by, F.array_join(items, " ").alias("line"))  # shorter than the arrays they are made of
+    write_lines(lines, F.col("line"), path, mode, order, folders)
 
 
 def read_transaction_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -95,6 +95,18 @@ def test_cleaned_corpus(spark, articles):
     assert dict(map(tuple, found.collect())) == ranks
 
 
+def test_cleaning_shuffles_no_words_of_a_document(spark, articles, monkeypatch):
+    plans, freeze = [], corpus.freeze
+
+    def noted(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return freeze(frame)
+    monkeypatch.setattr(corpus, "freeze", noted)
+    corpus.clean_corpus(spark, articles[0])
+    [cleaned] = [p for p in plans if "collect_list" in p]
+    assert not re.search(r"Exchange hashpartitioning\(record_id#\w+, dump_file", cleaned)
+
+
 def test_new_words_follow_the_old_list(spark, articles):
     folder, a = articles
     lines = sorted((r["line_no"], r["line"]) for r in read_table(spark, folder, "feature_lines").collect()
