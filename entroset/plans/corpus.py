clean_dump_files: open only those dump files again that do not add up

Symptom: cleaning dump files began to read all of them a second time, even when every file was sound, and went through the parsed pieces three times.
Evidence: on 0.06 GB of tables 336,638 rows were read, 634 MB written to shuffles and only 533 MB of it used; the word lists were read twice as well.
Fix: files that have to be parsed as a whole are picked by name, so Spark opens no others. One pass over the pieces sums up every file block, and the few block totals are sent to the texts instead of shuffling the texts. First appearances of words are computed once before they are put in order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1086 -> 1098 s, shuffle 6.40 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.43 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4716 -> 4661 s, shuffle 38.40 -> 23.20 GB, spill 0.00 -> 0.00 GB, read 24.91 -> 14.36 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 273 -> 273 MB; with hot keys, at 1 GB of input CPU 1080 -> 1066 s, shuffle 6.40 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.43 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -353,8 +353,8 @@ def clean_dump_files(spark: SparkSession, path: str | list[str], word_lists: Dat
                                 line_sources.word_list(word_lists, "stopwords"), min_items, FILE_KEYS))
     text_io.write_transactions(tx, f"{out_dir}/transactions", order=FILE_KEYS)
     occurrences = tx.select(*FILE_KEYS, F.posexplode("items").alias("pos", "item"))
-    text_io.write_lines(occurrences.groupBy("item").agg(F.min(F.struct(*FILE_KEYS, "pos")).alias("first")),
-                        F.col("item"), f"{out_dir}/vocabulary", order=["first"])
+    firsts = freeze(occurrences.groupBy("item").agg(F.min(F.struct(*FILE_KEYS, "pos")).alias("first")))
+    text_io.write_lines(firsts, F.col("item"), f"{out_dir}/vocabulary", order=["first"])
     return tx
 
 

@@ -19,9 +19,10 @@ from typing import NamedTuple
 from xml.parsers import expat
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.text import sized_side
 from ..session import freeze
 
 #: The end of a file's last piece: the root's end tag, with nothing after it but space.
@@ -30,6 +31,9 @@ _ROOT_END = re.compile(r"\s*</([^\s>]+)\s*>\s*")
 #: Text handed from a parsing task to Spark at once.
 BATCH_CHARACTERS = 1 << 22
 
+#: Up to this many files are picked by name where they are read, more by a join.
+NAMED_FILES = 1000
+
 PIECE_SCHEMA = "file string, block long, at long, opens string, closes string, fits boolean, n_before long, texts array<string>"
 
 
@@ -150,6 +154,20 @@ def _whole_files(batches: Iterator[pa.RecordBatch], end_tag: str) -> Iterator[pa
     return _gathered(parsed(), _WHOLE, lambda row: len(row["text"] or ""))
 
 
+def _placed(lines: DataFrame) -> DataFrame:
+    """``lines`` with their file block and a number that grows within it."""
+    return lines.select("value", "file", F.col("_metadata.file_block_start").alias("block"),
+                        F.monotonically_increasing_id().alias("at"))
+
+
+def _of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The placed lines of ``files``.  Spark opens no others when it is given their names."""
+    names = [row.file for row in files.take(NAMED_FILES + 1)]
+    if len(names) > NAMED_FILES:
+        return _placed(lines).join(files, "file", "left_semi")
+    return _placed(lines.where(F.col("_metadata.file_path").isin(names)))
+
+
 def read_dump_files(spark: SparkSession, path: str | list[str], record: str = "page") -> DumpDocuments:
     """The documents of every dump file under ``path``, and the files that are broken.
 
@@ -158,28 +176,31 @@ def read_dump_files(spark: SparkSession, path: str | list[str], record: str = "p
     its characters, those of elements inside it included, with entities decoded.
     Empty texts are documents too.  Files are UTF-8."""
     end_tag = f"</{record}>"
-    raw = spark.read.option("lineSep", end_tag).text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("at"))
-    pieces = freeze(raw.mapInArrow(lambda batches: _pieces(batches, end_tag), PIECE_SCHEMA))
-    place = F.struct("block", "at")
-    files = pieces.groupBy("file").agg(
-        F.min("fits").alias("fits"), F.count("opens").alias("n_opens"), F.count("closes").alias("n_closes"),
-        F.min(place).alias("first"), F.max(place).alias("last"), F.max("opens").alias("opens"), F.max("closes").alias("closes"),
-        F.max(F.when(F.col("opens").isNotNull(), place)).alias("opened"),
-        F.max(F.when(F.col("closes").isNotNull(), place)).alias("closed"))
+    lines = spark.read.option("lineSep", end_tag).text(path).withColumn("file", F.col("_metadata.file_path"))
+    pieces = freeze(_placed(lines).mapInArrow(lambda batches: _pieces(batches, end_tag), PIECE_SCHEMA))
+    opened, closed = (F.when(F.col(tag).isNotNull(), F.col("at")) for tag in ("opens", "closes"))
+    blocks = freeze(pieces.groupBy("file", "block").agg(
+        F.sum(F.size("texts")).alias("n"), F.min("fits").alias("fits"),
+        F.count("opens").alias("n_opens"), F.count("closes").alias("n_closes"), F.max("opens").alias("opens"), F.max("closes").alias("closes"),
+        F.min("at").alias("first"), F.max("at").alias("last"), F.max(opened).alias("opened"), F.max(closed).alias("closed")))
+
+    def place(at: str) -> Column:
+        return F.when(F.col(at).isNotNull(), F.struct("block", at))
+    files = blocks.groupBy("file").agg(
+        F.min("fits").alias("fits"), F.sum("n_opens").alias("n_opens"), F.sum("n_closes").alias("n_closes"),
+        F.max("opens").alias("opens"), F.max("closes").alias("closes"), F.min(place("first")).alias("first"),
+        F.max(place("last")).alias("last"), F.max(place("opened")).alias("opened"), F.max(place("closed")).alias("closed"))
     sound = F.coalesce(F.expr("fits and n_opens = 1 and n_closes = 1 and opens = closes and opened = first and closed = last"),
                        F.lit(False))
     files = freeze(files.select("file", sound.alias("sound")))
 
-    per_block = pieces.groupBy("file", "block").agg(F.sum(F.size("texts")).alias("n"))
-    blocks = per_block.join(files.where("sound"), "file").select(
+    starts = blocks.join(files.where("sound"), "file").select(
         "file", "block", (F.sum("n").over(Window.partitionBy("file").orderBy("block")) - F.col("n")).alias("n_earlier"))
-    split = pieces.join(blocks, ["file", "block"]).select(
+    split = pieces.join(sized_side(starts, n_rows=blocks.count()), ["file", "block"]).select(
         "file", "n_earlier", "n_before", F.posexplode("texts").alias("i", "text"))
     docs = split.select("file", (F.col("n_earlier") + F.col("n_before") + F.col("i") + 1).alias("doc_no"), "text")
 
-    unsound = raw.join(files.where("not sound"), "file", "left_semi")
+    unsound = _of_files(lines, files.where("not sound").select("file"))
     again = freeze(unsound.repartition("file").sortWithinPartitions("file", "block", "at").mapInArrow(
         lambda batches: _whole_files(batches, end_tag), "file string, doc_no long, text string, problem string"))
     broken = again.where("problem is not null").select("file", "problem")

@@ -1,11 +1,13 @@
 """Documents of whole XML files against a parser that reads each file at once."""
 
 import random
+import re
 import xml.etree.ElementTree as ET
 
 import pytest
 
 from entroset.plans import corpus
+from entroset.sources import dump_files
 from entroset.sources.dump_files import read_dump_files
 from entroset.sources.lines import word_list
 from entroset.sources.tables import read_table
@@ -29,7 +31,9 @@ def texts(content):
     return ["".join(e.itertext()) for e in root.iter("text")]
 
 
-def test_files_give_the_documents_of_a_whole_parse(spark, tmp_path):
+@pytest.mark.parametrize("named_files", [1000, 2])
+def test_files_give_the_documents_of_a_whole_parse(spark, tmp_path, monkeypatch, named_files):
+    monkeypatch.setattr(dump_files, "NAMED_FILES", named_files)
     rng = random.Random(4)
     files = {f"f{i} +ü.xml": '<?xml version="1.0"?>\n<d>' + "\n".join(rng.choices(RECORDS, k=n)) + "</d>\n"
              for i, n in enumerate([1, 3, 40, 400])}
@@ -48,6 +52,32 @@ def test_files_give_the_documents_of_a_whole_parse(spark, tmp_path):
     assert broken == {f"{k}.xml" for k in BROKEN}
 
 
+def test_texts_are_numbered_where_they_lie(spark, tmp_path):
+    (tmp_path / "a.xml").write_text(f"<d>{RECORDS[0] * 3}</d>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with files too large for it
+    try:
+        docs = read_dump_files(spark, str(tmp_path)).docs
+        plan = docs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not re.search(r"hashpartitioning\(file#\w+, block#", plan)
+    assert sorted(r.doc_no for r in docs.collect()) == [1, 2, 3]
+
+
+def test_only_files_that_do_not_add_up_are_opened_again(spark, tmp_path, monkeypatch):
+    (tmp_path / "inside.xml").write_text(f"<d>{CLOSING_INSIDE}</d>")
+    (tmp_path / "sound.xml").write_text(f"<d>{RECORDS[0]}</d>")
+    of_files = dump_files._of_files
+
+    def without_the_sound_file(lines, files):
+        (tmp_path / "sound.xml").unlink()  # opening it would fail now
+        return of_files(lines, files)
+    monkeypatch.setattr(dump_files, "_of_files", without_the_sound_file)
+    docs = read_dump_files(spark, str(tmp_path)).docs
+    assert sorted(map(tuple, docs.collect())) == [("inside.xml", 1, " a </page> b "), ("sound.xml", 1, "one & two")]
+
+
 def test_cleaning_writes_transactions_and_vocabulary_in_file_order(spark, sf_small, tmp_path):
     words = read_table(spark, sf_small, "word_lists")
     stop = {r.item for r in word_list(words, "stopwords").collect()}
